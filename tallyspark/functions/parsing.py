@@ -60,31 +60,37 @@ def date_pattern_regex(fmt: Column | str) -> Column:
     return F.concat(F.lit("^"), out, F.lit("$"))
 
 
-def parse_date(text: Column | str, fmt: Column | str | None = None) -> Column:
+def date_pattern(fmt: Column | str | None) -> Column:
+    """The effective date pattern: the declared one, else ``yyyy-M-d``."""
+    if fmt is None:
+        return F.lit(DEFAULT_DATE_FORMAT)
+    return F.coalesce(_as_col(fmt), F.lit(DEFAULT_DATE_FORMAT))
+
+
+def parse_date(text: Column | str, fmt: Column | str | None = None, regex: Column | str | None = None) -> Column:
     """Parse ``text`` with a per-row pattern; null unless it is a whole, real calendar day.
 
-    The regex gate enforces the digit widths and rejects padding; Spark's strict resolver
-    then rejects impossible days such as 30 February. Time of day is dropped.
+    The regex gate (``date_pattern_regex`` of the pattern; pass it precomputed, once per
+    upload, to avoid rebuilding it per line) enforces the digit widths and rejects padding;
+    Spark's strict resolver then rejects impossible days such as 30 February and times such
+    as 25:00. Time of day is dropped.
     """
     text = _as_col(text)
-    if fmt is None:
-        fmt_col = F.lit(DEFAULT_DATE_FORMAT)
-    else:
-        fmt_col = F.coalesce(_as_col(fmt), F.lit(DEFAULT_DATE_FORMAT))
-    matches = F.regexp_like(text, date_pattern_regex(fmt_col))
-    return F.when(matches, F.to_date(F.try_to_timestamp(text, fmt_col)))
+    pattern = date_pattern(fmt)
+    gate = date_pattern_regex(pattern) if regex is None else _as_col(regex)
+    return F.when(F.regexp_like(text, gate), F.to_date(F.try_to_timestamp(text, pattern)))
 
 
 def parse_amount(text: Column | str) -> Column:
     """Parse a decimal amount; null for anything but a plain finite number.
 
     Currency signs, thousands separators, parentheses, hexadecimal, type suffixes such as
-    ``12d`` and the words NaN or Infinity are all rejected.
+    ``12d`` and the words NaN or Infinity are all rejected. The regex runs once: a line that
+    does not match extracts the empty string, which does not cast. Only an overflowing
+    exponent such as ``1e400`` can still cast to infinity, and the range check drops it.
     """
-    text = _as_col(text)
-    core = F.regexp_extract(text, AMOUNT_PATTERN, 1)
-    value = F.when(text.rlike(AMOUNT_PATTERN), core.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = F.regexp_extract(_as_col(text), AMOUNT_PATTERN, 1).try_cast("double")
+    return F.when(F.abs(value) <= F.lit(1.7976931348623157e308), value)
 
 
 def clean_label(text: Column | str, default: str) -> Column:

@@ -5,7 +5,7 @@ same line delivered twice is one line; different lines with equal content are re
 purchases and all stay). A line is kept when its date parses with the upload's declared
 pattern and its amount is a finite number; otherwise it is quarantined with a reason.
 
-Plan shape: redelivered copies are collapsed by an aggregate on ``(file_id, line_no)``
+Plan shape: redelivered copies are collapsed by a distinct over the line's fields
 (partial aggregation removes copies before the shuffle, and the key spreads evenly even when
 one account dominates), then the lines are joined to the current uploads on ``file_id``.
 The uploads side is tiny next to the lines; Spark broadcasts it when its estimated size is
@@ -18,7 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.parsing import clean_label, null_tokens, parse_amount, parse_date
+from tallyspark.functions.parsing import (
+    clean_label,
+    date_pattern,
+    date_pattern_regex,
+    null_tokens,
+    parse_amount,
+    parse_date,
+)
 from tallyspark.operators.uploads import current_uploads
 
 TRANSACTION_COLUMNS = ("account_id", "file_id", "line_no", "date", "amount", "category", "merchant")
@@ -30,32 +37,71 @@ REJECTED_COLUMNS = ("file_id", "line_no", "account_id", "reason", "raw_date", "r
 
 
 def distinct_lines(entries: DataFrame) -> DataFrame:
-    """Each delivered ``(file_id, line_no)`` once (copies are identical by contract)."""
-    fields = ("date", "amount", "category", "merchant")
-    return entries.groupBy("file_id", "line_no").agg(*[F.first(c).alias(c) for c in fields])
+    """Each delivered ``(file_id, line_no)`` once.
 
+    Redelivered copies are identical rows, so a distinct over the line's fields removes
+    them; it plans as a hash aggregate with map-side partial aggregation, so copies collapse
+    before the shuffle however many there are.
+    """
+    return entries.select("file_id", "line_no", "date", "amount", "category", "merchant").distinct()
 
-def parsed_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of current uploads with raw and parsed fields side by side.
 
-    Columns: account_id, file_id, line_no, raw_date, raw_amount, date, amount, category,
-    merchant.
+def typed_fields(date_format: str | None = None, date_regex: str | None = None) -> list:
+    """Raw and parsed versions of the four statement fields, as select expressions.
+
+    Produces raw_date, raw_amount, date, amount, category and merchant. Missing-value
+    tokens are nulled before anything else; labels are defaulted, then stripped.
     """
-    current = current_uploads(files).select("file_id", "account_id", "date_format")
-    lines = distinct_lines(entries).join(current, "file_id", "inner")
-    raw_date = null_tokens("date")
-    raw_amount = null_tokens("amount")
-    return lines.select(
-        "account_id",
-        "file_id",
-        "line_no",
+    return [
         F.col("date").alias("raw_date"),
         F.col("amount").alias("raw_amount"),
-        parse_date(raw_date, "date_format").alias("date"),
-        parse_amount(raw_amount).alias("amount"),
+        parse_date(null_tokens("date"), date_format, date_regex).alias("date"),
+        parse_amount(null_tokens("amount")).alias("amount"),
         clean_label(null_tokens("category"), "Uncategorized").alias("category"),
         clean_label(null_tokens("merchant"), "Unknown").alias("merchant"),
+    ]
+
+
+def parsed_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of current uploads with raw and parsed fields side by side.
+
+    Columns: account_id, file_id, line_no, raw_date, raw_amount, date, amount, category,
+    merchant. The date pattern and its regex are resolved once per upload, on the small
+    side of the join, not once per line.
+    """
+    current = current_uploads(files).select(
+        "file_id",
+        "account_id",
+        date_pattern("date_format").alias("date_format"),
+        date_pattern_regex(date_pattern("date_format")).alias("date_regex"),
     )
+    lines = distinct_lines(entries).join(current, "file_id", "inner")
+    return lines.select("account_id", "file_id", "line_no", *typed_fields("date_format", "date_regex"))
+
+
+def typed_csv_rows(rows: DataFrame) -> DataFrame:
+    """CSV rows (string fields) typed by the ledger rules with the ``yyyy-M-d`` pattern.
+
+    Adds ``blank``: every field of the row is null.
+    """
+    blank = F.col("date").isNull() & F.col("amount").isNull() & F.col("category").isNull() & F.col(
+        "merchant"
+    ).isNull()
+    return rows.select("account_id", "file_id", "line_no", blank.alias("blank"), *typed_fields())
+
+
+def clean_csv_rows(rows: DataFrame) -> DataFrame:
+    """Transactions from CSV rows: blank rows and rows without a valid date or amount dropped."""
+    typed = typed_csv_rows(rows)
+    ok = ~F.col("blank") & F.col("date").isNotNull() & F.col("amount").isNotNull()
+    return typed.where(ok).select(*TRANSACTION_COLUMNS)
+
+
+def rejected_csv_rows(rows: DataFrame) -> DataFrame:
+    """CSV rows that cleaning drops, reason ``blank``, ``bad_date`` or ``bad_amount``."""
+    typed = typed_csv_rows(rows)
+    reason = F.when(F.col("blank"), F.lit("blank")).otherwise(rejected_reason())
+    return typed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
 
 
 def clean_ledger(entries: DataFrame, files: DataFrame) -> DataFrame:

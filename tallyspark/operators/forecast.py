@@ -18,16 +18,21 @@ total evaluated at a daily date, not daily spend.
 from __future__ import annotations
 
 import math
+import sys
 import time
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import utc_date
 
+# The grouped fit ships to Python workers by value, so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Keys = Sequence[str]
 
 DAYS_PER_MONTH = 30.4375
