@@ -133,12 +133,22 @@ SELECT account_id, ds AS date, CAST(NULL AS DOUBLE), yhat FROM ({DRIFT_FORECAST_
 LINEAR_TREND_FORECAST_SQL = f"""
 WITH s AS (SELECT account_id, CAST(ds - DATE '1970-01-01' AS DOUBLE) AS t, y, ds FROM ({_MONTHLY_ACCT})),
 fit AS (
-    SELECT account_id, count(*) AS n, max(ds) AS last_ds, regr_slope(y, t) AS b, regr_intercept(y, t) AS a
+    SELECT account_id, count(*) AS n, max(ds) AS last_ds, regr_slope(y, t) AS b, regr_intercept(y, t) AS a,
+           regr_sxx(y, t) AS sxx, regr_syy(y, t) AS syy, regr_sxy(y, t) AS sxy, regr_avgx(y, t) AS mean_t
     FROM s GROUP BY account_id HAVING count(*) >= 3
+),
+f AS (
+    SELECT account_id, CAST(last_ds + CAST(h.range AS INTEGER) AS DATE) AS ds,
+           CAST((last_ds + CAST(h.range AS INTEGER)) - DATE '1970-01-01' AS DOUBLE) AS tf, *
+    FROM fit, range(1, 31) h
+),
+g AS (
+    SELECT account_id, ds, a + b * tf AS yhat,
+           coalesce(1.2815515655446004 * sqrt(greatest(syy - sxy * sxy / sxx, 0.0) / (n - 2))
+                    * sqrt(1.0 + 1.0 / n + (tf - mean_t) * (tf - mean_t) / sxx), 0.0) AS half
+    FROM f
 )
-SELECT account_id, CAST(last_ds + CAST(h.range AS INTEGER) AS DATE) AS ds,
-       a + b * CAST((last_ds + CAST(h.range AS INTEGER)) - DATE '1970-01-01' AS DOUBLE) AS yhat
-FROM fit, range(1, 31) h"""
+SELECT account_id, ds, yhat, yhat - half AS yhat_lower, yhat + half AS yhat_upper FROM g"""
 
 SPENDING_LABELS_SQL = f"""{_TX},
 per AS (SELECT category, {_EXACT} AS spent, count(*) AS transaction_count FROM tx GROUP BY category),

@@ -181,3 +181,5 @@ SELECT account_id, count(*) AS row_count, count(DISTINCT category) AS category_c
        count(DISTINCT merchant) AS merchant_count, min(date) AS first_date, max(date) AS last_date,
        CAST(max(date) - min(date) AS INTEGER) AS span_days
 FROM tx GROUP BY account_id"""
+
+LOAD_LEDGER_SQL = f"SELECT count(*) AS rows_loaded FROM ({CLEAN_LEDGER_SQL}) t"
