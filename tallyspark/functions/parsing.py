@@ -19,25 +19,6 @@ AMOUNT_PATTERN = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
 # Outer white space in the Unicode sense (no-break and ideographic spaces included).
 OUTER_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
-# Date-pattern letter runs and the digits each accepts: y year, M month, d day, H hour,
-# m minute, s second; a single letter takes one or two digits, a doubled one exactly two.
-# The digit classes contain no pattern letters, so the replacements can run in sequence.
-_PATTERN_DIGITS = (
-    ("yyyy", "[0-9]{4}"),
-    ("yy", "[0-9]{2}"),
-    ("MM", "[0-9]{2}"),
-    ("M", "[0-9]{1,2}"),
-    ("dd", "[0-9]{2}"),
-    ("d", "[0-9]{1,2}"),
-    ("HH", "[0-9]{2}"),
-    ("H", "[0-9]{1,2}"),
-    ("mm", "[0-9]{2}"),
-    ("m", "[0-9]{1,2}"),
-    ("ss", "[0-9]{2}"),
-    ("s", "[0-9]{1,2}"),
-)
-
-
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -48,18 +29,6 @@ def null_tokens(c: Column | str) -> Column:
     return F.when(~c.isin(*MISSING_VALUE_TOKENS), c)
 
 
-def date_pattern_regex(fmt: Column | str) -> Column:
-    """Translate a date pattern (a column, one per upload) into an anchored regex.
-
-    Regex metacharacters in the pattern are escaped first; every other non-letter
-    character is matched literally.
-    """
-    out = F.regexp_replace(_as_col(fmt), r"([\\^$.|?*+()\[\]{}])", r"\\$1")
-    for run, digits in _PATTERN_DIGITS:
-        out = F.regexp_replace(out, run, digits)
-    return F.concat(F.lit("^"), out, F.lit("$"))
-
-
 def date_pattern(fmt: Column | str | None) -> Column:
     """The effective date pattern: the declared one, else ``yyyy-M-d``."""
     if fmt is None:
@@ -67,18 +36,93 @@ def date_pattern(fmt: Column | str | None) -> Column:
     return F.coalesce(_as_col(fmt), F.lit(DEFAULT_DATE_FORMAT))
 
 
-def parse_date(text: Column | str, fmt: Column | str | None = None, regex: Column | str | None = None) -> Column:
+def pattern_skeleton(fmt: Column | str) -> Column:
+    """The pattern with each letter run replaced by ``#``: ``yyyy-M-d`` gives ``#-#-#``.
+
+    Null for a pattern that uses any letter other than y, M, d, H, m and s, or quotes, so
+    such a pattern matches no date instead of failing the parser.
+    """
+    c = _as_col(fmt)
+    usable = c.rlike("^([yMdHms]|[^A-Za-z'])*$")
+    return F.when(usable, F.regexp_replace(c, "[A-Za-z]+", "#"))
+
+
+def _letter_runs(fmt: Column) -> Column:
+    return F.regexp_extract_all(fmt, F.lit("[A-Za-z]+"), 0)
+
+
+def pattern_widths(fmt: Column | str) -> Column:
+    """Digits allowed per letter run: 0 for a single letter (one or two digits), else the
+    run's length (``yyyy`` four, ``MM`` two)."""
+    runs = _letter_runs(_as_col(fmt))
+    return F.transform(runs, lambda r: F.when(F.length(r) == 1, F.lit(0)).otherwise(F.length(r)))
+
+
+def date_pattern_info(fmt: Column | str | None) -> Column:
+    """Everything a line's date check needs from its pattern, as one struct.
+
+    Computed once per upload: the skeleton, the allowed widths and the 1-based position of
+    the year, month, day, hour, minute and second runs (0 when absent). ``canonical`` says
+    the pattern has a four-digit year, a month and a day, so a date can be rebuilt as
+    ``yyyy-M-d`` and parsed with one constant formatter.
+    """
+    pattern = date_pattern(fmt)
+    runs = _letter_runs(pattern)
+    firsts = F.transform(runs, lambda r: F.substring(r, 1, 1))
+
+    def pos(letter: str) -> Column:
+        return F.array_position(firsts, letter).cast("int")
+
+    widths = pattern_widths(pattern)
+    canonical = (pos("y") > 0) & (pos("M") > 0) & (pos("d") > 0)
+    canonical = canonical & (F.get(widths, pos("y") - 1) == 4) & (F.size(runs) == F.size(F.array_distinct(firsts)))
+    return F.struct(
+        pattern.alias("pattern"),
+        pattern_skeleton(pattern).alias("skeleton"),
+        widths.alias("widths"),
+        pos("y").alias("year"),
+        pos("M").alias("month"),
+        pos("d").alias("day"),
+        pos("H").alias("hour"),
+        pos("m").alias("minute"),
+        pos("s").alias("second"),
+        canonical.alias("canonical"),
+    )
+
+
+def parse_date(text: Column | str, fmt: Column | str | None = None, info: Column | str | None = None) -> Column:
     """Parse ``text`` with a per-row pattern; null unless it is a whole, real calendar day.
 
-    The regex gate (``date_pattern_regex`` of the pattern; pass it precomputed, once per
-    upload, to avoid rebuilding it per line) enforces the digit widths and rejects padding;
-    Spark's strict resolver then rejects impossible days such as 30 February and times such
-    as 25:00. Time of day is dropped.
+    The text must have the pattern's shape: the same separators with digit runs where the
+    pattern has letter runs (``#-#-#``), and each run as wide as its letters allow. The day
+    must exist (no 30 February) and a time must be valid (no 25:00); time of day is then
+    dropped. Pass ``info`` (``date_pattern_info``, computed once per upload) to avoid
+    deriving it per line. Only constant regexes are used, so nothing is compiled per row.
     """
     text = _as_col(text)
-    pattern = date_pattern(fmt)
-    gate = date_pattern_regex(pattern) if regex is None else _as_col(regex)
-    return F.when(F.regexp_like(text, gate), F.to_date(F.try_to_timestamp(text, pattern)))
+    meta = date_pattern_info(fmt) if info is None else _as_col(info)
+    digits = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+    fits = F.forall(
+        F.zip_with(digits, meta["widths"], lambda d, w: ((w == 0) & F.length(d).between(1, 2)) | (F.length(d) == w)),
+        lambda ok: F.coalesce(ok, F.lit(False)),
+    )
+    shaped = (
+        (F.regexp_replace(text, "[0-9]+", "#") == meta["skeleton"])
+        & (F.size(digits) == F.size(meta["widths"]))
+        & fits
+    )
+
+    def run(field: str) -> Column:
+        return F.get(digits, meta[field] - 1)
+
+    def within(field: str, top: int) -> Column:
+        return (meta[field] == 0) | (run(field).cast("int") <= top)
+
+    clock_ok = within("hour", 23) & within("minute", 59) & within("second", 59)
+    rebuilt = F.concat_ws("-", run("year"), run("month"), run("day"))
+    fast = F.when(clock_ok, F.to_date(F.try_to_timestamp(rebuilt, F.lit("yyyy-M-d"))))
+    general = F.to_date(F.try_to_timestamp(text, meta["pattern"]))
+    return F.when(shaped, F.when(meta["canonical"], fast).otherwise(general))
 
 
 def parse_amount(text: Column | str) -> Column:

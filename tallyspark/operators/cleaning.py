@@ -5,9 +5,9 @@ same line delivered twice is one line; different lines with equal content are re
 purchases and all stay). A line is kept when its date parses with the upload's declared
 pattern and its amount is a finite number; otherwise it is quarantined with a reason.
 
-Plan shape: redelivered copies are collapsed by a distinct over the line's fields
-(partial aggregation removes copies before the shuffle, and the key spreads evenly even when
-one account dominates), then the lines are joined to the current uploads on ``file_id``.
+Plan shape: redelivered lines are found by shuffling only their narrow keys, and only the
+copies are deduplicated (see ``distinct_lines``); then the lines are joined to the current
+uploads on ``file_id``.
 The uploads side is tiny next to the lines; Spark broadcasts it when its estimated size is
 under the broadcast threshold and otherwise shuffles both sides, where adaptive execution
 splits a hot file's partition.
@@ -18,15 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.parsing import (
-    clean_label,
-    date_pattern,
-    date_pattern_regex,
-    null_tokens,
-    parse_amount,
-    parse_date,
-)
+from tallyspark.functions.parsing import clean_label, date_pattern_info, null_tokens, parse_amount, parse_date
 from tallyspark.operators.uploads import current_uploads
+from tallyspark.session import checkpoint_root
 
 TRANSACTION_COLUMNS = ("account_id", "file_id", "line_no", "date", "amount", "category", "merchant")
 TRANSACTION_DDL = (
@@ -36,17 +30,46 @@ TRANSACTION_DDL = (
 REJECTED_COLUMNS = ("file_id", "line_no", "account_id", "reason", "raw_date", "raw_amount")
 
 
-def distinct_lines(entries: DataFrame) -> DataFrame:
-    """Each delivered ``(file_id, line_no)`` once.
+LINE_FIELDS = ("file_id", "line_no", "date", "amount", "category", "merchant")
+LINE_KEY = ("file_id", "line_no")
+# Largest number of redelivered line keys that is broadcast to every task (about 16 bytes
+# each); beyond it the dedupe falls back to one distinct over all lines.
+REDELIVERED_BROADCAST_LIMIT = 2_000_000
+
 
-    Redelivered copies are identical rows, so a distinct over the line's fields removes
-    them; it plans as a hash aggregate with map-side partial aggregation, so copies collapse
-    before the shuffle however many there are.
+def distinct_lines(entries: DataFrame, broadcast_limit: int = REDELIVERED_BROADCAST_LIMIT) -> DataFrame:
+    """Each delivered ``(file_id, line_no)`` once (redelivered copies are identical rows).
+
+    When the scan is already spread over at least as many tasks as the cluster has cores,
+    only the narrow keys are shuffled to find redelivered lines (a partial count per key
+    before the exchange). That key set is checkpointed and counted; within
+    ``broadcast_limit`` it is broadcast, single lines pass a map-side anti join with no
+    shuffle, and only the copies go through a distinct. Otherwise (a small input in few
+    splits, or very many redelivered lines) all lines go through one distinct: a hash
+    aggregate with map-side partial aggregation, whose shuffle also spreads the parsing
+    that follows over every core.
     """
-    return entries.select("file_id", "line_no", "date", "amount", "category", "merchant").distinct()
+    fields = entries.select(*LINE_FIELDS)
+    spark = entries.sparkSession
+    if fields.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return fields.distinct()
+    repeated = (
+        entries.groupBy(*LINE_KEY)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+        .select(*LINE_KEY)
+    )
+    checkpoint_root(spark)
+    repeated = repeated.checkpoint(eager=True)
+    if repeated.count() > broadcast_limit:
+        return fields.distinct()
+    small = F.broadcast(repeated)
+    single = fields.join(small, list(LINE_KEY), "left_anti")
+    copies = fields.join(small, list(LINE_KEY), "left_semi").distinct()
+    return single.unionByName(copies)
 
 
-def typed_fields(date_format: str | None = None, date_regex: str | None = None) -> list:
+def typed_fields(date_info: str | None = None) -> list:
     """Raw and parsed versions of the four statement fields, as select expressions.
 
     Produces raw_date, raw_amount, date, amount, category and merchant. Missing-value
@@ -55,7 +78,7 @@ def typed_fields(date_format: str | None = None, date_regex: str | None = None)
     return [
         F.col("date").alias("raw_date"),
         F.col("amount").alias("raw_amount"),
-        parse_date(null_tokens("date"), date_format, date_regex).alias("date"),
+        parse_date(null_tokens("date"), info=date_info).alias("date"),
         parse_amount(null_tokens("amount")).alias("amount"),
         clean_label(null_tokens("category"), "Uncategorized").alias("category"),
         clean_label(null_tokens("merchant"), "Unknown").alias("merchant"),
@@ -66,17 +89,14 @@ def parsed_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of current uploads with raw and parsed fields side by side.
 
     Columns: account_id, file_id, line_no, raw_date, raw_amount, date, amount, category,
-    merchant. The date pattern and its regex are resolved once per upload, on the small
-    side of the join, not once per line.
+    merchant. The date pattern is resolved once per upload, on the small side of the join,
+    not once per line.
     """
     current = current_uploads(files).select(
-        "file_id",
-        "account_id",
-        date_pattern("date_format").alias("date_format"),
-        date_pattern_regex(date_pattern("date_format")).alias("date_regex"),
+        "file_id", "account_id", date_pattern_info("date_format").alias("date_info")
     )
     lines = distinct_lines(entries).join(current, "file_id", "inner")
-    return lines.select("account_id", "file_id", "line_no", *typed_fields("date_format", "date_regex"))
+    return lines.select("account_id", "file_id", "line_no", *typed_fields("date_info"))
 
 
 def typed_csv_rows(rows: DataFrame) -> DataFrame:

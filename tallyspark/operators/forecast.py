@@ -114,6 +114,10 @@ def drift_forecast(series: DataFrame, keys: Keys = (), periods: int = 30) -> Dat
         .withColumn("yhat_lower", F.col("yhat") * F.lit(0.9))
         .withColumn("yhat_upper", F.col("yhat") * F.lit(1.1))
         .orderBy(*keys, "ds")
+    ) if not keys else (
+        cal.select(*keys, "ds", yhat.alias("yhat"))
+        .withColumn("yhat_lower", F.col("yhat") * F.lit(0.9))
+        .withColumn("yhat_upper", F.col("yhat") * F.lit(1.1))
     )
 
 
@@ -161,7 +165,6 @@ def linear_trend_forecast(series: DataFrame, keys: Keys = (), periods: int = 30,
             (F.col("yhat") - F.col("_half")).alias("yhat_lower"),
             (F.col("yhat") + F.col("_half")).alias("yhat_upper"),
         )
-        .orderBy(*keys, "ds")
     )
 
 
@@ -240,49 +243,62 @@ def seasonal_forecast(
     harmonics: int = 5,
     timeout_seconds: float | None = 45.0,
 ) -> DataFrame:
-    """Trend plus yearly seasonality forecast for every series, one pandas call per series.
+    """Trend plus yearly seasonality forecast for every series.
 
-    Series shorter than ``min_points``, with a non-finite or singular fit, or whose fit takes
-    longer than ``timeout_seconds`` produce no rows, so a caller can fall back per series.
-    Only ``keys, ds, y`` cross to Python, as Arrow batches.
+    Each series is packed into one row of two aligned arrays (days since 1970 and values;
+    one element per observed month, so a row stays small), and ``mapInPandas`` fits the
+    series of a whole Arrow batch in one Python call. Series shorter than ``min_points``,
+    with a non-finite or singular fit, or whose fit takes longer than ``timeout_seconds``
+    produce no rows, so a caller can fall back per series.
     """
     periods = _check_periods(periods)
     key_list = list(keys)
-    schema_fields = [f for f in series.schema.fields if f.name in key_list]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields)
-    out_ddl = (ddl + ", " if ddl else "") + "ds date, yhat double, yhat_lower double, yhat_upper double"
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({c: pd.Series(dtype=pdf[c].dtype) for c in key_list})
-        for c in FORECAST_COLUMNS:
-            empty[c] = pd.Series(dtype="datetime64[ns]" if c == "ds" else "float64")
-        pdf = pdf.dropna(subset=["ds", "y"])
-        if len(pdf) < max(min_points, 1) or periods == 0:
-            return empty
-        started = time.monotonic()
-        try:
-            result = fit_seasonal(
-                pd.to_datetime(pdf["ds"]).to_numpy(dtype="datetime64[D]"),
-                pdf["y"].to_numpy(dtype=float),
-                periods,
-                harmonics=harmonics,
-            )
-        except np.linalg.LinAlgError:
-            return empty
-        if result is None:
-            return empty
-        if timeout_seconds is not None and time.monotonic() - started > timeout_seconds:
-            return empty
-        fut, yhat, lo, hi = result
-        out = pd.DataFrame({c: np.repeat(pdf[c].iloc[0], len(fut)) for c in key_list})
-        out["ds"] = pd.to_datetime(fut).date
-        out["yhat"], out["yhat_lower"], out["yhat_upper"] = yhat, lo, hi
-        return out
-
-    cols = [*key_list, "ds", "y"]
-    narrow = series.select(*cols)
-    grouped = narrow.groupBy(*key_list) if key_list else narrow.groupBy(F.lit(0).alias("_series"))
-    return grouped.applyInPandas(fit_group, out_ddl).orderBy(*key_list, "ds")
+    key_fields = [f for f in series.schema.fields if f.name in key_list]
+    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
+    out_ddl = (key_ddl + ", " if key_ddl else "") + "ds date, yhat double, yhat_lower double, yhat_upper double"
+    valid = series.where(F.col("ds").isNotNull() & F.col("y").isNotNull())
+    points = F.sort_array(F.collect_list(F.struct(_epoch_days(F.col("ds")).cast("int").alias("d"), "y")))
+    grouped = valid.groupBy(*key_list) if key_list else valid.groupBy()
+    packed = grouped.agg(points.alias("p")).select(
+        *key_list,
+        F.transform("p", lambda x: x["d"]).alias("days"),
+        F.transform("p", lambda x: x["y"]).alias("values"),
+    )
+    need = max(int(min_points), 1)
+
+    def fit_batches(batches):
+        for pdf in batches:
+            out = {c: [] for c in key_list}
+            ds_out, yhat_out, lo_out, hi_out = [], [], [], []
+            for i in range(len(pdf)):
+                days = np.asarray(pdf["days"].iat[i], dtype=np.int64)
+                values = np.asarray(pdf["values"].iat[i], dtype=float)
+                if len(days) < need or periods == 0:
+                    continue
+                started = time.monotonic()
+                try:
+                    result = fit_seasonal(days.astype("datetime64[D]"), values, periods, harmonics=harmonics)
+                except np.linalg.LinAlgError:
+                    continue
+                if result is None:
+                    continue
+                if timeout_seconds is not None and time.monotonic() - started > timeout_seconds:
+                    continue
+                fut, yhat, lo, hi = result
+                for c in key_list:
+                    out[c].extend([pdf[c].iat[i]] * len(fut))
+                ds_out.extend(pd.to_datetime(fut).date)
+                yhat_out.extend(yhat)
+                lo_out.extend(lo)
+                hi_out.extend(hi)
+            frame = pd.DataFrame({c: pd.Series(out[c], dtype=pdf[c].dtype) for c in key_list})
+            frame["ds"] = pd.Series(ds_out, dtype="object")
+            frame["yhat"] = pd.Series(yhat_out, dtype="float64")
+            frame["yhat_lower"] = pd.Series(lo_out, dtype="float64")
+            frame["yhat_upper"] = pd.Series(hi_out, dtype="float64")
+            yield frame
+
+    return packed.mapInPandas(fit_batches, out_ddl)
 
 
 def forecast_with_fallback(
@@ -316,4 +332,4 @@ def forecast_with_fallback(
         F.when(use, F.col("s_lower")).otherwise(F.col("yhat_lower")).alias("yhat_lower"),
         F.when(use, F.col("s_upper")).otherwise(F.col("yhat_upper")).alias("yhat_upper"),
         F.when(use, F.lit("seasonal")).otherwise(F.lit("drift")).alias("method"),
-    ).orderBy(*keys, "ds")
+    )

@@ -93,7 +93,6 @@ def top_per_key(per: DataFrame, keys: Keys, item: str, limit: int) -> DataFrame:
         per.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= int(limit))
         .select(*keys, "rank", item, "total_spent", "transaction_count")
-        .orderBy(*keys, "rank")
     )
 
 

@@ -93,7 +93,7 @@ def top_merchants_per_account(spark: SparkSession, root: str, limit: int = 10) -
 
 def category_month_spend_per_account(spark: SparkSession, root: str) -> DataFrame:
     cm = reports.category_month_spend(transactions(spark, root), ACCOUNT)
-    return cm.select("account_id", "month", "category", "total_spent").orderBy("account_id", "category", "month")
+    return cm.select("account_id", "month", "category", "total_spent")
 
 
 def coverage_profile_per_account(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +113,7 @@ def _category_months(spark: SparkSession, root: str, keys=()) -> DataFrame:
 
 def trailing_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Every category-month scored against its three previous observed months."""
-    return anomalies.trailing_baseline(_category_months(spark, root)).orderBy("category", "month")
+    return anomalies.trailing_baseline(_category_months(spark, root))
 
 
 def spending_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +128,7 @@ def anomaly_report(spark: SparkSession, root: str) -> DataFrame:
 
 def trailing_baseline_per_account(spark: SparkSession, root: str) -> DataFrame:
     cm = _category_months(spark, root, ACCOUNT)
-    return anomalies.trailing_baseline(cm, ACCOUNT).orderBy("account_id", "category", "month")
+    return anomalies.trailing_baseline(cm, ACCOUNT)
 
 
 def spending_anomalies_per_account(spark: SparkSession, root: str) -> DataFrame:
@@ -157,12 +157,12 @@ def _account_series(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_series(spark: SparkSession, root: str) -> DataFrame:
     """Caller-supplied monthly points cleaned into forecast input."""
-    return forecast.prepare_series(tables.series_points(spark, root)).orderBy("series_id", "ds")
+    return forecast.prepare_series(tables.series_points(spark, root))
 
 
 def monthly_change(spark: SparkSession, root: str) -> DataFrame:
     """Each account's month-over-month change in spending."""
-    return forecast.monthly_change(_account_series(spark, root), ACCOUNT).orderBy("account_id", "ds")
+    return forecast.monthly_change(_account_series(spark, root), ACCOUNT)
 
 
 def series_summary(spark: SparkSession, root: str) -> DataFrame:
