@@ -62,3 +62,24 @@ def test_clean_and_reject_csv_rows(spark):
     rejected = {(r.file_id, r.line_no): r.reason for r in cleaning.rejected_csv_rows(rows).collect()}
     assert rejected == {(1, 4): "bad_date", (1, 6): "blank", (1, 7): "bad_amount", (1, 8): "bad_date"}
     assert len(clean) + len(rejected) == rows.count()
+
+
+def test_csv_files_on_storage(spark, scratch):
+    import os
+    import uuid
+
+    from tallyspark.sources.csv_files import csv_file_lines
+
+    folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    # made-up statement files
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as fh:
+        fh.write('date,amount,category,merchant\r\n2024-01-02,5.00,Food,"Cafe, North"\r\n\r\n2024-01-03,bad,Food,X\r\n')
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("amount,date,category\n1,2024-01-01,Food\n")
+    lines = csv_file_lines(spark, folder)
+    assert lines.count() == 6
+    rows = csv_uploads.csv_ingest(lines).collect()
+    assert sorted((r.line_no, r.merchant) for r in rows) == [(2, "Cafe, North"), (4, "X")]
+    checked = csv_uploads.csv_header_check(lines).collect()
+    assert [(r.reason, r.missing_column) for r in checked] == [("missing_column", "merchant")]
