@@ -180,6 +180,7 @@ def fit_seasonal(
     y: np.ndarray,
     periods: int,
     harmonics: int = 5,
+    targets: np.ndarray | None = None,
     n_changepoints: int = 25,
     changepoint_range: float = 0.8,
     changepoint_penalty: float = 10.0,
@@ -192,7 +193,8 @@ def fit_seasonal(
     has an intercept and slope (unpenalised), hinge terms at changepoints spread over the
     first ``changepoint_range`` of the observed points, and ``harmonics`` sine/cosine pairs
     with a period of 365.25 days; ridge penalties shrink hinges and seasonality. The interval
-    is ``yhat +- z * sigma`` from the residuals. Returns None when the fit is not finite.
+    is ``yhat +- z * sigma`` from the residuals. ``targets`` (dates) replaces the default
+    ``periods`` days after the history. Returns None when the fit is not finite.
     """
     order = np.argsort(ds)
     days = ds[order].astype("datetime64[D]").astype(np.int64).astype(float)
@@ -200,7 +202,10 @@ def fit_seasonal(
     n = len(values)
     t0, span = days[0], max(days[-1] - days[0], 1.0)
     scale = float(np.max(np.abs(values))) or 1.0
-    future = days[-1] + np.arange(1, periods + 1, dtype=float)
+    if targets is None:
+        future = days[-1] + np.arange(1, periods + 1, dtype=float)
+    else:
+        future = targets.astype("datetime64[D]").astype(np.int64).astype(float)
 
     n_cp = min(n_changepoints, max(int(math.floor((n - 1) * changepoint_range)), 0))
     if n_cp > 0:
@@ -333,3 +338,89 @@ def forecast_with_fallback(
         F.when(use, F.col("s_upper")).otherwise(F.col("yhat_upper")).alias("yhat_upper"),
         F.when(use, F.lit("seasonal")).otherwise(F.lit("drift")).alias("method"),
     )
+
+
+def backtest(series: DataFrame, keys: Keys = ("account_id",), holdout: int = 3, min_train: int = 3) -> DataFrame:
+    """Held-out accuracy of the drift, linear and seasonal forecasts, per series.
+
+    The last ``holdout`` observed points of each series are hidden; each model is fitted on
+    the earlier points (at least ``min_train``) and evaluated at the hidden dates. Returns
+    one row per series and method with the number of training and hidden points, the mean
+    absolute error and the mean absolute percentage error (over hidden points with a
+    non-zero actual). Every step is an aggregate or window over one series' months.
+    """
+    key_list = list(keys)
+    w = Window.partitionBy(*key_list).orderBy(F.desc("ds"))
+    ranked = series.select(*key_list, "ds", "y").withColumn("_back", F.row_number().over(w))
+    train = ranked.where(F.col("_back") > holdout).drop("_back")
+    hidden = ranked.where(F.col("_back") <= holdout).drop("_back")
+    t = _epoch_days(F.col("ds"))
+    fit = train.groupBy(*key_list).agg(
+        F.count(F.lit(1)).alias("n_train"),
+        F.max("ds").alias("last_ds"),
+        F.min_by("y", "ds").alias("first_y"),
+        F.max_by("y", "ds").alias("last_y"),
+        F.regr_slope("y", t).alias("slope"),
+        F.regr_intercept("y", t).alias("intercept"),
+    ).where(F.col("n_train") >= min_train)
+    scored = hidden.join(fit, key_list, "inner")
+    h = F.datediff("ds", "last_ds").cast("double")
+    mean_change = (F.col("last_y") - F.col("first_y")) / (F.col("n_train") - F.lit(1)).cast("double")
+    drift = F.greatest(F.col("last_y") + h * mean_change / F.lit(DAYS_PER_MONTH), F.lit(0.0))
+    linear = F.col("intercept") + F.col("slope") * _epoch_days(F.col("ds"))
+    preds = scored.select(
+        *key_list, "ds", "y", "n_train",
+        F.explode(F.array(
+            F.struct(F.lit("drift").alias("method"), drift.alias("yhat")),
+            F.struct(F.lit("linear").alias("method"), linear.alias("yhat")),
+        )).alias("p"),
+    ).select(*key_list, "ds", "y", "n_train", "p.method", "p.yhat")
+    seasonal = _seasonal_at(train.join(fit.select(*key_list), key_list, "left_semi"), hidden, key_list)
+    seasonal = seasonal.join(fit.select(*key_list, "n_train"), key_list, "inner")
+    both = preds.unionByName(seasonal.select(*key_list, "ds", "y", "n_train", "method", "yhat"))
+    err = F.abs(F.col("yhat") - F.col("y"))
+    return both.groupBy(*key_list, "method").agg(
+        F.first("n_train").alias("n_train"),
+        F.count(F.lit(1)).alias("n_holdout"),
+        F.avg(err).alias("mean_abs_error"),
+        F.avg(F.when(F.col("y") != 0, err / F.abs(F.col("y")))).alias("mean_abs_pct_error"),
+    )
+
+
+def _seasonal_at(train: DataFrame, hidden: DataFrame, key_list: list[str]) -> DataFrame:
+    """Seasonal-model predictions at the hidden dates of each series."""
+    def pack(df: DataFrame, name: str) -> DataFrame:
+        points = F.struct(_epoch_days(F.col("ds")).cast("int").alias("d"), "y")
+        return df.groupBy(*key_list).agg(F.sort_array(F.collect_list(points)).alias(name))
+
+    joined = pack(train, "tr").join(pack(hidden, "ho"), key_list, "inner").select(
+        *key_list,
+        F.transform("tr", lambda x: x["d"]).alias("days"),
+        F.transform("tr", lambda x: x["y"]).alias("values"),
+        F.transform("ho", lambda x: x["d"]).alias("target_days"),
+        F.transform("ho", lambda x: x["y"]).alias("target_values"),
+    )
+    key_fields = [f for f in train.schema.fields if f.name in key_list]
+    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
+    out_ddl = key_ddl + ", ds date, y double, method string, yhat double"
+
+    def predict(batches):
+        for pdf in batches:
+            rows = []
+            for i in range(len(pdf)):
+                days = np.asarray(pdf["days"].iat[i], dtype=np.int64).astype("datetime64[D]")
+                targets = np.asarray(pdf["target_days"].iat[i], dtype=np.int64).astype("datetime64[D]")
+                try:
+                    result = fit_seasonal(days, np.asarray(pdf["values"].iat[i], dtype=float), 0, targets=targets)
+                except np.linalg.LinAlgError:
+                    continue
+                if result is None:
+                    continue
+                actual = np.asarray(pdf["target_values"].iat[i], dtype=float)
+                for d, a, yh in zip(pd.to_datetime(result[0]).date, actual, result[1]):
+                    rows.append([pdf[c].iat[i] for c in key_list] + [d, float(a), "seasonal", float(yh)])
+            yield pd.DataFrame(rows, columns=[*key_list, "ds", "y", "method", "yhat"]).astype(
+                {"y": "float64", "yhat": "float64"}
+            )
+
+    return joined.mapInPandas(predict, out_ddl)

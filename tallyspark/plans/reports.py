@@ -238,3 +238,8 @@ def forecast_timeline_per_account(spark: SparkSession, root: str, periods: int =
     monthly = _monthly(spark, root, ACCOUNT)
     fc = forecast.drift_forecast(forecast.monthly_series(monthly, ACCOUNT), ACCOUNT, periods)
     return views.forecast_timeline(monthly, fc, ACCOUNT)
+
+
+def forecast_backtest_per_account(spark: SparkSession, root: str, holdout: int = 3) -> DataFrame:
+    """Held-out accuracy of each forecast method on every account's last months."""
+    return forecast.backtest(_account_series(spark, root), ACCOUNT, holdout)

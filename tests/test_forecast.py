@@ -147,3 +147,27 @@ def test_timeline(spark):
     assert len(rows) == 4
     assert all((r.historical_spending is None) != (r.predicted_spending is None) for r in rows)
     assert [r.date for r in rows] == sorted(r.date for r in rows)
+
+
+def test_backtest_against_hand_computed_errors(spark):
+    # a straight line: the linear model is exact on the hidden months
+    pts = [(f"2023-{m:02d}-01", 100.0 + 10 * m) for m in range(1, 13)]
+    s = _series(spark, pts).withColumnRenamed("k", "account_id")
+    rows = {r.method: r for r in forecast.backtest(s, ("account_id",), holdout=3).collect()}
+    assert set(rows) == {"drift", "linear", "seasonal"}
+    assert all(r.n_train == 9 and r.n_holdout == 3 for r in rows.values())
+    t = np.array([(dt.date.fromisoformat(d) - dt.date(1970, 1, 1)).days for d, _ in pts[:9]], dtype=float)
+    b, a = np.polyfit(t, np.array([y for _, y in pts[:9]]), 1)
+    exp_lin = np.mean([abs(a + b * (dt.date.fromisoformat(d) - dt.date(1970, 1, 1)).days - y) for d, y in pts[9:]])
+    assert rows["linear"].mean_abs_error == pytest.approx(exp_lin, rel=1e-9, abs=1e-9)
+    last, first = pts[8][1], pts[0][1]
+    exp_drift = np.mean([
+        abs(max(last + (dt.date.fromisoformat(d) - dt.date(2023, 9, 1)).days * ((last - first) / 8) / 30.4375, 0) - y)
+        for d, y in pts[9:]
+    ])
+    assert rows["drift"].mean_abs_error == pytest.approx(exp_drift, rel=1e-9)
+
+
+def test_backtest_skips_short_series(spark):
+    s = _series(spark, [("2024-01-01", 1), ("2024-02-01", 2), ("2024-03-01", 3), ("2024-04-01", 4)])
+    assert forecast.backtest(s.withColumnRenamed("k", "account_id"), ("account_id",)).count() == 0
