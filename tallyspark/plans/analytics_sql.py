@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the spike, forecast and display jobs.
+"""Independent SQL (DuckDB dialect) for the spike, forecast and display jobs.
 
 Independent formulations over the raw tables, used by the test suite as oracles. The spike
 decision is restated in 128-bit integer units of 10^-6: with d = 3t - S over the three

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the CSV-upload jobs.
+"""Independent SQL (DuckDB dialect) for the CSV-upload jobs.
 
 Fields are pulled with a quote-aware pattern (each match is a quoted field or a run of
 non-commas, after the line start or a comma) and unquoted; the field rules then match the

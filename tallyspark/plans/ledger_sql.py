@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ledger jobs return.
+"""Independent SQL (DuckDB dialect) stating what the ledger jobs return.
 
 Each constant is an independent formulation of one job over the raw tables, registered as
 views under their table names; the test suite runs it in DuckDB and compares the rows with

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB running it.
+"""Every job with an independent SQL statement returns the same rows as DuckDB running it.
 
 Runs on the smallest scale and on the odd-rows copy of the tables (nulls, repeated rows,
 repeated keys). Order is compared separately in the operator tests.
@@ -71,7 +71,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, folder, name, job, sql):
+def test_job_matches_independent_sql(spark, folder, name, job, sql):
     root = os.path.join(data_dir(), folder)
     actual = job(spark, root).toPandas()
     expected = duck_for(root).execute(sql).fetchdf()
