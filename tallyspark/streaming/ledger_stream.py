@@ -175,7 +175,7 @@ class LedgerBatchWriter:
         old_ledger = t.read(spark, "ledger").join(touched, BUCKET, "left_semi")
         removed = old_ledger.join(stale_ids, "file_id", "left_semi").unionByName(
             old_ledger.join(added.select("file_id", "line_no"), ["file_id", "line_no"], "left_semi")
-        )
+        ).persist()
         survivors = old_ledger.join(stale_ids, "file_id", "left_anti").join(
             added.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti"
         )
@@ -214,7 +214,7 @@ class LedgerBatchWriter:
             "overwrite"
         ).parquet(f"{epoch}/progress")
         spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(f"{epoch}/_staged")
-        for df in (lines, added, touched):
+        for df in (lines, added, touched, removed):
             df.unpersist()
 
     def swap(self, spark: SparkSession, epoch_id: int) -> None:
