@@ -85,6 +85,16 @@ def typed_fields(date_info: str | None = None) -> list:
     ]
 
 
+def parsed_once(fields: list) -> F.Column:
+    """The typed fields as columns produced by a generator of one row per line.
+
+    A filter on a plain projection is pushed below it with the parse expressions copied in
+    (here into the join condition), so every line would be parsed twice; a filter cannot
+    move below a generator's output, so each line is parsed exactly once.
+    """
+    return F.inline(F.array(F.struct(*fields)))
+
+
 def parsed_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of current uploads with raw and parsed fields side by side.
 
@@ -96,7 +106,7 @@ def parsed_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
         "file_id", "account_id", date_pattern_info("date_format").alias("date_info")
     )
     lines = distinct_lines(entries).join(current, "file_id", "inner")
-    return lines.select("account_id", "file_id", "line_no", *typed_fields("date_info"))
+    return lines.select("account_id", "file_id", "line_no", parsed_once(typed_fields("date_info")))
 
 
 def typed_csv_rows(rows: DataFrame) -> DataFrame:
@@ -107,7 +117,7 @@ def typed_csv_rows(rows: DataFrame) -> DataFrame:
     blank = F.col("date").isNull() & F.col("amount").isNull() & F.col("category").isNull() & F.col(
         "merchant"
     ).isNull()
-    return rows.select("account_id", "file_id", "line_no", blank.alias("blank"), *typed_fields())
+    return rows.select("account_id", "file_id", "line_no", blank.alias("blank"), parsed_once(typed_fields()))
 
 
 def clean_csv_rows(rows: DataFrame) -> DataFrame:
