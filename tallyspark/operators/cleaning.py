@@ -40,19 +40,24 @@ REDELIVERED_BROADCAST_LIMIT = 2_000_000
 def distinct_lines(entries: DataFrame, broadcast_limit: int = REDELIVERED_BROADCAST_LIMIT) -> DataFrame:
     """Each delivered ``(file_id, line_no)`` once (redelivered copies are identical rows).
 
-    When the scan is already spread over at least as many tasks as the cluster has cores,
-    only the narrow keys are shuffled to find redelivered lines (a partial count per key
-    before the exchange). That key set is checkpointed and counted; within
-    ``broadcast_limit`` it is broadcast, single lines pass a map-side anti join with no
-    shuffle, and only the copies go through a distinct. Otherwise (a small input in few
-    splits, or very many redelivered lines) all lines go through one distinct: a hash
-    aggregate with map-side partial aggregation, whose shuffle also spreads the parsing
-    that follows over every core.
+    Large input (the scan is spread over at least as many tasks as the cluster has cores):
+    only the narrow keys are shuffled to find redelivered lines, with a partial count per
+    key before the exchange, so even one line copied a vast number of times collapses on
+    the map side. That key set is checkpointed and counted; within ``broadcast_limit`` it is
+    broadcast, single lines pass a map-side anti join with no shuffle, and only the copies
+    go through a distinct. Beyond the limit all lines go through one distinct (a hash
+    aggregate with map-side partial aggregation).
+
+    Small input (fewer scan tasks than cores, so at most a few of Spark's 128 MB splits):
+    the lines are hash-partitioned on their key and deduplicated after the exchange. The
+    few scan tasks then only write the shuffle, and the dedupe and the parsing that follows
+    run on every core.
     """
     fields = entries.select(*LINE_FIELDS)
     spark = entries.sparkSession
-    if fields.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return fields.distinct()
+    cores = spark.sparkContext.defaultParallelism
+    if fields.rdd.getNumPartitions() < cores:
+        return fields.repartition(cores, *LINE_KEY).distinct()
     repeated = (
         entries.groupBy(*LINE_KEY)
         .agg(F.count(F.lit(1)).alias("copies"))
