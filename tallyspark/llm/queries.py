@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.language_id import learn_languages, tell_languages
 from tallyspark.llm.license_scan import scan_licences
+from tallyspark.llm.line_runs import drop_repeated_runs
+from tallyspark.llm.near_duplicates import near_duplicate_groups
 from tallyspark.llm.packing import pack_pieces
 from tallyspark.llm.secret_scan import scan_secrets
 from tallyspark.llm.source_mix import mix_sources
@@ -79,3 +82,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces"
     )
     return pack_pieces(digests)
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that stand earlier in the corpus."""
+    return drop_repeated_runs(read_table(spark, folder, "documents", ("doc_id", "text")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    The last quarter, by a checksum of the id, is held out so that its labels can judge the result.
+    """
+    docs = read_table(spark, folder, "documents", ("doc_id", "text", "lang"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    told = tell_languages(docs, learn_languages(docs.where(~held_out)))
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits", "letters", "rejected")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and its number of links."""
+    return near_duplicate_groups(read_table(spark, folder, "documents", ("doc_id", "text")))
