@@ -20,6 +20,8 @@ from tallyspark.llm.secret_scan import scan_secrets
 from tallyspark.llm.source_mix import mix_sources
 from tallyspark.llm.storage import written
 from tallyspark.llm.tokenizing import token_pieces
+from tallyspark.llm.vector_cells import highest_products
+from tallyspark.llm.vector_graph import nearest_vectors
 from tallyspark.sources.tables import read_table
 
 
@@ -103,3 +105,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and its number of links."""
     return near_duplicate_groups(read_table(spark, folder, "documents", ("doc_id", "text")))
+
+
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "embeddings", ("vec_id", "embedding"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    vectors = _embeddings(spark, folder).withColumnRenamed("embedding", "vector")
+    return nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 highest inner products of every fiftieth embedding, in steps of 1/256 per component."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = _embeddings(spark, folder).select("vec_id", F.when(finite, steps).alias("vector"))
+    found = highest_products(vectors, F.col("vec_id") % 50 == 0, k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
