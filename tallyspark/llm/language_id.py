@@ -220,3 +220,15 @@ def tell_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(
         tell, f"doc_id {kind}, lang_pred string, score double, bits double, letters long, rejected boolean"
     )
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose text is not rejected, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rejected = [x for block in _blocks(batch.column("text").to_pylist()) for x in shared.value.predict(block)["rejected"]]
+            yield batch.filter(pa.array(~np.array(rejected, dtype=bool)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -124,13 +124,14 @@ def _merged(runs: Column) -> Column:
     return F.aggregate(runs, F.array().cast(kind), step)
 
 
-def drop_repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, least_words: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop from ``docs`` (``doc_id, text``) the runs of lines that stand earlier in the corpus.
 
     Returns one row per input row: ``doc_id, text, n_lines, removed``, where ``text`` is what
     remains. Texts without such runs, null and empty ones included, stay as they are, and a
     document that only repeats others ends up empty. Rows with the same id and text are treated
-    alike. Documents without an id keep their lines. Other columns are ignored.
+    alike. Documents without an id keep their lines. Of the other columns, those named in ``keep``
+    stay.
     """
     runs = repeated_runs(docs, least_words)
     lines = _lines(F.col("text"))
@@ -138,12 +139,13 @@ def drop_repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
         lines, lambda _, i: ~F.exists("removed", lambda run: (i >= run["first"]) & (i < run["end"]))
     )
     return (
-        docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+        docs.select("doc_id", "text", *keep, F.xxhash64("text").alias("text_key"))
         .join(runs, DOC, "left")
         .select(
             "doc_id",
             F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
             F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
             F.coalesce("removed", F.array().cast("array<struct<first:int,end:int>>")).alias("removed"),
+            *keep,
         )
     )

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.chat_tree import chat_trees, read_chats
 from tallyspark.llm.language_id import learn_languages, tell_languages
 from tallyspark.llm.license_scan import scan_licences
 from tallyspark.llm.line_runs import drop_repeated_runs
@@ -78,8 +79,7 @@ def licence_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document, or piece of a long one, in sequences of 1024 tokens."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(read_table(spark, folder, "documents", ("doc_id", "text")), ranks)
+    pieces = token_pieces(read_table(spark, folder, "documents", ("doc_id", "text")), ranks_file())
     digests = written(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token-pieces"
     )
@@ -124,3 +124,24 @@ def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _embeddings(spark, folder).select("vec_id", F.when(finite, steps).alias("vector"))
     found = highest_products(vectors, F.col("vec_id") % 50 == 0, k=5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def ranks_file() -> str:
+    """The rank file of the vocabulary that documents and conversations are encoded with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def chat_report(conversations: DataFrame) -> DataFrame:
+    """Format conversations as trees, read them back, and give digests of what each one says."""
+    nodes, chats = chat_trees(conversations, ranks_file())
+    nodes = written(nodes, "chat-trees")
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: t["text"]), "")
+    return read_chats(nodes, chats).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["chars"]).alias("formatted_chars"),
+    )
