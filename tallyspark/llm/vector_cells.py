@@ -88,8 +88,8 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     points = written(usable_vectors(vectors).withColumn("asks", F.coalesce(is_query, F.lit(False))), "vectors")
     count = points.count()
     drawn = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(1, round(count**0.5 / 2))).select("vector").collect()
-    pivots = np.array([row["vector"] for row in drawn], dtype=np.float64).reshape(len(drawn), -1)
-    placed = written(_nearest_pivot(points, pivots), "vector-cells") if drawn else points.selectExpr("*", "0 cell", "0d away", "0d length")
+    pivots = np.array([row["vector"] for row in drawn] or [[0.0]], dtype=np.float64)
+    placed = written(_nearest_pivot(points, pivots), "vector-cells")
     asking = F.col("asks").cast("int")
     summary = placed.groupBy("cell").agg(
         F.count("*").alias("n"), F.max("away").alias("radius"), F.sum(asking).alias("queries"),
@@ -97,7 +97,7 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     )
     cells = summary.toPandas().set_index("cell").reindex(range(len(pivots))).fillna(0)
     group = query_groups(pivots, cells["queries"].to_numpy(), GROUP_QUERIES)
-    needed = needed_cells(pivots, cells, group, k) if len(group) else {}
+    needed = needed_cells(pivots, cells, group, k)
 
     # Each group's share of the data is dealt out in parts, and its queries go to all of them.
     routes, homes = [], []
