@@ -13,9 +13,11 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.running import uniform
+
 ORDER = 4
 UNKNOWN = "und"
 DISCOUNT = 0.75
@@ -151,29 +153,27 @@ def _blocks(texts: list[str | None]) -> Iterator[list[str]]:
         yield block
 
 
-def _sample(labelled: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` documents of each language, drawn by a hash of their ids.
+def _sample(labelled: DataFrame, documents: int) -> DataFrame:
+    """About ``documents`` documents of each language, drawn by a hash of their ids.
 
-    Only ids are ranked; the texts are read for the drawn documents alone. Every fifth is put aside.
+    Every fifth is put aside.
     """
-    drawn = labelled.select("lang", F.xxhash64("doc_id").alias("draw"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    cuts = drawn.withColumn("rank", rank).where(F.col("rank") <= most).groupBy("lang").agg(F.max("draw").alias("cut"))
+    shares = labelled.groupBy("lang").agg((documents / F.count("*")).alias("share"))
     return (
-        labelled.join(F.broadcast(cuts), "lang")
-        .where(F.xxhash64("doc_id") <= F.col("cut"))
-        .select("lang", "text", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).alias("aside"))
+        labelled.join(F.broadcast(shares), "lang")
+        .where(uniform("doc_id") < F.col("share"))
+        .select("lang", "text", (uniform("doc_id", F.lit(1)) < 0.2).alias("aside"))
     )
 
 
-def learn_languages(labelled: DataFrame, most_documents: int = 500) -> LanguageModel:
-    """Learn from ``labelled`` (``doc_id, text, lang``), at most ``most_documents`` per language.
+def learn_languages(labelled: DataFrame, documents: int = 500) -> LanguageModel:
+    """Learn from ``labelled`` (``doc_id, text, lang``), from about ``documents`` for each language.
 
     The bound keeps the model small whatever the size of the corpus. Rows without a text or a
     language are left out. Four fifths of the drawn documents give the n-grams; the rest set
     each language's limit, half above the most bits that any of its own texts takes.
     """
-    sample = _sample(labelled.where("lang is not null and text is not null"), most_documents)
+    sample = _sample(labelled.where("lang is not null and text is not null"), documents)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

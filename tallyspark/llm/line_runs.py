@@ -103,7 +103,9 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     )
     interval = ["size", "head", "tail"]
     first = runs.groupBy(*interval).agg(F.min(F.struct(*DOC, "at")).alias("first"), F.count("*").alias("n"))
-    later = runs.join(first.where("n > 1"), interval).where(F.struct(*DOC, "at") > F.col("first"))
+    # Written apart from the join, so that Spark can split the rows of a very frequent run.
+    first = written(first.where("n > 1").drop("n"), "first-runs")
+    later = runs.join(first, interval).where(F.struct(*DOC, "at") > F.col("first"))
     return later.groupBy(*DOC).agg(_merged(F.array_sort(F.collect_list(F.struct("at", "end")))).alias("removed"))
 
 

@@ -215,6 +215,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, recal
     groups = around.groupBy("centre").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
     )
+    groups = written(groups, "centre-groups")  # apart from the join, so that a large one can be split
     bins = 1 + (around.agg(F.sum("size")).first()[0] or 0) // BIN_SHINGLES
     members = (
         around.join(groups, "centre")

@@ -23,7 +23,13 @@ def running_total(rows: DataFrame, group: str, position: str, order: list[str],
     not be null. The input is read twice, so it should be a written table.
     """
     counts = rows.groupBy(group).agg(F.ceil(F.sqrt(F.count("*"))).alias("_slices"))
-    sliced = rows.join(counts, group).withColumn("_slice", F.floor(F.col(position) * F.col("_slices"))).drop("_slices")
+    # Dealing the slices out anew keeps a large group from staying in the task that the join gave it.
+    sliced = (
+        rows.join(counts, group)
+        .withColumn("_slice", F.floor(F.col(position) * F.col("_slices")))
+        .drop("_slices")
+        .repartition(group, "_slice")
+    )
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     before = (
         sliced.groupBy(group, "_slice")
