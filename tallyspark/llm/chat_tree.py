@@ -65,71 +65,100 @@ def _with_tokens(nodes: DataFrame, ranks_file: str) -> DataFrame:
     return nodes.mapInArrow(encode, f"{kinds}, ids binary, text_begin long, text_end long")
 
 
+def _chains(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the trees into chains: turns that follow each other without a branch between them.
+
+    ``steps`` has ``conv_id, at, node_id, parent_id`` for every turn. Returns each node's chain, which is
+    named for its first node, and each chain's path, the chains above it and itself. A long
+    conversation thus costs no more than its length, wherever others branch off.
+    """
+    links = steps.select("node_id", "parent_id").distinct()
+    only = links.where("parent_id is not null").groupBy("parent_id").count().where("count = 1").select("parent_id")
+    only = written(only, "chat-only-children")
+    heads = steps.join(only.withColumn("follows", F.lit(True)), "parent_id", "left").where("follows is null")
+    paths = heads.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("at", "node_id"))).alias("heads"))
+    paths = written(paths, "chat-heads")
+    last = F.element_at(F.filter("heads", lambda h: h["at"] <= F.col("at")), -1)["node_id"]
+    ends = F.posexplode("heads").alias("n", "head")
+    chains = paths.select(ends, F.col("heads.node_id").alias("ids")).groupBy(F.col("head.node_id").alias("chain_id")).agg(
+        F.first(F.slice("ids", 1, F.col("n") + 1)).alias("path")
+    )
+    owned = steps.select("conv_id", "at", "node_id").join(paths, "conv_id").select("node_id", last.alias("chain_id"))
+    return owned.distinct(), chains
+
+
 def chat_trees(conversations: DataFrame, ranks_file: str) -> tuple[DataFrame, DataFrame]:
     """Build the trees of ``conversations`` (``conv_id, turn, role, text``).
 
-    Returns two tables. The first has a row per node: ``tree_id, node_id, path`` (its ancestors' ids and its
-    own), ``formatted`` (the turn as text), ``ids`` (its tokens, packed little-endian unsigned 32-bit
-    numbers), ``begin, end`` (its place in the tree's stream), ``position`` (that of its first token),
-    ``attends`` (intervals of its ancestors in the stream), ``loss_begin, loss_end`` (the tokens
-    to learn, inside the node; null unless an assistant speaks). The second leads from
-    ``conv_id`` to the ``node_id`` of its last turn.
+    Returns two tables. The first has a row per node: ``tree_id, chain_id, node_id, parent_id, at`` (its
+    depth, from 0), ``path`` (the chains of turns that lead to it), ``formatted`` (the turn as text),
+    ``ids`` (its tokens, packed little-endian unsigned 32-bit numbers), ``begin, end`` (its place in the
+    tree's stream), ``position`` (that of its first token), ``attends`` (intervals of the stream that
+    hold its ancestors), ``loss_begin, loss_end`` (the tokens to learn, inside the node; null unless
+    an assistant speaks). The second leads from ``conv_id`` to the ``node_id`` of its last turn.
 
     Turns are taken in order of ``turn``, null first, then of role and text. Null roles and texts
-    count as empty, repeated rows as turns of their own, and all rows without a ``conv_id`` as one
-    conversation. Other columns are ignored. ``ranks_file`` is the vocabulary's rank file.
+    count as empty, repeated rows as turns of their own. Rows without a ``conv_id`` are left out.
+    Other columns are ignored. ``ranks_file`` is the vocabulary's rank file.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in ("role", "text"))
-    turns = conversations.groupBy("conv_id").agg(
+    turns = conversations.where("conv_id is not null").groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("turn", role.alias("role"), text.alias("text")))).alias("turns")
     )
     formatted = F.transform(
         "turns", lambda t: F.concat(F.lit(TURN), escaped(t["role"]), F.lit(SAYS), escaped(t["text"]), F.lit(END))
     )
     # A node's id is a digest of all turns up to its own.
-    path = F.aggregate(
+    node_ids = F.aggregate(
         "formatted", F.array().cast("array<string>"),
         lambda ids, turn: F.concat(ids, F.array(F.md5(F.concat(F.coalesce(F.get(ids, F.size(ids) - 1), F.lit("")), turn)))),
     )
-    chats = written(turns.select("conv_id", formatted.alias("formatted")).withColumn("path", path), "chats")
-
-    shared = chats.select(F.posexplode("formatted").alias("at", "formatted"), "path")
-    shared = shared.select(F.slice("path", 1, F.col("at") + 1).alias("path"), "formatted")
-    shared = shared.groupBy(F.element_at("path", -1).alias("node_id")).agg(
-        F.first("path").alias("path"), F.first("formatted").alias("formatted")
+    chats = written(turns.select("conv_id", formatted.alias("formatted")).withColumn("node_ids", node_ids), "chats")
+    said = chats.select(
+        "conv_id", F.col("node_ids")[0].alias("tree_id"), F.posexplode(F.arrays_zip("node_ids", "formatted")).alias("at", "x"), "node_ids"
+    ).select(
+        "conv_id", "tree_id", "at", F.col("x.node_ids").alias("node_id"), F.get("node_ids", F.col("at") - 1).alias("parent_id"),
+        F.col("x.formatted").alias("formatted"),
     )
-    # Depth-first order is the order of the paths. They are cut into ranges, so that a tree that
-    # holds a large part of all turns is laid out by many tasks.
+    owned, chains = _chains(said.select("conv_id", "at", "node_id", "parent_id"))
+    shared = said.groupBy("node_id").agg(*(F.first(c).alias(c) for c in ("tree_id", "parent_id", "at", "formatted")))
     nodes = _with_tokens(shared, ranks_file).withColumn("size", (F.length("ids") / 4).cast("long"))
-    nodes = nodes.withColumn("tree_id", F.col("path")[0]).repartitionByRange("path")
-    nodes = written(nodes.withColumn("range", F.spark_partition_id()), "chat-nodes")
+    nodes = nodes.join(owned, "node_id").join(chains, "chain_id")
+
+    # Depth-first order is that of the paths, then of the depth. It is cut into ranges, so that a
+    # tree that holds a large part of all turns is laid out by many tasks.
+    order = ["tree_id", "path", "at"]
+    nodes = written(nodes.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "chat-nodes")
     tree = Window.partitionBy("tree_id").orderBy("range")
     before = nodes.groupBy("tree_id", "range").agg(F.sum("size").alias("sum")).select(
         "tree_id", "range", (F.sum("sum").over(tree) - F.col("sum")).alias("before")
     )
-    here = Window.partitionBy("tree_id", "range").orderBy("path").rowsBetween(Window.unboundedPreceding, 0)
-    placed = nodes.join(before, ["tree_id", "range"]).withColumn("end", F.col("before") + F.sum("size").over(here))
-    placed = placed.withColumn("begin", F.col("end") - F.col("size"))
-    places = written(placed.select("node_id", "path", "begin", "end"), "chat-places")
-
-    above = places.select("node_id", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("above"))
-    attends = above.join(places.select(F.col("node_id").alias("above"), "begin", "end"), "above").groupBy("node_id").agg(
-        F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("attends"),
-        F.sum(F.col("end") - F.col("begin")).alias("position"),
+    here = Window.partitionBy("tree_id", "range").orderBy("path", "at").rowsBetween(Window.unboundedPreceding, 0)
+    places = nodes.select(*order, "range", "node_id", "chain_id", "size").join(before, ["tree_id", "range"])
+    places = places.withColumn("end", F.col("before") + F.sum("size").over(here))
+    places = written(places.select("node_id", "chain_id", (F.col("end") - F.col("size")).alias("begin"), "end"), "chat-places")
+
+    extent = written(places.groupBy("chain_id").agg(F.min("begin").alias("first"), F.max("end").alias("last")), "chat-chains")
+    above = chains.select("chain_id", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("above"))
+    attends = above.join(extent.withColumnRenamed("chain_id", "above"), "above").groupBy("chain_id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("first").alias("begin"), F.col("last").alias("end")))).alias("chains"),
+        F.sum(F.col("last") - F.col("first")).alias("length"),
     )
+    none = F.array().cast("array<struct<begin:bigint,end:bigint>>")
+    own = F.when(F.col("begin") > F.col("first"), F.array(F.struct(F.col("first").alias("begin"), F.col("begin").alias("end"))))
     learned = read_turn(F.col("formatted"))[0] == "assistant"
     laid_out = (
-        nodes.join(places.drop("path"), "node_id")
-        .join(attends, "node_id", "left")
+        nodes.join(places.drop("chain_id"), "node_id")
+        .join(extent.drop("last").join(attends, "chain_id", "left"), "chain_id")
         .select(
-            "tree_id", "node_id", "path", "formatted", "ids", "begin", "end",
-            F.coalesce("position", F.lit(0)).alias("position"),
-            F.coalesce("attends", F.array().cast("array<struct<begin:bigint,end:bigint>>")).alias("attends"),
+            "tree_id", "chain_id", "node_id", "parent_id", "at", "path", "formatted", "ids", "begin", "end",
+            (F.coalesce("length", F.lit(0)) + F.col("begin") - F.col("first")).alias("position"),
+            F.concat(F.coalesce("chains", none), F.coalesce(own, none)).alias("attends"),
             F.when(learned, F.col("text_begin")).alias("loss_begin"),
             F.when(learned, F.col("text_end")).alias("loss_end"),
         )
     )
-    return laid_out, chats.select("conv_id", F.element_at("path", -1).alias("node_id"))
+    return laid_out, chats.select("conv_id", F.element_at("node_ids", -1).alias("node_id"))
 
 
 def read_chats(nodes: DataFrame, chats: DataFrame) -> DataFrame:
@@ -140,10 +169,11 @@ def read_chats(nodes: DataFrame, chats: DataFrame) -> DataFrame:
     """
     role, text = read_turn(F.col("formatted"))
     spoken = nodes.select(
-        F.col("node_id").alias("turn_id"), role.alias("role"), text.alias("text"),
+        "chain_id", "at", F.col("end").alias("turn_end"), role.alias("role"), text.alias("text"),
         F.col("loss_begin").isNotNull().alias("learned"), F.length("formatted").alias("chars"),
     )
-    steps = chats.join(nodes.select("node_id", "path"), "node_id").select("conv_id", F.posexplode("path").alias("at", "turn_id"))
-    return steps.join(spoken, "turn_id").groupBy("conv_id").agg(
+    # A conversation is all that stands on its chains up to its own end.
+    steps = chats.join(nodes.select("node_id", "end", "path"), "node_id").select("conv_id", "end", F.explode("path").alias("chain_id"))
+    return steps.join(spoken, "chain_id").where("turn_end <= end").groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("at", "role", "text", "learned", "chars"))).alias("turns")
     )

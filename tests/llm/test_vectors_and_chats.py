@@ -73,8 +73,12 @@ def test_chats_share_beginnings_and_read_back(spark):
         own = sorted((n["begin"], n["end"]) for n in nodes.values() if n["tree_id"] == tree)
         assert own[0][0] == 0 and all(a[1] == b[0] for a, b in zip(own, own[1:]))
     for n in nodes.values():
-        above = [nodes[i] for i in n["path"][:-1]]
+        above, at = [], n["parent_id"]
+        while at:
+            above.append(nodes[at])
+            at = nodes[at]["parent_id"]
         assert len(n["ids"]) == 4 * (n["end"] - n["begin"])
-        assert [tuple(x) for x in n["attends"]] == [(a["begin"], a["end"]) for a in above]
-        assert n["position"] == sum(a["end"] - a["begin"] for a in above)
+        attended = [i for begin, end in n["attends"] for i in range(begin, end)]
+        assert attended == [i for a in reversed(above) for i in range(a["begin"], a["end"])]
+        assert n["position"] == len(attended)
         assert (n["loss_begin"] is not None) == n["formatted"].startswith("<|turn|>assistant")
