@@ -14,12 +14,14 @@ from pyspark.sql.types import DecimalType
 # Scale of the fixed-point money type; amounts are quoted to at most this many places.
 MONEY_SCALE = 6
 MONEY = DecimalType(38, MONEY_SCALE)
+# Amounts from here on are summed as doubles, so that no sum leaves the fixed-point range.
+LARGEST_EXACT = 1e20
 
 
 def money(amount: Column | str) -> Column:
-    """The exact fixed-point value of a double amount."""
+    """The exact fixed-point value of an amount; null where it is too large for one."""
     c = F.col(amount) if isinstance(amount, str) else amount
-    return c.cast(MONEY)
+    return F.when(F.abs(c) < LARGEST_EXACT, c).cast(MONEY)
 
 
 def money_sum(amount: Column | str = "amount") -> Column:
@@ -27,6 +29,16 @@ def money_sum(amount: Column | str = "amount") -> Column:
     return F.sum(money(amount))
 
 
+def money_total(amount: str = "amount") -> Column:
+    """Sum of all amounts as a double, of any size and with any number of places.
+
+    What fits the fixed-point type is summed exactly; what it leaves of an amount (nothing, for
+    ordinary ones) is summed as doubles and added.
+    """
+    c, exact = F.col(amount), F.coalesce(money(amount).cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(money(amount)).cast("double"), F.lit(0.0)) + F.sum(c - exact)
+
+
 def as_double(c: Column) -> Column:
     return c.cast("double")
 

@@ -5,15 +5,15 @@ month is the ``window`` immediately preceding *observed* months: skipped calenda
 not zeros, so a frame may span gaps, and the current month is excluded. A month is a spike
 when its total is strictly above ``mean + sigmas * sample_std`` of the baseline.
 
-The decision is made in exact arithmetic. Totals are exact decimal sums; scaled to integer
-units (``10^-scale``) they give, for a frame of n values with sum S and sum of squares Q
-and a current total t (all in units)::
+The decision is made in exact arithmetic. With the totals x1..xn of a frame and the current total
+t as whole numbers of the smallest unit::
 
-    d = n*t - S                              (n times the excess over the mean)
-    t > mean + k*std   <=>   d > 0  and  d^2 * (n - 1) > k^2 * n * (n*Q - S^2)
+    d = n*t - (x1 + .. + xn)                 (n times the excess over the mean)
+    t > mean + k*std   <=>   d > 0  and  (n - 1) * d^2 > k^2 * n * sum((xi - xj)^2, i < j)
 
-so a flat baseline flags any rise, even one cent, and never an unchanged month. The
-reported mean and deviation are doubles; a flat frame reports its value and exactly 0.
+so a flat baseline flags any rise, even one cent, and never an unchanged month. Squares of large
+totals need more digits than a decimal has, so they are added up in parts. The reported mean and
+deviation are doubles; a flat frame reports its value and exactly 0.
 
 The window is one ``Window`` node over the aggregated series (one row per month), so a
 partition holds at most one row per observed month of one series and cannot skew.
@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -43,13 +43,37 @@ BASELINE_COLUMNS = (
 )
 
 _UNITS = DecimalType(38, 0)
+# Parts of a long number: value = high * _PART + low, with 0 <= low < _PART.
+_PART = Decimal(10**10)
+# Up to this many units (10^19 of money) differences have squares that fit in three parts.
+_LARGEST = Decimal(10**25)
 
 
-def _units(c):
+def _units(c: Column) -> Column:
     """A money decimal as an integral count of its smallest unit."""
     return (c * F.lit(10**MONEY_SCALE)).cast(_UNITS)
 
 
+def _parts(c: Column) -> tuple[Column, Column]:
+    low = F.pmod(c, F.lit(_PART)).cast(_UNITS)
+    return ((c - low) / F.lit(_PART)).cast(_UNITS), low
+
+
+def _weighted_squares_positive(terms: list[tuple[int, Column]]) -> Column:
+    """Whether the sum of ``weight * value^2`` is above zero, exactly; null if a value is too large."""
+    sums = [F.lit(Decimal(0)).cast(_UNITS)] * 3
+    for weight, value in terms:
+        high, low = _parts(F.when(F.abs(value) < F.lit(_LARGEST), value))
+        w = F.lit(Decimal(weight)).cast(_UNITS)
+        products = (high * high, F.lit(Decimal(2)) * high * low, low * low)
+        sums = [(total + (w * x).cast(_UNITS)).cast(_UNITS) for total, x in zip(sums, products)]
+    high, middle, low = sums
+    carry, low = _parts(low)
+    carry, middle = _parts((middle + carry).cast(_UNITS))
+    high = (high + carry).cast(_UNITS)
+    return (high > 0) | ((high == 0) & ((middle > 0) | (low > 0)))
+
+
 def trailing_baseline(
     category_months: DataFrame,
     keys: Keys = (),
@@ -71,39 +95,38 @@ def trailing_baseline(
     if "total_spent_exact" not in cm.columns:
         cm = cm.withColumn("total_spent_exact", F.col("total_spent").cast("decimal(38,6)"))
     w = Window.partitionBy(*keys, "category").orderBy("month").rowsBetween(-n, -1)
+    in_order = Window.partitionBy(*keys, "category").orderBy("month")
     t = _units(F.col("total_spent_exact"))
-    square = F.try_multiply(t, t)
     scored = cm.select(
         *keys,
         "month",
         "category",
         "total_spent",
         F.count(F.lit(1)).over(w).alias("_n"),
-        F.sum(t).over(w).alias("_s"),
-        F.sum(square).over(w).alias("_q"),
-        F.count(square).over(w).alias("_qn"),
         F.min("total_spent").over(w).alias("_lo"),
         F.max("total_spent").over(w).alias("_hi"),
         t.alias("_t"),
+        *(F.lag(t, i).over(in_order).alias(f"_t{i}") for i in range(1, n + 1)),
+        *(F.lag("total_spent", i).over(in_order).alias(f"_x{i}") for i in range(1, n + 1)),
     )
     full = F.col("_n") == n
     flat = F.col("_lo") == F.col("_hi")
-    scale = float(10**MONEY_SCALE)
-    # n*Q - S^2 is n(n-1) times the sample variance, exact in integer units.
-    spread = F.try_subtract(F.try_multiply(F.lit(n), F.col("_q")), F.try_multiply(F.col("_s"), F.col("_s")))
-    spread = F.when(F.col("_qn") == n, spread)
-    mean = F.when(flat, F.col("_lo")).otherwise(F.col("_s").cast("double") / F.lit(n * scale))
-    std = F.when(flat, F.lit(0.0)).otherwise(
-        F.sqrt(spread.cast("double") / F.lit(float(n * (n - 1)))) / F.lit(scale)
-    )
-    excess = F.try_subtract(F.try_multiply(F.lit(n), F.col("_t")), F.col("_s"))
-    coef = Decimal(repr(float(sigmas))) ** 2 * n
-    lhs = F.try_multiply(F.try_multiply(excess, excess), F.lit(n - 1))
-    rhs = F.try_multiply(F.lit(coef), spread)
-    exact_spike = (excess > 0) & (lhs > rhs)
+    # Differences from the least total keep their digits however large the totals are.
+    lo = F.col("_lo")
+    above = [F.col(f"_x{i}") - lo for i in range(1, n + 1)]
+    mean_above = sum(above[1:], above[0]) / n
+    squares = [(x - mean_above) * (x - mean_above) for x in above]
+    mean = F.when(flat, lo).otherwise(lo + mean_above)
+    std = F.when(flat, F.lit(0.0)).otherwise(F.sqrt(sum(squares[1:], squares[0]) / (n - 1)))
+
+    units = [F.col(f"_t{i}") for i in range(1, n + 1)]
+    excess = (F.lit(Decimal(n)) * F.col("_t")).cast(_UNITS) - sum(units[1:], units[0])
+    factor = Decimal(repr(float(sigmas))) ** 2 * n
+    places = 10 ** max(0, -factor.as_tuple().exponent)
+    pairs = [(-int(factor * places), a - b) for i, a in enumerate(units) for b in units[:i]]
+    exact_spike = (excess > 0) & _weighted_squares_positive([((n - 1) * places, excess), *pairs])
     threshold = mean + F.lit(float(sigmas)) * std
-    # Beyond ~1e12 per month the integer products overflow; compare the doubles there.
-    is_spike = F.when(flat, F.col("total_spent") > F.col("_lo")).otherwise(
+    is_spike = F.when(flat, F.col("total_spent") > lo).otherwise(
         F.coalesce(exact_spike, F.col("total_spent") > threshold)
     )
     out = scored.select(

@@ -5,9 +5,8 @@ same line delivered twice is one line; different lines with equal content are re
 purchases and all stay). A line is kept when its date parses with the upload's declared
 pattern and its amount is a finite number; otherwise it is quarantined with a reason.
 
-Plan shape: redelivered lines are found by shuffling only their narrow keys, and only the
-copies are deduplicated (see ``distinct_lines``); then the lines are joined to the current
-uploads on ``file_id``.
+Plan shape: the lines are deduplicated in one shuffle, joined to the current uploads on
+``file_id``, then parsed.
 The uploads side is tiny next to the lines; Spark broadcasts it when its estimated size is
 under the broadcast threshold and otherwise shuffles both sides, where adaptive execution
 splits a hot file's partition.
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.parsing import clean_label, date_pattern_info, null_tokens, parse_amount, parse_date
 from tallyspark.operators.uploads import current_uploads
-from tallyspark.session import checkpoint_root
 
 TRANSACTION_COLUMNS = ("account_id", "file_id", "line_no", "date", "amount", "category", "merchant")
 TRANSACTION_DDL = (
@@ -32,46 +30,15 @@ REJECTED_COLUMNS = ("file_id", "line_no", "account_id", "reason", "raw_date", "r
 
 LINE_FIELDS = ("file_id", "line_no", "date", "amount", "category", "merchant")
 LINE_KEY = ("file_id", "line_no")
-# Largest number of redelivered line keys that is broadcast to every task (about 16 bytes
-# each); beyond it the dedupe falls back to one distinct over all lines.
-REDELIVERED_BROADCAST_LIMIT = 2_000_000
-
-
-def distinct_lines(entries: DataFrame, broadcast_limit: int = REDELIVERED_BROADCAST_LIMIT) -> DataFrame:
-    """Each delivered ``(file_id, line_no)`` once (redelivered copies are identical rows).
-
-    Large input (the scan is spread over at least as many tasks as the cluster has cores):
-    only the narrow keys are shuffled to find redelivered lines, with a partial count per
-    key before the exchange, so even one line copied a vast number of times collapses on
-    the map side. That key set is checkpointed and counted; within ``broadcast_limit`` it is
-    broadcast, single lines pass a map-side anti join with no shuffle, and only the copies
-    go through a distinct. Beyond the limit all lines go through one distinct (a hash
-    aggregate with map-side partial aggregation).
-
-    Small input (fewer scan tasks than cores, so at most a few of Spark's 128 MB splits):
-    the lines are hash-partitioned on their key and deduplicated after the exchange. The
-    few scan tasks then only write the shuffle, and the dedupe and the parsing that follows
-    run on every core.
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each delivered ``(file_id, line_no)`` once; redelivered copies are identical rows.
+
+    The plan is the same at every input size: copies collapse before the shuffle, so that a line
+    delivered very often is no burden, and again after it.
     """
-    fields = entries.select(*LINE_FIELDS)
-    spark = entries.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if fields.rdd.getNumPartitions() < cores:
-        return fields.repartition(cores, *LINE_KEY).distinct()
-    repeated = (
-        entries.groupBy(*LINE_KEY)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select(*LINE_KEY)
-    )
-    checkpoint_root(spark)
-    repeated = repeated.checkpoint(eager=True)
-    if repeated.count() > broadcast_limit:
-        return fields.distinct()
-    small = F.broadcast(repeated)
-    single = fields.join(small, list(LINE_KEY), "left_anti")
-    copies = fields.join(small, list(LINE_KEY), "left_semi").distinct()
-    return single.unionByName(copies)
+    return lines.select(*LINE_FIELDS).distinct()
 
 
 def typed_fields(date_info: str | None = None) -> list:

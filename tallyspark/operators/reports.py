@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_start
-from tallyspark.functions.money import as_double, money_sum
+from tallyspark.functions.money import money_sum, money_total
 
 Keys = Sequence[str]
 
@@ -27,7 +27,7 @@ def _check_limit(limit: int) -> None:
 
 def _spend_and_count() -> list:
     return [
-        as_double(money_sum("amount")).alias("total_spent"),
+        money_total("amount").alias("total_spent"),
         F.count(F.lit(1)).alias("transaction_count"),
     ]
 
@@ -37,7 +37,7 @@ def total_spending(tx: DataFrame, keys: Keys = ()) -> DataFrame:
 
     With keys there is one row per key value that has transactions.
     """
-    total = as_double(money_sum("amount"))
+    total = money_total("amount")
     if not keys:
         return tx.agg(F.coalesce(total, F.lit(0.0)).alias("total_spending"))
     return tx.groupBy(*keys).agg(total.alias("total_spending"))
@@ -108,8 +108,8 @@ def category_month_spend(tx: DataFrame, keys: Keys = ()) -> DataFrame:
     ``total_spent_exact`` keeps the exact decimal sum for threshold decisions downstream.
     """
     return tx.groupBy(*keys, month_start("date").alias("month"), "category").agg(
-        money_sum("amount").alias("total_spent_exact")
-    ).select(*keys, "month", "category", as_double(F.col("total_spent_exact")).alias("total_spent"), "total_spent_exact")
+        money_total("amount").alias("total_spent"), money_sum("amount").alias("total_spent_exact")
+    )
 
 
 def row_count(tx: DataFrame, keys: Keys = ()) -> DataFrame:

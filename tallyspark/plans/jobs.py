@@ -146,5 +146,5 @@ def incremental_category_month_rollup(
         .where(F.col("transaction_count") > 0)
         .withColumn("account_bucket", account_bucket())
     )
-    overwrite_partitions(spark, name, merged)
+    overwrite_partitions(spark, name, merged, buckets)
     return spark.table(name).select(*key, as_double(F.col("spent_exact")).alias("total_spent"))

@@ -121,6 +121,6 @@ def merge_uploads(spark: SparkSession, name: str, entries: DataFrame, files: Dat
     survivors = current.join(buckets, "account_bucket", "left_semi").join(
         touched_files.select("file_id"), "file_id", "left_anti"
     )
-    merged = overwrite_partitions(spark, name, survivors.unionByName(additions))
+    merged = overwrite_partitions(spark, name, survivors.unionByName(additions), buckets)
     return merged.select(*cleaning.TRANSACTION_COLUMNS)
 

@@ -24,15 +24,15 @@ REQUIRED_COLUMNS = ("date", "amount", "category", "merchant")
 INGEST_COLUMNS = ("file_id", "account_id", "line_no", *REQUIRED_COLUMNS)
 HEADER_CHECK_COLUMNS = ("file_id", "account_id", "file_name", "reason", "missing_column", "bad_line")
 
-# A comma followed by an even number of double quotes up to the end of the line is a
-# separator; one inside a quoted field is followed by an odd number.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it. Quotes matter only where a field starts with one; elsewhere, as in
+# 6" pipe, they are text.
+FIELD = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
 
 
 def split_fields(line: Column | str) -> Column:
     """The fields of one CSV line as an array of strings, quotes resolved."""
     c = F.col(line) if isinstance(line, str) else line
-    raw = F.split(c, FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD), F.lit(1))
 
     def unquote(x: Column) -> Column:
         quoted = (F.length(x) >= 2) & x.startswith('"') & x.endswith('"')

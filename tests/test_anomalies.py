@@ -8,6 +8,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators import anomalies, reports, views
 from tests.builders import monthly_category_rows, transactions
@@ -124,3 +125,16 @@ def test_window_must_be_at_least_two(spark):
     tx = transactions(spark, monthly_category_rows("T", [1, 2, 3]))
     with pytest.raises(ValueError):
         anomalies.trailing_baseline(reports.category_month_spend(tx), window=1)
+
+
+def test_spikes_at_any_size(spark):
+    # Baselines of 1, 1.1 and 0.9 times a base, then five times it.
+    bases = [10.0, 3e12, 5e12, 2e13, 1e17]
+    rows = [(f"c{b:g}", m, b * x) for b in bases for m, x in enumerate((1, 1.1, 0.9, 5), 1)]
+    # On the threshold exactly: the mean of 0, 1, 2 times d is d, the deviation d, so 3 * d is no spike.
+    rows += [(f"on{d}", m, 4e12 + d * x) for d in (100.0, 1e6, 7e11) for m, x in enumerate((0, 1, 2, 3), 1)]
+    df = spark.createDataFrame(rows, "category string, m int, total_spent double")
+    months = df.select(F.make_date(F.lit(2024), "m", F.lit(1)).alias("month"), "category", "total_spent")
+    last = anomalies.trailing_baseline(months, with_flag=True).where("month = '2024-04-01'").collect()
+    assert {r["category"] for r in last if r["is_spike"]} == {f"c{b:g}" for b in bases}
+    assert all(r["rolling_std"] > 0 and r["threshold"] > 0 for r in last)

@@ -88,16 +88,13 @@ def test_empty_input(spark):
     assert cleaning.clean_ledger(e, f).columns == list(cleaning.TRANSACTION_COLUMNS)
 
 
-def test_dedupe_paths_agree(spark):
+def test_redelivered_lines_count_once(spark):
     # made-up lines: every tenth line delivered three times, the rest once
     rows = []
     for i in range(400):
         line = (1, 11, i, "2024-01-05", f"{i}.00", "Food", "Shop")
         rows += [line] * (3 if i % 10 == 0 else 1)
-    e = entries(spark, rows)
-    spread = e.repartition(spark.sparkContext.defaultParallelism * 2)
-    expected = sorted(tuple(r) for r in e.select(*cleaning.LINE_FIELDS).distinct().collect())
-    for df, limit in ((e, 10), (spread, 1_000), (spread, 0)):
-        got = sorted(tuple(r) for r in cleaning.distinct_lines(df, broadcast_limit=limit).collect())
-        assert got == expected
+    e = entries(spark, rows).select(*cleaning.LINE_FIELDS)
+    expected = sorted(tuple(r) for r in e.distinct().collect())
+    assert sorted(tuple(r) for r in cleaning.distinct_lines(e).collect()) == expected
     assert len(expected) == 400

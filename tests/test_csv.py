@@ -83,3 +83,12 @@ def test_csv_files_on_storage(spark, scratch):
     assert sorted((r.line_no, r.merchant) for r in rows) == [(2, "Cafe, North"), (4, "X")]
     checked = csv_uploads.csv_header_check(lines).collect()
     assert [(r.reason, r.missing_column) for r in checked] == [("missing_column", "merchant")]
+
+
+def test_a_quote_inside_a_field_is_text(spark):
+    lines = ['2024-1-1,5,Food,6" pipe', ',"a, ""b""",,', '"open,x', '', 'a"b,c"d']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    found = [r[0] for r in df.orderBy("i").select(csv_uploads.split_fields("line")).collect()]
+    assert found == [
+        ["2024-1-1", "5", "Food", '6" pipe'], ["", 'a, "b"', "", ""], ['"open', "x"], [""], ['a"b', 'c"d'],
+    ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators import cleaning, reports
 from tallyspark.plans import catalog, jobs, ledger
@@ -74,3 +75,18 @@ def test_dashboard_summary_single_row(spark):
 
 def test_clean_columns_are_the_table_columns(spark, small_root):
     assert ledger.clean_ledger(spark, small_root).columns == list(cleaning.TRANSACTION_COLUMNS)
+
+
+def test_failed_refresh_keeps_the_rows(spark):
+    catalog.refresh_table(spark.range(3), "refreshed").collect()
+    with pytest.raises(Exception, match="broken"):
+        catalog.refresh_table(spark.range(3).where(F.raise_error(F.lit("broken")).isNull()), "refreshed")
+    assert spark.table("refreshed").count() == 3
+
+
+def test_upsert_clears_a_partition_that_loses_all_rows(spark):
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "x long, part int")
+    catalog.refresh_table(rows, "upserted", partition_by=("part",)).collect()
+    touched = spark.createDataFrame([(0,), (1,)], "part int")
+    catalog.overwrite_partitions(spark, "upserted", spark.createDataFrame([(9, 1)], "x long, part int"), touched)
+    assert sorted(tuple(r) for r in spark.table("upserted").collect()) == [(3, 2), (9, 1)]

@@ -107,3 +107,9 @@ def test_approx_coverage_close_to_exact(spark):
     assert approx.row_count == exact.row_count and approx.first_date == exact.first_date
     assert abs(approx.category_count - exact.category_count) <= 0.05 * exact.category_count
     assert abs(approx.merchant_count - exact.merchant_count) <= 0.05 * exact.merchant_count
+
+
+def test_totals_of_very_large_and_very_small_amounts(spark):
+    tx = spark.createDataFrame([(1, 4e-7)] * 10 + [(2, 1e40), (2, 1.0)] + [(3, 0.1)] * 3, "account_id long, amount double")
+    found = {r[0]: r[1] for r in reports.total_spending(tx, ("account_id",)).collect()}
+    assert abs(found[1] - 4e-6) < 1e-18 and found[2] == 1e40 and found[3] == 0.3
