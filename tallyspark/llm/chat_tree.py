@@ -41,61 +41,113 @@ def read_turn(formatted: Column) -> tuple[Column, Column]:
     return unescaped(F.replace(role, F.lit(TURN), F.lit(""))), unescaped(text)
 
 
-def _with_tokens(nodes: DataFrame, ranks_file: str) -> DataFrame:
-    """Add the tokens of ``formatted`` and where those of its text begin and end."""
+#: Rows that all look up one key, such as a common first turn, are spread over so many tasks.
+SLICES = 16
+
+#: Tokens are handed back to Spark in batches of about this many bytes.
+BATCH_BYTES = 16 << 20
+
+
+def _look_up(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` (with a ``conv_id``) to ``table``, which is copied to every slice of a hot key's rows."""
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("conv_id"), F.lit(SLICES)))
+    copies = table.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLICES - 1).cast("long"))))
+    return sliced.join(copies, [*on, "slice"], how).drop("slice")
+
+
+def _with_tokens(chains: DataFrame, ranks_file: str) -> DataFrame:
+    """A row per turn of ``chains`` (``chain_id, first, turns``) with its tokens.
+
+    ``offset`` counts the chain's tokens before the turn; ``text_begin`` and ``text_end`` tell where, in
+    the turn, those of its text stand.
+    """
     with open(ranks_file, "rb") as f:
-        ranks = nodes.sparkSession.sparkContext.broadcast(f.read())
+        ranks = chains.sparkSession.sparkContext.broadcast(f.read())
+    kind = chains.schema["chain_id"].dataType.simpleString()
+    columns = {
+        "at": pa.int32(), "node_id": pa.string(), "parent_id": pa.string(), "formatted": pa.string(), "ids": pa.binary(),
+        "offset": pa.int64(), "text_begin": pa.int64(), "text_end": pa.int64(),
+    }
+
+    def batch_of(source: pa.RecordBatch, numbers: list[int], rows: list[tuple]) -> pa.RecordBatch:
+        values = [pa.array(list(v), t) for v, t in zip(zip(*rows), columns.values())]
+        chain_ids = source.column("chain_id").take(pa.array(numbers, pa.int64()))
+        return pa.RecordBatch.from_arrays([chain_ids, *values], names=["chain_id", *columns])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(ranks.value)
         for batch in batches:
-            ids, begins, ends = [], [], []
-            for turn in batch.column("formatted").to_pylist():
-                head, text = turn[: -len(END)].split(SAYS)
-                before, inside = encoder.encode(head + SAYS), encoder.encode(text)
-                ids.append(before + inside + encoder.encode(END))
-                begins.append(len(before) // 4)
-                ends.append((len(before) + len(inside)) // 4)
-            new = [pa.array(ids, pa.binary()), pa.array(begins, pa.int64()), pa.array(ends, pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *new], names=[*batch.schema.names, "ids", "text_begin", "text_end"]
-            )
-
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema)
-    return nodes.mapInArrow(encode, f"{kinds}, ids binary, text_begin long, text_end long")
-
-
-def _chains(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut the trees into chains: turns that follow each other without a branch between them.
-
-    ``steps`` has ``conv_id, at, node_id, parent_id`` for every turn. Returns each node's chain, which is
-    named for its first node, and each chain's path, the chains above it and itself. A long
-    conversation thus costs no more than its length, wherever others branch off.
+            numbers, rows, held = [], [], 0
+            for number in range(batch.num_rows):
+                at, offset = batch.column("first")[number].as_py(), 0
+                for turn in batch.column("turns")[number]:
+                    node_id, parent_id, formatted = turn.as_py().values()
+                    head, text = formatted[: -len(END)].split(SAYS)
+                    before, inside = encoder.encode(head + SAYS), encoder.encode(text)
+                    ids = before + inside + encoder.encode(END)
+                    begin = len(before) // 4
+                    numbers.append(number)
+                    rows.append((at, node_id, parent_id, formatted, ids, offset, begin, begin + len(inside) // 4))
+                    at, offset, held = at + 1, offset + len(ids) // 4, held + len(ids) + len(formatted)
+                    if held > BATCH_BYTES:
+                        yield batch_of(batch, numbers, rows)
+                        numbers, rows, held = [], [], 0
+            if rows:
+                yield batch_of(batch, numbers, rows)
+
+    return chains.mapInArrow(
+        encode,
+        f"chain_id {kind}, at int, node_id string, parent_id string, formatted string, ids binary, offset long, "
+        "text_begin long, text_end long",
+    )
+
+
+def _paths(chats: DataFrame) -> DataFrame:
+    """Cut the trees into chains, and list for each conversation the chains that it runs along.
+
+    A turn that several conversations share belongs to the one with the smallest id. What belongs to a
+    conversation is thus the end of it, or nothing: its chain, named for its id. ``path`` lists
+    ``struct<until, chain_id>``: the conversation's turns up to ``until`` stand on that chain.
     """
-    links = steps.select("node_id", "parent_id").distinct()
-    only = links.where("parent_id is not null").groupBy("parent_id").count().where("count = 1").select("parent_id")
-    only = written(only, "chat-only-children")
-    heads = steps.join(only.withColumn("follows", F.lit(True)), "parent_id", "left").where("follows is null")
-    paths = heads.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("at", "node_id"))).alias("heads"))
-    paths = written(paths, "chat-heads")
-    last = F.element_at(F.filter("heads", lambda h: h["at"] <= F.col("at")), -1)["node_id"]
-    ends = F.posexplode("heads").alias("n", "head")
-    chains = paths.select(ends, F.col("heads.node_id").alias("ids")).groupBy(F.col("head.node_id").alias("chain_id")).agg(
-        F.first(F.slice("ids", 1, F.col("n") + 1)).alias("path")
+    steps = chats.select("conv_id", F.posexplode("node_ids").alias("at", "node_id"))
+    shared = steps.groupBy("node_id").agg(F.min("conv_id").alias("chain_id"), F.count("*").alias("n")).where("n > 1")
+    owner = F.coalesce("chain_id", "conv_id").alias("chain_id")
+    found = _look_up(steps, shared.drop("n"), ["node_id"], "left").select("conv_id", "at", owner)
+    runs = found.groupBy("conv_id", "chain_id").agg(F.max("at").alias("until"))
+    return runs.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("until", "chain_id"))).alias("path"))
+
+
+def _chain_places(chains: DataFrame) -> DataFrame:
+    """Where each of ``chains`` (``chain_id, path, size``) begins in its tree's stream.
+
+    Depth-first, a chain is followed by those that leave it, the last to leave first. The order is cut into
+    ranges, so that a tree that holds a large part of all turns is laid out by many tasks.
+    """
+    left = F.transform(
+        "path", lambda p, i: F.struct(F.coalesce(-F.get("path", i - 1)["until"], F.lit(0)).alias("left"), p["chain_id"].alias("chain_id"))
     )
-    owned = steps.select("conv_id", "at", "node_id").join(paths, "conv_id").select("node_id", last.alias("chain_id"))
-    return owned.distinct(), chains
+    ordered = chains.select("chain_id", "size", F.col("path")[0]["chain_id"].alias("tree_id"), left.alias("place"))
+    ordered = ordered.repartitionByRange("tree_id", "place").withColumn("range", F.spark_partition_id())
+    ordered = written(ordered, "chat-order")
+    tree = Window.partitionBy("tree_id").orderBy("range")
+    before = ordered.groupBy("tree_id", "range").agg(F.sum("size").alias("sum")).select(
+        "tree_id", "range", (F.sum("sum").over(tree) - F.col("sum")).alias("before")
+    )
+    here = Window.partitionBy("tree_id", "range").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    begin = F.col("before") + F.sum("size").over(here) - F.col("size")
+    return ordered.join(before, ["tree_id", "range"]).select("chain_id", "tree_id", begin.alias("chain_begin"))
 
 
 def chat_trees(conversations: DataFrame, ranks_file: str) -> tuple[DataFrame, DataFrame]:
     """Build the trees of ``conversations`` (``conv_id, turn, role, text``).
 
-    Returns two tables. The first has a row per node: ``tree_id, chain_id, node_id, parent_id, at`` (its
-    depth, from 0), ``path`` (the chains of turns that lead to it), ``formatted`` (the turn as text),
-    ``ids`` (its tokens, packed little-endian unsigned 32-bit numbers), ``begin, end`` (its place in the
-    tree's stream), ``position`` (that of its first token), ``attends`` (intervals of the stream that
-    hold its ancestors), ``loss_begin, loss_end`` (the tokens to learn, inside the node; null unless
-    an assistant speaks). The second leads from ``conv_id`` to the ``node_id`` of its last turn.
+    Returns two tables. The first has a row per node: ``tree_id`` (the smallest ``conv_id`` in the tree),
+    ``chain_id`` (the smallest that holds the node), ``node_id, parent_id, at`` (its depth, from 0),
+    ``formatted`` (the turn as text), ``ids`` (its tokens, packed little-endian unsigned 32-bit
+    numbers), ``begin, end`` (its place in the tree's stream), ``position`` (that of its first
+    token), ``attends`` (intervals of the stream that hold its ancestors), ``loss_begin, loss_end``
+    (the tokens to learn, inside the node; null unless an assistant speaks). The second has
+    ``conv_id`` and ``path``, the chains that the conversation runs along, each up to a depth.
 
     Turns are taken in order of ``turn``, null first, then of role and text. Null roles and texts
     count as empty, repeated rows as turns of their own. Rows without a ``conv_id`` are left out.
@@ -114,54 +166,49 @@ def chat_trees(conversations: DataFrame, ranks_file: str) -> tuple[DataFrame, Da
         lambda ids, turn: F.concat(ids, F.array(F.md5(F.concat(F.coalesce(F.get(ids, F.size(ids) - 1), F.lit("")), turn)))),
     )
     chats = written(turns.select("conv_id", formatted.alias("formatted")).withColumn("node_ids", node_ids), "chats")
-    said = chats.select(
-        "conv_id", F.col("node_ids")[0].alias("tree_id"), F.posexplode(F.arrays_zip("node_ids", "formatted")).alias("at", "x"), "node_ids"
-    ).select(
-        "conv_id", "tree_id", "at", F.col("x.node_ids").alias("node_id"), F.get("node_ids", F.col("at") - 1).alias("parent_id"),
-        F.col("x.formatted").alias("formatted"),
+    paths = written(_paths(chats), "chat-paths")
+
+    # The texts meet the paths once, and the finished layout once; all else is done on numbers alone.
+    owners = paths.where(F.element_at("path", -1)["chain_id"] == F.col("conv_id")).withColumnRenamed("conv_id", "chain_id")
+    first = F.coalesce(F.get("path", F.size("path") - 2)["until"] + 1, F.lit(0))
+    own = F.transform(
+        F.slice("formatted", F.col("first") + 1, F.size("formatted")),
+        lambda turn, i: F.struct(
+            F.get("node_ids", F.col("first") + i).alias("node_id"),
+            F.get("node_ids", F.col("first") + i - 1).alias("parent_id"),
+            turn.alias("formatted"),
+        ),
     )
-    owned, chains = _chains(said.select("conv_id", "at", "node_id", "parent_id"))
-    shared = said.groupBy("node_id").agg(*(F.first(c).alias(c) for c in ("tree_id", "parent_id", "at", "formatted")))
-    nodes = _with_tokens(shared, ranks_file).withColumn("size", (F.length("ids") / 4).cast("long"))
-    nodes = nodes.join(owned, "node_id").join(chains, "chain_id")
-
-    # Depth-first order is that of the paths, then of the depth. It is cut into ranges, so that a
-    # tree that holds a large part of all turns is laid out by many tasks.
-    order = ["tree_id", "path", "at"]
-    nodes = written(nodes.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "chat-nodes")
-    tree = Window.partitionBy("tree_id").orderBy("range")
-    before = nodes.groupBy("tree_id", "range").agg(F.sum("size").alias("sum")).select(
-        "tree_id", "range", (F.sum("sum").over(tree) - F.col("sum")).alias("before")
+    chains = chats.withColumnRenamed("conv_id", "chain_id").join(owners.select("chain_id", first.alias("first")), "chain_id")
+    nodes = written(_with_tokens(chains.select("chain_id", "first", own.alias("turns")), ranks_file), "chat-nodes")
+    stop = F.col("offset") + F.length("ids") / 4
+    ends = nodes.select("chain_id", F.col("at").alias("until"), stop.cast("long").alias("stop"))
+    places = written(
+        _chain_places(owners.join(ends.groupBy("chain_id").agg(F.max("stop").alias("size")), "chain_id")), "chat-places"
     )
-    here = Window.partitionBy("tree_id", "range").orderBy("path", "at").rowsBetween(Window.unboundedPreceding, 0)
-    places = nodes.select(*order, "range", "node_id", "chain_id", "size").join(before, ["tree_id", "range"])
-    places = places.withColumn("end", F.col("before") + F.sum("size").over(here))
-    places = written(places.select("node_id", "chain_id", (F.col("end") - F.col("size")).alias("begin"), "end"), "chat-places")
-
-    extent = written(places.groupBy("chain_id").agg(F.min("begin").alias("first"), F.max("end").alias("last")), "chat-chains")
-    above = chains.select("chain_id", F.explode(F.slice("path", 1, F.size("path") - 1)).alias("above"))
-    attends = above.join(extent.withColumnRenamed("chain_id", "above"), "above").groupBy("chain_id").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("first").alias("begin"), F.col("last").alias("end")))).alias("chains"),
-        F.sum(F.col("last") - F.col("first")).alias("length"),
+
+    above = owners.select(F.col("chain_id").alias("conv_id"), F.inline(F.slice("path", 1, F.size("path") - 1)))
+    forks = above.select("chain_id", "until").distinct().join(ends, ["chain_id", "until"]).join(places, "chain_id")
+    interval = F.struct(F.col("chain_begin").alias("begin"), (F.col("chain_begin") + F.col("stop")).alias("end"))
+    attends = _look_up(above, forks, ["chain_id", "until"]).groupBy(F.col("conv_id").alias("chain_id")).agg(
+        F.array_sort(F.collect_list(F.struct("until", interval.alias("x")))).alias("above"), F.sum("stop").alias("length")
     )
     none = F.array().cast("array<struct<begin:bigint,end:bigint>>")
-    own = F.when(F.col("begin") > F.col("first"), F.array(F.struct(F.col("first").alias("begin"), F.col("begin").alias("end"))))
+    begin = F.col("chain_begin") + F.col("offset")
+    before = F.when(F.col("offset") > 0, F.array(F.struct(F.col("chain_begin").alias("begin"), begin.alias("end"))))
     learned = read_turn(F.col("formatted"))[0] == "assistant"
-    laid_out = (
-        nodes.join(places.drop("chain_id"), "node_id")
-        .join(extent.drop("last").join(attends, "chain_id", "left"), "chain_id")
-        .select(
-            "tree_id", "chain_id", "node_id", "parent_id", "at", "path", "formatted", "ids", "begin", "end",
-            (F.coalesce("length", F.lit(0)) + F.col("begin") - F.col("first")).alias("position"),
-            F.concat(F.coalesce("chains", none), F.coalesce(own, none)).alias("attends"),
-            F.when(learned, F.col("text_begin")).alias("loss_begin"),
-            F.when(learned, F.col("text_end")).alias("loss_end"),
-        )
+    laid_out = nodes.join(places.join(attends, "chain_id", "left"), "chain_id").select(
+        "tree_id", "chain_id", "node_id", "parent_id", "at", "formatted", "ids",
+        begin.alias("begin"), (F.col("chain_begin") + stop).cast("long").alias("end"),
+        (F.coalesce("length", F.lit(0)) + F.col("offset")).alias("position"),
+        F.concat(F.coalesce(F.col("above.x"), none), F.coalesce(before, none)).alias("attends"),
+        F.when(learned, F.col("text_begin")).alias("loss_begin"),
+        F.when(learned, F.col("text_end")).alias("loss_end"),
     )
-    return laid_out, chats.select("conv_id", F.element_at("node_ids", -1).alias("node_id"))
+    return laid_out, paths
 
 
-def read_chats(nodes: DataFrame, chats: DataFrame) -> DataFrame:
+def read_chats(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """Read conversations back from their trees: ``conv_id, turns``.
 
     ``turns`` lists ``struct<at, role, text, learned, chars>`` in order; ``chars`` is the length of the turn as
@@ -169,11 +216,18 @@ def read_chats(nodes: DataFrame, chats: DataFrame) -> DataFrame:
     """
     role, text = read_turn(F.col("formatted"))
     spoken = nodes.select(
-        "chain_id", "at", F.col("end").alias("turn_end"), role.alias("role"), text.alias("text"),
+        "chain_id", "at", role.alias("role"), text.alias("text"),
         F.col("loss_begin").isNotNull().alias("learned"), F.length("formatted").alias("chars"),
     )
-    # A conversation is all that stands on its chains up to its own end.
-    steps = chats.join(nodes.select("node_id", "end", "path"), "node_id").select("conv_id", "end", F.explode("path").alias("chain_id"))
-    return steps.join(spoken, "chain_id").where("turn_end <= end").groupBy("conv_id").agg(
+    # A conversation is its own chain, and what it shares of others.
+    above = paths.select("conv_id", F.inline("path")).where("chain_id != conv_id")
+    shared = spoken.join(above.groupBy("chain_id").agg(F.max("until").alias("most")), "chain_id").where("at <= most").drop("most")
+    # Each shared turn is looked up by the conversations that reach it.
+    start = F.coalesce(F.get("path", F.col("n") - 1)["until"] + 1, F.lit(0))
+    steps = paths.select("conv_id", "path", F.posexplode("path").alias("n", "x")).where("x.chain_id != conv_id").select(
+        "conv_id", "x.chain_id", F.explode(F.sequence(start, F.col("x.until"))).alias("at")
+    )
+    turns = spoken.withColumnRenamed("chain_id", "conv_id").unionByName(_look_up(steps, shared, ["chain_id", "at"]).drop("chain_id"))
+    return turns.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("at", "role", "text", "learned", "chars"))).alias("turns")
     )

@@ -82,3 +82,24 @@ def test_chats_share_beginnings_and_read_back(spark):
         assert attended == [i for a in reversed(above) for i in range(a["begin"], a["end"])]
         assert n["position"] == len(attended)
         assert (n["loss_begin"] is not None) == n["formatted"].startswith("<|turn|>assistant")
+
+
+def test_chat_trees_are_laid_out_depth_first(spark):
+    # Made-up turns of two letters, so that many chats branch off each other.
+    rng = np.random.default_rng(8)
+    chats = {c: ["".join(rng.choice(["a", "b"], 1)) for _ in range(rng.integers(1, 9))] for c in range(60)}
+    rows = [(c, t, "user", text, "x") for c, turns in chats.items() for t, text in enumerate(turns)]
+    schema = "conv_id long, turn long, role string, text string, chain_id string"
+    nodes, paths = chat_trees(spark.createDataFrame(rows, schema), RANKS)
+    read = {r["conv_id"]: [t["text"] for t in r["turns"]] for r in read_chats(nodes, paths).collect()}
+    assert read == chats
+    nodes = nodes.select("node_id", "parent_id", "tree_id", "begin", "end", "at").collect()
+    assert len(nodes) == len({tuple(turns[:n]) for turns in chats.values() for n in range(1, len(turns) + 1)})
+    for tree in {n["tree_id"] for n in nodes}:
+        path = []
+        for n in sorted((n for n in nodes if n["tree_id"] == tree), key=lambda n: n["begin"]):
+            assert n["at"] <= len(path)
+            path = path[: n["at"]] + [n["node_id"]]
+            assert n["parent_id"] == (path[-2] if n["at"] else None)
+    empty = spark.createDataFrame([], schema)
+    assert read_chats(*chat_trees(empty, RANKS)).count() == 0
