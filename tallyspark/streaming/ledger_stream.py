@@ -1,12 +1,12 @@
 """Continuous ingest of ledger lines into the ledger table and its rollups.
 
-Lines arrive as Parquet files in a landing folder, in ``received_at`` order, and are read
-with Structured Streaming's file source. Each micro-batch goes through ``foreachBatch``:
+Lines arrive as Parquet files in a landing folder, in any order, and are read with Structured
+Streaming's file source. Each micro-batch goes through ``foreachBatch``:
 
-1. The uploads known so far (``ledger_files`` with ``uploaded_at`` up to the batch's latest
-   ``received_at``) decide, per statement name touched by the batch, which upload is
-   current. Lines of the current upload are cleaned and added; rows of uploads that a newer
-   upload replaced are retracted; a redelivered line replaces its earlier copy.
+1. The uploads known at that moment (``ledger_files``) decide which upload of each statement name is
+   current. Lines of current uploads are cleaned and added; rows of uploads that a newer upload
+   replaced are retracted, also when the newer one has no lines; a redelivered line replaces its
+   earlier copy. Lines whose upload is not known yet wait, and are tried again with the next batch.
 2. The added and retracted rows give exact decimal deltas for the per-account
    category-month and month rollups; keys left without transactions are removed.
 3. Spike alerts are recomputed for the touched account buckets from the new category-month
@@ -23,6 +23,7 @@ the dynamic partition overwrite clears it; readers drop placeholders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -78,7 +79,9 @@ class LedgerStreamTables:
         """Current rows of ``table`` (placeholders dropped); empty before the first batch."""
         try:
             df = spark.read.schema(TABLE_DDL[table]).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             df = spark.createDataFrame([], TABLE_DDL[table])
         return df.where(F.col("account_id").isNotNull())
 
@@ -109,10 +112,13 @@ def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a written table; a folder left by a failed write does not count."""
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 
@@ -128,9 +134,12 @@ def _delta(rows: DataFrame, keys: list[str], sign: int) -> DataFrame:
 
 
 class LedgerBatchWriter:
-    """The ``foreachBatch`` function that applies one micro-batch of lines."""
+    """The ``foreachBatch`` function that applies one micro-batch of lines.
 
-    def __init__(self, files: DataFrame, tables: LedgerStreamTables, window: int = 3, sigmas: float = 2.0):
+    ``files`` is the uploads table, or a function that reads it anew for every batch.
+    """
+
+    def __init__(self, files: DataFrame | Callable[[], DataFrame], tables: LedgerStreamTables, window: int = 3, sigmas: float = 2.0):
         self.files = files
         self.tables = tables
         self.window = window
@@ -149,23 +158,23 @@ class LedgerBatchWriter:
         spark = batch.sparkSession
         t = self.tables
         epoch = t.epoch_path(epoch_id)
-        progress = spark.read.parquet(f"{t.root}/progress") if _exists(spark, f"{t.root}/progress") else None
-        lines = batch.select(*LINE_DDL_COLUMNS).persist()
-        watermark = lines.agg(F.max("received_at")).first()[0]
-        if watermark is None:
-            lines.unpersist()
-            return
-        previous = progress.agg(F.max("watermark")).first()[0] if progress is not None else None
-        files = self.files
-        known = files.where(F.col("uploaded_at") <= F.lit(watermark))
-        arrived = known if previous is None else known.where(F.col("uploaded_at") > F.lit(previous))
+        files = self.files() if callable(self.files) else self.files
+        lines, known = batch.select(*LINE_DDL_COLUMNS), files.select("file_id", *STATEMENT_KEY)
+        arrived = known.limit(0)
+        if _exists(spark, f"{t.root}/progress"):
+            before = t.epoch_path(spark.read.parquet(f"{t.root}/progress").agg(F.max("epoch")).first()[0])
+            lines = lines.unionByName(spark.read.schema(LINE_DDL).parquet(f"{before}/waiting"))
+            arrived = known.join(spark.read.schema("file_id long").parquet(f"{before}/uploads"), "file_id", "left_anti")
+        lines = lines.persist()
+        known.select("file_id").write.mode("overwrite").parquet(f"{epoch}/uploads")
+        lines.join(known, "file_id", "left_anti").select(*LINE_DDL_COLUMNS).write.mode("overwrite").parquet(f"{epoch}/waiting")
         names = (
-            lines.select("file_id").distinct().join(files.select("file_id", *STATEMENT_KEY), "file_id")
+            lines.select("file_id").distinct().join(known, "file_id")
             .select(*STATEMENT_KEY)
             .union(arrived.select(*STATEMENT_KEY))
             .distinct()
         )
-        touched_files = known.join(names, list(STATEMENT_KEY), "left_semi")
+        touched_files = files.join(names, list(STATEMENT_KEY), "left_semi")
         added = cleaning.clean_ledger(lines, touched_files).withColumn(BUCKET, self._bucket())
         added = added.persist()
         current_ids = current_uploads(touched_files).select("file_id")
@@ -210,9 +219,6 @@ class LedgerBatchWriter:
         alerts.unionByName(self._placeholders(spark, touched, "alerts")).write.mode("overwrite").parquet(
             f"{epoch}/alerts"
         )
-        spark.createDataFrame([(epoch_id, watermark)], "epoch long, watermark timestamp").write.mode(
-            "overwrite"
-        ).parquet(f"{epoch}/progress")
         spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(f"{epoch}/_staged")
         for df in (lines, added, touched, removed):
             df.unpersist()
@@ -229,7 +235,7 @@ class LedgerBatchWriter:
                 staged.write.mode("overwrite").partitionBy(BUCKET).parquet(t.path(table))
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.read.parquet(f"{epoch}/progress").write.mode("append").parquet(f"{t.root}/progress")
+        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("append").parquet(f"{t.root}/progress")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -238,8 +244,6 @@ class LedgerBatchWriter:
             return
         if not _exists(spark, f"{epoch}/_staged"):
             self.stage(batch, epoch_id)
-            if not _exists(spark, f"{epoch}/_staged"):
-                return
         self.swap(spark, epoch_id)
         spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(f"{epoch}/_swapped")
 
@@ -249,7 +253,7 @@ LINE_DDL_COLUMNS = [part.strip().split(" ")[0] for part in LINE_DDL.split(",")]
 
 def start_ledger_stream(
     lines: DataFrame,
-    files: DataFrame,
+    files: DataFrame | Callable[[], DataFrame],
     tables: LedgerStreamTables,
     checkpoint: str,
     available_now: bool = True,
@@ -257,7 +261,7 @@ def start_ledger_stream(
 ) -> StreamingQuery:
     """Start the stream that maintains the ledger, rollups and alerts from ``lines``.
 
-    ``files`` is the ``ledger_files`` lookup. With ``available_now`` the query processes
+    ``files`` is the ``ledger_files`` lookup, or a function that reads it for every batch. With ``available_now`` the query processes
     everything that has arrived and stops; otherwise it polls every ``processing_time``.
     """
     writer = LedgerBatchWriter(files, tables)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+
 from tallyspark.operators import anomalies, cleaning, reports
-from tallyspark.streaming.ledger_stream import LedgerStreamTables, line_stream, start_ledger_stream
+from tallyspark.streaming.ledger_stream import LedgerBatchWriter, LedgerStreamTables, line_stream, start_ledger_stream
 from tests.builders import entries, files
 
 FILES = [
@@ -56,3 +58,46 @@ def test_stream_equals_batch_after_restart(spark, scratch):
     assert tables.monthly(spark).exceptAll(monthly).count() == 0
     spikes = anomalies.spending_anomalies(reports.category_month_spend(expected, ("account_id",)), ("account_id",))
     assert tables.alerts(spark).count() == spikes.count()
+
+
+def streamed(spark, scratch, batches, lookup):
+    """Apply each of ``batches`` as one micro-batch; ``lookup(n)`` gives the uploads known by the n-th."""
+    tables = LedgerStreamTables(os.path.join(scratch, f"stream-{uuid.uuid4().hex[:8]}"), buckets=4)
+    for n, batch in enumerate(batches):
+        LedgerBatchWriter(lambda n=n: lookup(n), tables)(entries(spark, batch), n)
+    return tables
+
+
+def lines_of(tables, spark):
+    return sorted((r.file_id, r.line_no) for r in tables.ledger(spark).collect())
+
+
+def test_upload_without_lines_replaces_the_old_one(spark, scratch):
+    known = [FILES[:1], [FILES[0], FILES[3], FILES[2]]]
+    batches = [BATCHES[0][:2], BATCHES[0][2:]]
+    tables = streamed(spark, scratch, batches, lambda n: files(spark, known[n]))
+    assert lines_of(tables, spark) == [(30, 1)]
+    assert [tuple(r)[0] for r in tables.monthly(spark).collect()] == [2]
+
+
+def test_lines_wait_for_their_upload_and_may_come_in_any_order(spark, scratch):
+    # The correction's line comes first, stamped before its upload; the replaced upload's lines come last.
+    early = [(1, 11, 1, "2024-01-05", "11.00", "Food", "Shop", "2024-04-30 23:59:59")]
+    known = [FILES[1:2], FILES, FILES]
+    tables = streamed(spark, scratch, [early, BATCHES[1][:1], BATCHES[0]], lambda n: files(spark, known[n]))
+    assert lines_of(tables, spark) == [(11, 1), (20, 1), (30, 1)]
+
+
+def test_batch_stopped_before_its_swap_is_finished_once(spark, scratch):
+    class Stopped(LedgerBatchWriter):
+        def swap(self, spark, epoch_id):
+            raise InterruptedError
+
+    tables = LedgerStreamTables(os.path.join(scratch, f"stream-{uuid.uuid4().hex[:8]}"), buckets=4)
+    with pytest.raises(InterruptedError):
+        Stopped(files(spark, FILES), tables)(entries(spark, BATCHES[1]), 0)
+    assert lines_of(tables, spark) == []
+    for _ in range(2):
+        LedgerBatchWriter(files(spark, FILES), tables)(entries(spark, BATCHES[1]), 0)
+    assert lines_of(tables, spark) == [(20, 1)]
+    assert [(r.total_spent, r.transaction_count) for r in tables.monthly(spark).collect()] == [(30.0, 1)]
