@@ -112,6 +112,22 @@ def category_month_spend(tx: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
+def category_shares(tx: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Each category's share of a month's spending, refunds netted off; null where the month's total is 0.
+
+    Shares are fractions. Refunds can make them negative or greater than 1.
+    """
+    month = Window.partitionBy(*keys, "month")
+    exact = F.col("total_spent_exact").cast("double")
+    # The part of a total that its exact sum leaves out is 0 for ordinary amounts.
+    rest = F.col("total_spent") - F.coalesce(exact, F.lit(0.0))
+    total = F.coalesce(F.sum("total_spent_exact").over(month).cast("double"), F.lit(0.0)) + F.sum(rest).over(month)
+    return category_month_spend(tx, keys).withColumn("month_total", total).select(
+        *keys, "month", "category", "total_spent", "month_total",
+        F.when(F.col("month_total") != 0, F.col("total_spent") / F.col("month_total")).alias("share"),
+    )
+
+
 def row_count(tx: DataFrame, keys: Keys = ()) -> DataFrame:
     """Number of transactions (per key value when keys are given)."""
     if not keys:

@@ -3,7 +3,7 @@ incrementally maintained category-month rollup."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_start
@@ -105,6 +105,56 @@ def dashboard_run_per_account(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_summary(tx, ACCOUNT)
 
 
+DASHBOARD_DDL = {
+    "label": "string", "date": "date", "amount": "double", "transaction_count": "bigint", "rolling_mean": "double",
+    "rolling_std": "double", "amount_above_normal": "double", "yhat": "double", "yhat_lower": "double", "yhat_upper": "double",
+}
+
+
+def dashboard_sections(tx: DataFrame, merchants: int = 10, periods: int = 30) -> DataFrame:
+    """Every table that the dashboard shows, one below the other.
+
+    ``section`` names the table (``total``, ``category``, ``month``, ``merchant``, ``spike``, ``forecast``) and
+    ``position`` counts its rows from 1 in the order shown. Columns that a table lacks are null. Each
+    table is a finished report, small enough to number its rows in one task.
+    """
+
+    def section(name: str, rows: DataFrame, order: list[Column], **renamed: str) -> DataFrame:
+        sources = {c: renamed.get(c, c) for c in DASHBOARD_DDL}
+        columns = [
+            (F.col(source) if source in rows.columns else F.lit(None)).cast(DASHBOARD_DDL[c]).alias(c)
+            for c, source in sources.items()
+        ]
+        position = F.row_number().over(Window.orderBy(*order)).alias("position")
+        return rows.select(F.lit(name).alias("section"), position, *columns)
+
+    monthly = reports.monthly_trend(tx)
+    spikes = anomalies.spending_anomalies(reports.category_month_spend(tx))
+    forecasts = forecast.forecast_with_fallback(forecast.monthly_series(monthly), periods=periods)
+    largest = F.desc("total_spent")
+    parts = [
+        section("total", reports.total_spending(tx), [F.lit(1)], amount="total_spending"),
+        section("category", reports.spending_by_category(tx), [largest, F.asc("category")], label="category", amount="total_spent"),
+        section("month", monthly, [F.asc("month")], date="month", amount="total_spent"),
+        section("merchant", reports.top_merchants(tx, merchants), [largest, F.asc("merchant")], label="merchant", amount="total_spent"),
+        section(
+            "spike", spikes, [F.desc("month"), F.desc("amount_above_normal"), F.asc("category")],
+            label="category", date="month", amount="total_spent",
+        ),
+        section("forecast", forecasts, [F.asc("ds")], date="ds"),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Ensure the ledger table, then return every table of the dashboard, complete, from one run."""
+    name = table_name("ledger", root)
+    return dashboard_sections(ensure_table(spark, name, lambda: transactions(spark, root)))
+
+
 def _rollup_delta(tx: DataFrame, sign: int) -> DataFrame:
     return tx.groupBy("account_id", month_start("date").alias("month"), "category").agg(
         (F.sum(money("amount")) * F.lit(sign)).cast(MONEY).alias("spent_exact"),

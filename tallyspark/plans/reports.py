@@ -96,6 +96,11 @@ def category_month_spend_per_account(spark: SparkSession, root: str) -> DataFram
     return cm.select("account_id", "month", "category", "total_spent")
 
 
+def category_share_per_account(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of an account's spending per month, for budgeting views."""
+    return reports.category_shares(transactions(spark, root), ACCOUNT)
+
+
 def coverage_profile_per_account(spark: SparkSession, root: str) -> DataFrame:
     return reports.coverage_profile(transactions(spark, root), ACCOUNT)
 

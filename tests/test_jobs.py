@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -73,6 +74,39 @@ def test_dashboard_summary_single_row(spark):
     assert len(rows) == 1 and rows[0].total_spending == 170.0 and rows[0].top_merchant == "C"
 
 
+def test_dashboard_sections_equal_the_separate_reports(spark):
+    food = [(f"2024-0{m}-05", a, "Food", f"Shop {m}") for m, a in enumerate((10.0, 11.0, 9.0, 10.0, 50.0), 1)]
+    tx = transactions(spark, [*food, *ROWS_A]).persist()
+    rows = jobs.dashboard_sections(tx, merchants=3).collect()
+
+    def shown(section, *columns):
+        found = sorted((r for r in rows if r.section == section), key=lambda r: r.position)
+        assert [r.position for r in found] == list(range(1, len(found) + 1))
+        return [tuple(r[c] for c in columns) for r in found]
+
+    spend = ("amount", "transaction_count")
+    assert shown("total", "amount") == [(260.0,)]
+    assert shown("category", "label", *spend) == [tuple(r) for r in reports.spending_by_category(tx).collect()]
+    assert shown("month", "date", *spend) == [tuple(r) for r in reports.monthly_trend(tx).collect()]
+    assert shown("merchant", "label", *spend) == [tuple(r) for r in reports.top_merchants(tx, 3).collect()]
+    assert shown("spike", "date", "label", "amount", "rolling_mean") == [(dt.date(2024, 5, 1), "Food", 50.0, 10.0)]
+    forecasts = shown("forecast", "date", "yhat_lower", "yhat", "yhat_upper")
+    assert [f[0] for f in forecasts] == [dt.date(2024, 5, 1) + dt.timedelta(d) for d in range(1, 31)]
+    assert all(low <= mid <= high for _, low, mid, high in forecasts)
+    empty = jobs.dashboard_sections(tx.limit(0)).collect()
+    assert [(r.section, r.amount) for r in empty] == [("total", 0.0)]
+
+
+def test_category_shares(spark):
+    refund = [("2024-03-01", 0.3, "Food", "A"), ("2024-03-02", -0.1, "Rent", "B"), ("2024-03-03", -0.2, "Fees", "C")]
+    shares = reports.category_shares(transactions(spark, [*ROWS_A, ("2024-01-09", -20.0, "Fees", "D"), *refund]), ("account_id",))
+    found = {(r.month.month, r.category): (r.month_total, r.share) for r in shares.collect()}
+    assert found == {
+        (1, "Food"): (80.0, 1.25), (1, "Fees"): (80.0, -0.25), (2, "Rent"): (70.0, 1.0),
+        (3, "Food"): (0.0, None), (3, "Rent"): (0.0, None), (3, "Fees"): (0.0, None),
+    }
+
+
 def test_clean_columns_are_the_table_columns(spark, small_root):
     assert ledger.clean_ledger(spark, small_root).columns == list(cleaning.TRANSACTION_COLUMNS)
 
