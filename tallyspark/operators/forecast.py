@@ -18,9 +18,10 @@ total evaluated at a daily date, not daily spend.
 from __future__ import annotations
 
 import math
+import signal
 import sys
-import time
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -174,6 +175,35 @@ def linear_trend_forecast(series: DataFrame, keys: Keys = (), periods: int = 30,
 
 YEAR_DAYS = 365.25
 
+# Two points fix a line and leave nothing to judge its error by.
+LEAST_SEASONAL_POINTS = 3
+
+
+class FitOverrun(Exception):
+    """A fit used up its time."""
+
+
+@contextmanager
+def _time_limit(seconds: float | None) -> Iterator[None]:
+    """Raise ``FitOverrun`` inside the block once it has used ``seconds`` of processor time.
+
+    Processor time makes the outcome independent of what else the machine does.
+    """
+    if seconds is None:
+        yield
+        return
+
+    def stop(*_):
+        raise FitOverrun
+
+    before = signal.signal(signal.SIGPROF, stop)
+    signal.setitimer(signal.ITIMER_PROF, seconds)
+    try:
+        yield
+    finally:
+        signal.setitimer(signal.ITIMER_PROF, 0)
+        signal.signal(signal.SIGPROF, before)
+
 
 def fit_seasonal(
     ds: np.ndarray,
@@ -247,17 +277,19 @@ def seasonal_forecast(
     series: DataFrame,
     keys: Keys = (),
     periods: int = 30,
-    min_points: int = 2,
+    min_points: int = LEAST_SEASONAL_POINTS,
     harmonics: int = 2,
     timeout_seconds: float | None = 45.0,
+    fit: Callable = fit_seasonal,
 ) -> DataFrame:
     """Trend plus yearly seasonality forecast for every series.
 
     Each series is packed into one row of two aligned arrays (days since 1970 and values;
     one element per observed month, so a row stays small), and ``mapInPandas`` fits the
-    series of a whole Arrow batch in one Python call. Series shorter than ``min_points``,
-    with a non-finite or singular fit, or whose fit takes longer than ``timeout_seconds``
-    produce no rows, so a caller can fall back per series.
+    series of a whole Arrow batch in one Python call. Series shorter than ``min_points`` (three
+    at least) and those with a non-finite or singular fit produce no rows, so a caller can fall
+    back per series. So do those whose fit is stopped after ``timeout_seconds`` of processor
+    time. ``fit`` is the model, called like ``fit_seasonal``.
     """
     periods = _check_periods(periods)
     key_list = list(keys)
@@ -272,7 +304,7 @@ def seasonal_forecast(
         F.transform("p", lambda x: x["d"]).alias("days"),
         F.transform("p", lambda x: x["y"]).alias("values"),
     )
-    need = max(int(min_points), 1)
+    need = max(int(min_points), LEAST_SEASONAL_POINTS)
 
     def fit_batches(batches):
         for pdf in batches:
@@ -283,15 +315,13 @@ def seasonal_forecast(
                 values = np.asarray(pdf["values"].iat[i], dtype=float)
                 if len(days) < need or periods == 0:
                     continue
-                started = time.monotonic()
                 try:
-                    result = fit_seasonal(days.astype("datetime64[D]"), values, periods, harmonics=harmonics)
-                except np.linalg.LinAlgError:
+                    with _time_limit(timeout_seconds):
+                        result = fit(days.astype("datetime64[D]"), values, periods, harmonics=harmonics)
+                except (np.linalg.LinAlgError, FitOverrun):
                     continue
                 if result is None:
                     continue
-                if timeout_seconds is not None and time.monotonic() - started > timeout_seconds:
-                    continue
                 fut, yhat, lo, hi = result
                 for c in key_list:
                     out[c].extend([pdf[c].iat[i]] * len(fut))
@@ -313,7 +343,7 @@ def forecast_with_fallback(
     series: DataFrame,
     keys: Keys = (),
     periods: int = 30,
-    min_points: int = 2,
+    min_points: int = LEAST_SEASONAL_POINTS,
     seasonal: DataFrame | None = None,
 ) -> DataFrame:
     """Seasonal forecast per series, or the drift forecast where that fit gave no rows.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_start
@@ -52,13 +52,14 @@ def spending_by_category(tx: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
+def monthly_totals(tx: DataFrame, keys: Keys = ()) -> DataFrame:
+    """Spend and count per calendar month (first day of month), in no order; empty months are absent."""
+    return tx.groupBy(*keys, month_start("date").alias("month")).agg(*_spend_and_count())
+
+
 def monthly_trend(tx: DataFrame, keys: Keys = ()) -> DataFrame:
-    """Spend and count per calendar month (first day of month); empty months are absent."""
-    return (
-        tx.groupBy(*keys, month_start("date").alias("month"))
-        .agg(*_spend_and_count())
-        .orderBy(*keys, "month")
-    )
+    """``monthly_totals`` in order of the months, for display."""
+    return monthly_totals(tx, keys).orderBy(*keys, "month")
 
 
 def spending_by_merchant(tx: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -128,6 +129,31 @@ def category_shares(tx: DataFrame, keys: Keys = ()) -> DataFrame:
     )
 
 
+def recurring_payments(tx: DataFrame, keys: Keys = ("account_id",), least_months: int = 3) -> DataFrame:
+    """Merchants that charge the same positive amount in ``least_months`` or more months in a row.
+
+    One row per unbroken run: ``*keys, merchant, amount, first_month, last_month, months``. Each month
+    counts once, before the window sees it, so a merchant's charges of one amount are never more
+    rows than there are months.
+    """
+    charge = [*keys, "merchant", "amount"]
+    months = tx.where("amount > 0").select(*charge, month_start("date").alias("month")).distinct()
+    # Months in a row differ from their position by the same number.
+    number = F.year("month") * 12 + F.month("month")
+    position = F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
+    return (
+        months.withColumn("run", number - position)
+        .groupBy(*charge, "run")
+        .agg(
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count(F.lit(1)).cast("int").alias("months"),
+        )
+        .where(F.col("months") >= least_months)
+        .drop("run")
+    )
+
+
 def row_count(tx: DataFrame, keys: Keys = ()) -> DataFrame:
     """Number of transactions (per key value when keys are given)."""
     if not keys:
@@ -153,17 +179,23 @@ def coverage_profile(tx: DataFrame, keys: Keys = ()) -> DataFrame:
     return grouped.withColumn("span_days", F.datediff("last_date", "first_date"))
 
 
-def approx_coverage_profile(tx: DataFrame, keys: Keys = ("account_id",), rsd: float = 0.01) -> DataFrame:
-    """Coverage profile with HyperLogLog++ distinct counts, in one aggregation round.
+def approx_coverage_profile(tx: DataFrame, keys: Keys = ("account_id",), sketch_bits: int = 12) -> DataFrame:
+    """Coverage profile with HyperLogLog distinct counts, in one aggregation round.
 
-    Row count and dates are exact. The distinct counts carry a relative standard error of
-    ``rsd`` and are clipped to ``[0, row_count]``; each key holds a fixed-size sketch, so the
-    cost does not grow with the number of distinct labels.
+    Row count and dates are exact. The distinct counts have a relative standard error of about
+    ``1 / sqrt(2 ** sketch_bits)`` and are clipped to ``[0, row_count]``. A sketch lists its values
+    while they are few and never grows beyond about ``2 ** sketch_bits`` bytes.
     """
+
+    def distinct(label: str) -> Column:
+        # Sketches leave out empty strings, which are labels here, so they take hashes.
+        hashed = F.when(F.col(label).isNotNull(), F.xxhash64(label))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, sketch_bits)), F.lit(0))
+
     agg = tx.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("category", rsd).alias("category_est"),
-        F.approx_count_distinct("merchant", rsd).alias("merchant_est"),
+        distinct("category").alias("category_est"),
+        distinct("merchant").alias("merchant_est"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )

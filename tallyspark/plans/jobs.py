@@ -73,7 +73,7 @@ def dashboard_summary(tx: DataFrame, keys=(), periods: int = 30) -> DataFrame:
         tx = tx.withColumn("_ledger", F.lit(0))
     total = reports.total_spending(tx, k)
     cover = reports.coverage_profile(tx, k).select(*k, "row_count", "category_count", "merchant_count")
-    monthly = reports.monthly_trend(tx, k)
+    monthly = reports.monthly_totals(tx, k)
     months = monthly.groupBy(*k).agg(F.count(F.lit(1)).alias("month_count"))
     top = reports.top_merchants(tx, 1, k).select(
         *k, F.col("merchant").alias("top_merchant"), F.col("total_spent").alias("top_merchant_spent")
@@ -128,7 +128,7 @@ def dashboard_sections(tx: DataFrame, merchants: int = 10, periods: int = 30) ->
         position = F.row_number().over(Window.orderBy(*order)).alias("position")
         return rows.select(F.lit(name).alias("section"), position, *columns)
 
-    monthly = reports.monthly_trend(tx)
+    monthly = reports.monthly_totals(tx)
     spikes = anomalies.spending_anomalies(reports.category_month_spend(tx))
     forecasts = forecast.forecast_with_fallback(forecast.monthly_series(monthly), periods=periods)
     largest = F.desc("total_spent")

@@ -183,3 +183,18 @@ SELECT account_id, count(*) AS row_count, count(DISTINCT category) AS category_c
 FROM tx GROUP BY account_id"""
 
 LOAD_LEDGER_SQL = f"SELECT count(*) AS rows_loaded FROM ({CLEAN_LEDGER_SQL}) t"
+
+RECURRING_PAYMENTS_SQL = f"""{_TX},
+charged AS (SELECT DISTINCT account_id, merchant, amount, CAST(date_trunc('month', date) AS DATE) AS month
+            FROM tx WHERE amount > 0),
+starts AS (SELECT * FROM charged c WHERE NOT EXISTS (
+    SELECT 1 FROM charged p WHERE p.account_id = c.account_id AND p.merchant = c.merchant AND p.amount = c.amount
+    AND p.month = c.month - INTERVAL 1 MONTH)),
+ends AS (SELECT * FROM charged c WHERE NOT EXISTS (
+    SELECT 1 FROM charged n WHERE n.account_id = c.account_id AND n.merchant = c.merchant AND n.amount = c.amount
+    AND n.month = c.month + INTERVAL 1 MONTH))
+SELECT s.account_id, s.merchant, s.amount, s.month AS first_month, min(e.month) AS last_month,
+       CAST(date_diff('month', s.month, min(e.month)) + 1 AS INTEGER) AS months
+FROM starts s JOIN ends e ON e.account_id = s.account_id AND e.merchant = s.merchant AND e.amount = s.amount
+     AND e.month >= s.month
+GROUP BY 1, 2, 3, 4 HAVING months >= 3"""

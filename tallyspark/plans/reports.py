@@ -101,6 +101,11 @@ def category_share_per_account(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_shares(transactions(spark, root), ACCOUNT)
 
 
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Rent, bills and other payments that an account makes month after month."""
+    return reports.recurring_payments(transactions(spark, root), ACCOUNT)
+
+
 def coverage_profile_per_account(spark: SparkSession, root: str) -> DataFrame:
     return reports.coverage_profile(transactions(spark, root), ACCOUNT)
 
@@ -153,7 +158,7 @@ def spike_count_per_account(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, root: str, keys=()) -> DataFrame:
-    return reports.monthly_trend(transactions(spark, root), keys)
+    return reports.monthly_totals(transactions(spark, root), keys)
 
 
 def _account_series(spark: SparkSession, root: str) -> DataFrame:

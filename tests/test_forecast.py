@@ -136,6 +136,25 @@ def test_fallback_per_series(spark):
     assert [r.yhat for r in out if r.k == 2] == drift_short
 
 
+def test_a_fit_that_overruns_falls_back_alone(spark):
+    def slow_for_small_values(ds, y, periods, harmonics):
+        while y[0] < 500:
+            pass
+        return forecast.fit_seasonal(ds, y, periods, harmonics)
+
+    slow = _series(spark, [("2024-01-01", 100), ("2024-02-01", 110), ("2024-03-01", 90)], key=2)
+    both = _planted(spark).unionByName(slow)
+    seasonal = forecast.seasonal_forecast(both, ("k",), timeout_seconds=0.5, fit=slow_for_small_values)
+    out = forecast.forecast_with_fallback(both, ("k",), seasonal=seasonal).collect()
+    assert {(r.k, r.method) for r in out} == {(1, "seasonal"), (2, "drift")}
+
+
+def test_two_points_get_the_bounds_of_the_drift_forecast(spark):
+    out = forecast.forecast_with_fallback(_series(spark, [("2024-01-01", 100), ("2024-02-01", 110)]), ("k",)).collect()
+    assert len(out) == 30
+    assert all(r.method == "drift" and r.yhat_lower < r.yhat < r.yhat_upper for r in out)
+
+
 def test_timeline(spark):
     monthly = spark.createDataFrame(
         [(dt.date(2024, 1, 1), 100.0), (dt.date(2024, 2, 1), 125.0)], "month date, total_spent double"

@@ -45,6 +45,7 @@ CASES = [
     ("top_merchants_per_account", reports.top_merchants_per_account, S.TOP_MERCHANTS_PER_ACCOUNT_SQL),
     ("category_month_spend_per_account", reports.category_month_spend_per_account, S.CATEGORY_MONTH_SPEND_PER_ACCOUNT_SQL),
     ("coverage_profile_per_account", reports.coverage_profile_per_account, S.COVERAGE_PROFILE_PER_ACCOUNT_SQL),
+    ("recurring_payments", reports.recurring_payments, S.RECURRING_PAYMENTS_SQL),
     ("trailing_baseline", reports.trailing_baseline, A.TRAILING_BASELINE_SQL),
     ("spending_anomalies", reports.spending_anomalies, A.SPENDING_ANOMALIES_SQL),
     ("anomaly_report", reports.anomaly_report, A.ANOMALY_REPORT_SQL),

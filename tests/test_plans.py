@@ -32,6 +32,10 @@ def test_spikes_use_one_window(spark, small_root, capsys):
     assert "EvalPython" not in plan
 
 
+def test_forecasts_do_not_sort_their_months(spark, small_root, capsys):
+    assert "rangepartitioning" not in _plan(reports.drift_forecast_per_account(spark, small_root), capsys)
+
+
 def test_reports_aggregate_partially(spark, small_root, capsys):
     plan = _plan(reports.spending_by_category(spark, small_root), capsys)
     assert "partial_sum" in plan

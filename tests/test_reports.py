@@ -109,6 +109,28 @@ def test_approx_coverage_close_to_exact(spark):
     assert abs(approx.merchant_count - exact.merchant_count) <= 0.05 * exact.merchant_count
 
 
+def test_approx_coverage_counts_empty_labels(spark):
+    tx = transactions(spark, [("2024-01-01", 1.0, "", "a"), ("2024-01-02", 1.0, "x", "")])
+    found = reports.approx_coverage_profile(tx).first()
+    assert (found.category_count, found.merchant_count) == (2, 2)
+
+
+def test_recurring_payments_are_unbroken_runs(spark):
+    def paid(merchant, amount, *months):
+        return [(f"{m}-{1 + i}", amount, "Bills", merchant) for i, m in enumerate(months)]
+
+    rows = paid("rent", 900.0, "2023-11", "2023-12", "2023-12", "2024-01")  # over a new year, twice in one month
+    rows += paid("gym", 30.0, "2024-01", "2024-02", "2024-04", "2024-05")  # never three in a row
+    rows += paid("phone", 10.0, "2024-01", "2024-02", "2024-03") + paid("phone", 12.0, "2024-04", "2024-05")
+    rows += paid("refund", -5.0, "2024-01", "2024-02", "2024-03")
+    tx = transactions(spark, [(f"{d[:8]}{int(d[8:]):02d}", *rest) for d, *rest in rows])
+    found = {tuple(map(str, r)) for r in reports.recurring_payments(tx).collect()}
+    assert found == {
+        ("1", "rent", "900.0", "2023-11-01", "2024-01-01", "3"),
+        ("1", "phone", "10.0", "2024-01-01", "2024-03-01", "3"),
+    }
+
+
 def test_totals_of_very_large_and_very_small_amounts(spark):
     tx = spark.createDataFrame([(1, 4e-7)] * 10 + [(2, 1e40), (2, 1.0)] + [(3, 0.1)] * 3, "account_id long, amount double")
     found = {r[0]: r[1] for r in reports.total_spending(tx, ("account_id",)).collect()}
