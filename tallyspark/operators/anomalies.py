@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tallyspark.functions.money import MONEY_SCALE
+from tallyspark.functions.dates import month_start
+from tallyspark.functions.money import MONEY_SCALE, money_sum, money_total
 
 Keys = Sequence[str]
 
@@ -163,6 +164,48 @@ def spending_anomalies(
     )
 
 
+def spike_drivers(tx: DataFrame, category_months: DataFrame, keys: Keys = ("account_id",), window: int = 3) -> DataFrame:
+    """How much each merchant adds to each spike of ``category_months``, the monthly totals of ``tx``.
+
+    One row per spike and merchant with transactions in the spike's month or the months of its
+    baseline. ``increase`` is ``month_spent`` less ``usual_spent``, the mean over the baseline's months;
+    the increases of a spike add up to its ``amount_above_normal``.
+    """
+    in_order = Window.partitionBy(*keys, "category").orderBy("month")
+    months = F.array("month", *(F.lag("month", i).over(in_order) for i in range(1, window + 1)))
+    spikes = (
+        trailing_baseline(category_months, keys, window, with_flag=True)
+        .withColumn("months", months)
+        .where("is_spike")
+        .select(*keys, "month", "category", F.explode("months").alias("paid_in"))
+    )
+    paid = tx.groupBy(*keys, "category", "merchant", month_start("date").alias("paid_in")).agg(
+        money_sum("amount").alias("exact"), money_total("amount").alias("total")
+    )
+    # What a total holds beyond its exact sum is 0 for ordinary amounts.
+    paid = paid.withColumn("rest", F.col("total") - F.coalesce(F.col("exact").cast("double"), F.lit(0.0)))
+    now = F.col("paid_in") == F.col("month")
+
+    def summed(amount: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(amount))), F.lit(0))
+
+    sums = (
+        paid.join(spikes, [*keys, "category", "paid_in"])
+        .groupBy(*keys, "month", "category", "merchant")
+        .agg(
+            summed("exact", now).alias("now"), summed("exact", ~now).alias("before"),
+            summed("rest", now).alias("now_rest"), summed("rest", ~now).alias("before_rest"),
+        )
+    )
+    rise = (F.col("now") * window - F.col("before")).cast("double") / window
+    return sums.select(
+        *keys, "month", "category", "merchant",
+        (F.col("now").cast("double") + F.col("now_rest")).alias("month_spent"),
+        ((F.col("before").cast("double") + F.col("before_rest")) / window).alias("usual_spent"),
+        (rise + F.col("now_rest") - F.col("before_rest") / window).alias("increase"),
+    )
+
+
 def spike_counts(anomalies: DataFrame, keys: Keys = ("account_id",)) -> DataFrame:
     """Per key: number of spikes, newest spike month and largest excess."""
     return anomalies.groupBy(*keys).agg(

@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.functions.money import money
 from tallyspark.functions.parsing import clean_label, date_pattern_info, null_tokens, parse_amount, parse_date
-from tallyspark.operators.uploads import current_uploads
+from tallyspark.operators.uploads import current_uploads, superseded_uploads
 
 TRANSACTION_COLUMNS = ("account_id", "file_id", "line_no", "date", "amount", "category", "merchant")
 TRANSACTION_DDL = (
@@ -68,16 +69,19 @@ def parsed_once(fields: list) -> F.Column:
 
 
 def parsed_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines of current uploads with raw and parsed fields side by side.
+    """Lines of current uploads with raw and parsed fields side by side; see ``upload_lines``."""
+    return upload_lines(entries, current_uploads(files))
+
+
+def upload_lines(entries: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Lines of the given uploads with raw and parsed fields side by side.
 
     Columns: account_id, file_id, line_no, raw_date, raw_amount, date, amount, category,
     merchant. The date pattern is resolved once per upload, on the small side of the join,
     not once per line.
     """
-    current = current_uploads(files).select(
-        "file_id", "account_id", date_pattern_info("date_format").alias("date_info")
-    )
-    lines = distinct_lines(entries).join(current, "file_id", "inner")
+    patterns = uploads.select("file_id", "account_id", date_pattern_info("date_format").alias("date_info"))
+    lines = distinct_lines(entries).join(patterns, "file_id", "inner")
     return lines.select("account_id", "file_id", "line_no", parsed_once(typed_fields("date_info")))
 
 
@@ -108,10 +112,47 @@ def rejected_csv_rows(rows: DataFrame) -> DataFrame:
 
 def clean_ledger(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Typed transactions of current uploads; lines without a valid date or amount dropped."""
-    parsed = parsed_lines(entries, files)
-    return parsed.where(F.col("date").isNotNull() & F.col("amount").isNotNull()).select(
-        *TRANSACTION_COLUMNS
+    return valid_transactions(parsed_lines(entries, files))
+
+
+def valid_transactions(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that have a valid date and amount."""
+    return parsed.where(F.col("date").isNotNull() & F.col("amount").isNotNull()).select(*TRANSACTION_COLUMNS)
+
+
+def statement_corrections(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """What the current upload of a statement changed against each upload that it replaced.
+
+    One row per replaced upload: ``file_id, current_file_id, account_id, removed_count, added_count,
+    total_change``. Transactions that agree in date, amount, category and merchant pair off one to one;
+    the counts are of those left over on either side. Only lines of corrected statements are read on.
+    """
+    pairs = superseded_uploads(files).select("file_id", "current_file_id", "account_id")
+    sides = pairs.select("file_id", F.explode(F.array(
+        F.struct(F.col("file_id").alias("upload"), F.lit(-1).alias("sign")),
+        F.struct(F.col("current_file_id").alias("upload"), F.lit(1).alias("sign")),
+    )).alias("side")).select("file_id", "side.*")
+    involved = sides.select(F.col("upload").alias("file_id")).distinct()
+    lines = valid_transactions(
+        upload_lines(entries.join(involved, "file_id", "left_semi"), files.join(involved, "file_id", "left_semi"))
+    )
+    content = ["date", "amount", "category", "merchant"]
+    counted = lines.groupBy(F.col("file_id").alias("upload"), *content).agg(F.count(F.lit(1)).alias("n"))
+    changes = (
+        sides.join(counted, "upload")
+        .groupBy("file_id", *content)
+        .agg(F.sum(F.col("sign") * F.col("n")).alias("more"))
+        .where("more != 0")
+    )
+    exact = money("amount")
+    rest = F.col("amount") - F.coalesce(exact.cast("double"), F.lit(0.0))
+    change = F.coalesce(F.sum(exact * F.col("more")).cast("double"), F.lit(0.0)) + F.sum(rest * F.col("more"))
+    summed = changes.groupBy("file_id").agg(
+        F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("removed_count"),
+        F.sum(F.greatest(F.col("more"), F.lit(0))).alias("added_count"),
+        change.alias("total_change"),
     )
+    return pairs.join(summed, "file_id", "left").fillna(0, ["removed_count", "added_count", "total_change"])
 
 
 def rejected_reason(date: str = "date", amount: str = "amount") -> F.Column:

@@ -156,3 +156,20 @@ tot AS (SELECT coalesce(SUM(spent), 0) AS total FROM per)
 SELECT category, '$' || format('{{:,.2f}}', CAST(round(spent, 2) AS DOUBLE)) AS spent_label, transaction_count,
        '$' || format('{{:,.2f}}', CAST(round(total, 2) AS DOUBLE)) AS total_label
 FROM per, tot ORDER BY spent DESC, category"""
+
+SPIKE_DRIVERS_SQL = f"""
+WITH tx AS (SELECT *, CAST(date_trunc('month', date) AS DATE) AS m FROM ({CLEAN_LEDGER_SQL}) t),
+ranked AS (SELECT account_id, category, m, row_number() OVER (PARTITION BY account_id, category ORDER BY m) AS place
+           FROM (SELECT DISTINCT account_id, category, m FROM tx)),
+spikes AS (SELECT r.* FROM ranked r JOIN ({SPENDING_ANOMALIES_PER_ACCOUNT_SQL}) s
+           ON s.account_id = r.account_id AND s.category = r.category AND s.month = r.m),
+paid AS (SELECT s.account_id, s.m AS month, s.category, t.merchant,
+                coalesce(sum(CAST(amount AS DECIMAL(38,6))) FILTER (b.place = s.place), 0) AS spent,
+                coalesce(sum(CAST(amount AS DECIMAL(38,6))) FILTER (b.place < s.place), 0) AS before
+         FROM spikes s
+         JOIN ranked b ON b.account_id = s.account_id AND b.category = s.category AND b.place BETWEEN s.place - 3 AND s.place
+         JOIN tx t ON t.account_id = b.account_id AND t.category = b.category AND t.m = b.m
+         GROUP BY 1, 2, 3, 4)
+SELECT account_id, month, category, merchant, CAST(spent AS DOUBLE) AS month_spent, CAST(before AS DOUBLE) / 3 AS usual_spent,
+       CAST(3 * spent - before AS DOUBLE) / 3 AS increase
+FROM paid"""

@@ -49,6 +49,11 @@ def superseded_uploads(spark: SparkSession, root: str) -> DataFrame:
     return uploads.superseded_uploads(tables.ledger_files(spark, root))
 
 
+def statement_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What each corrected statement changed: transactions removed and added, and their effect on the total."""
+    return cleaning.statement_corrections(tables.ledger_entries(spark, root), tables.ledger_files(spark, root))
+
+
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Ledger lines delivered more than once, any upload, with their copy count."""
     return uploads.duplicate_deliveries(tables.ledger_entries(spark, root))

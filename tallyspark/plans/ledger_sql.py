@@ -44,7 +44,7 @@ def _date_from_pattern(d: str, fmt: str) -> str:
     return f"CASE WHEN {clock_ok} THEN CAST({ymd} AS DATE) END"
 
 
-def _parsed_lines() -> str:
+def _parsed_lines(uploads: str = "rk = 1") -> str:
     fmt = "coalesce(c.date_format, 'yyyy-M-d')"
     d = _nulled("l.date")
     a = _nulled("l.amount")
@@ -55,7 +55,7 @@ def _parsed_lines() -> str:
                                      ORDER BY uploaded_at DESC, file_id DESC) AS rk
         FROM ledger_files
     ),
-    cur AS (SELECT file_id, account_id, date_format FROM ranked WHERE rk = 1),
+    cur AS (SELECT file_id, account_id, date_format FROM ranked WHERE {uploads}),
     lines AS (
         SELECT DISTINCT ON (file_id, line_no) file_id, line_no, date, amount, category, merchant
         FROM ledger_entries
@@ -198,3 +198,21 @@ SELECT s.account_id, s.merchant, s.amount, s.month AS first_month, min(e.month)
 FROM starts s JOIN ends e ON e.account_id = s.account_id AND e.merchant = s.merchant AND e.amount = s.amount
      AND e.month >= s.month
 GROUP BY 1, 2, 3, 4 HAVING months >= 3"""
+
+STATEMENT_CORRECTIONS_SQL = f"""
+WITH pairs AS ({SUPERSEDED_UPLOADS_SQL}),
+valid AS (SELECT * FROM ({_parsed_lines("TRUE")}) p WHERE date IS NOT NULL AND amount IS NOT NULL),
+old AS (SELECT p.file_id AS pair, date, amount, category, merchant,
+               row_number() OVER (PARTITION BY p.file_id, date, amount, category, merchant) AS k
+        FROM pairs p JOIN valid v ON v.file_id = p.file_id),
+cur AS (SELECT p.file_id AS pair, date, amount, category, merchant,
+               row_number() OVER (PARTITION BY p.file_id, date, amount, category, merchant) AS k
+        FROM pairs p JOIN valid v ON v.file_id = p.current_file_id),
+removed AS (SELECT pair, count(*) AS n FROM old ANTI JOIN cur USING (pair, date, amount, category, merchant, k) GROUP BY pair),
+added AS (SELECT pair, count(*) AS n FROM cur ANTI JOIN old USING (pair, date, amount, category, merchant, k) GROUP BY pair),
+old_sum AS (SELECT pair, sum(CAST(amount AS DECIMAL(38,6))) AS s FROM old GROUP BY pair),
+cur_sum AS (SELECT pair, sum(CAST(amount AS DECIMAL(38,6))) AS s FROM cur GROUP BY pair)
+SELECT p.file_id, p.current_file_id, p.account_id, coalesce(r.n, 0) AS removed_count, coalesce(a.n, 0) AS added_count,
+       CAST(coalesce(c.s, 0) - coalesce(o.s, 0) AS DOUBLE) AS total_change
+FROM pairs p LEFT JOIN removed r ON r.pair = p.file_id LEFT JOIN added a ON a.pair = p.file_id
+     LEFT JOIN old_sum o ON o.pair = p.file_id LEFT JOIN cur_sum c ON c.pair = p.file_id"""

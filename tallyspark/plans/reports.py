@@ -149,6 +149,12 @@ def anomaly_report_per_account(spark: SparkSession, root: str) -> DataFrame:
     return views.anomaly_report(spending_anomalies_per_account(spark, root), ACCOUNT)
 
 
+def spike_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much each merchant adds to each of an account's spending spikes."""
+    tx = transactions(spark, root)
+    return anomalies.spike_drivers(tx, reports.category_month_spend(tx, ACCOUNT), ACCOUNT)
+
+
 def spike_count_per_account(spark: SparkSession, root: str) -> DataFrame:
     """Spike count, newest spike month and largest excess of each account with spikes."""
     return anomalies.spike_counts(spending_anomalies_per_account(spark, root), ACCOUNT)

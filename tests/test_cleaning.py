@@ -98,3 +98,19 @@ def test_redelivered_lines_count_once(spark):
     expected = sorted(tuple(r) for r in e.distinct().collect())
     assert sorted(tuple(r) for r in cleaning.distinct_lines(e).collect()) == expected
     assert len(expected) == 400
+
+
+def test_corrections_pair_equal_transactions_one_to_one(spark):
+    uploads = files(spark, [
+        (1, 7, "a.csv", "2024-02-01 00:00:00", None), (2, 7, "a.csv", "2024-02-02 00:00:00", None),
+        (3, 7, "b.csv", "2024-02-01 00:00:00", None), (4, 7, "b.csv", "2024-02-02 00:00:00", None),
+        (5, 7, "c.csv", "2024-02-01 00:00:00", None),
+    ])
+    coffee, rent = ("2024-1-1", "3.10", "Food", "cafe"), ("2024-1-2", "900", "Rent", "landlord")
+    lines = entries(spark, [
+        (7, 1, 1, *coffee), (7, 1, 2, *coffee), (7, 1, 3, *rent), (7, 1, 3, *rent),  # line 3 came twice
+        (7, 2, 1, *rent), (7, 2, 2, *coffee), (7, 2, 3, "2024-1-3", "5", "Food", "deli"), (7, 2, 4, "bad", "5", "x", "y"),
+        (7, 3, 1, *rent), (7, 4, 9, *rent), (7, 5, 1, *rent),
+    ])
+    found = {tuple(r) for r in cleaning.statement_corrections(lines, uploads).collect()}
+    assert found == {(1, 2, 7, 1, 1, 1.9), (3, 4, 7, 0, 0, 0.0)}

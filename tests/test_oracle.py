@@ -53,6 +53,8 @@ CASES = [
     ("spending_anomalies_per_account", reports.spending_anomalies_per_account, A.SPENDING_ANOMALIES_PER_ACCOUNT_SQL),
     ("anomaly_report_per_account", reports.anomaly_report_per_account, A.ANOMALY_REPORT_PER_ACCOUNT_SQL),
     ("spike_count_per_account", reports.spike_count_per_account, A.SPIKE_COUNT_PER_ACCOUNT_SQL),
+    ("spike_drivers", reports.spike_drivers, A.SPIKE_DRIVERS_SQL),
+    ("statement_corrections", ledger.statement_corrections, S.STATEMENT_CORRECTIONS_SQL),
     ("prepare_series", reports.prepare_series, A.PREPARE_SERIES_SQL),
     ("monthly_change", reports.monthly_change, A.MONTHLY_CHANGE_SQL),
     ("series_summary", reports.series_summary, A.SERIES_SUMMARY_SQL),

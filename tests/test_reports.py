@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.operators import reports
+from tallyspark.operators import anomalies, reports
 from tests.builders import TX_DDL, transactions
 
 ROWS = [
@@ -115,6 +115,17 @@ def test_approx_coverage_counts_empty_labels(spark):
     assert (found.category_count, found.merchant_count) == (2, 2)
 
 
+def test_drivers_add_up_to_the_spike(spark):
+    rows = [(f"2024-0{m}-01", 0.1, "Food", "cafe") for m in (1, 2, 3, 5)]
+    rows += [("2024-02-03", 30.0, "Food", "deli"), ("2024-05-09", 500.0, "Food", "caterer"), ("2024-05-09", 7.0, "Fun", "deli")]
+    tx = transactions(spark, rows)
+    months = reports.category_month_spend(tx, ("account_id",))
+    found = {r.merchant: (r.month_spent, r.usual_spent, r.increase) for r in anomalies.spike_drivers(tx, months).collect()}
+    assert found == {"cafe": (0.1, pytest.approx(0.1), 0.0), "deli": (0.0, 10.0, -10.0), "caterer": (500.0, 0.0, 500.0)}
+    spike = anomalies.spending_anomalies(months, ("account_id",)).first()
+    assert sum(x[2] for x in found.values()) == pytest.approx(spike.amount_above_normal)
+
+
 def test_recurring_payments_are_unbroken_runs(spark):
     def paid(merchant, amount, *months):
         return [(f"{m}-{1 + i}", amount, "Bills", merchant) for i, m in enumerate(months)]
