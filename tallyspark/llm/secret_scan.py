@@ -2,8 +2,9 @@
 
 Known forms are matched by pattern. Other candidates are long runs of one character class. A
 window slides over each, and the Shannon entropy inside it is kept up to date from counts:
-one character leaves, one enters. A candidate whose entropy reaches the limit of its class is
-reported unless an allow-list pattern describes it. All of it runs as Spark SQL functions.
+one character leaves, one enters. Known forms and harmless parts are cut out of a candidate first,
+so that a key beside them in a path still counts. What is left is reported when its entropy reaches
+the limit of its class, unless an allow-list pattern describes it. All of it runs as Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -44,11 +45,18 @@ CLASSES = (
     CharacterClass("random-text", "[A-Za-z0-9+/_-]{20,}", DIGITS + UPPER + LOWER + "+/_-", 20, 3.85),
 )
 
-#: Random-looking strings that are no secrets: identifiers in UUID form, runs of the alphabet
-#: or the digits, placeholders, plain numbers, and paths or names made of words.
+#: Parts of a candidate that are no secrets, whatever stands beside them: identifiers in UUID form,
+#: the sample keys of AWS's manuals, runs of the alphabet (some leave letters out) or the digits, and placeholders.
+HARMLESS = (
+    r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
+    r"[A-Za-z0-9+/]{30}EXAMPLEKEY",
+    "(?i:abcdefgh" + "".join(f"{c}?" for c in LOWER[8:]) + ")",
+    "0?12345678(?:90?)?",
+    "(?i:example|placeholder|x{4,}|your[-_])",
+)
+
+#: Random-looking strings that are no secrets as a whole: plain numbers, and paths or names made of words.
 ALLOWED = (
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"(?i).*(abcdefgh|12345678|example|placeholder|xxxx|your[-_]).*",
     r"[0-9_-]+",
     r"([A-Za-z]?[a-z]*[0-9]{0,4}[-_/+]+)*[A-Za-z]?[a-z]*[0-9]{0,4}",
 )
@@ -88,6 +96,32 @@ def _spans(found: Column, rank: int, kind: str) -> Column:
     return F.coalesce(spans, F.array()).cast(SPAN)
 
 
+def _blanked(value: Column, pattern: str) -> Column:
+    """``value`` with as many blanks in place of each match."""
+    gaps, values = F.split(value, pattern, -1), F.regexp_extract_all(value, F.lit(pattern), F.lit(0))
+    blanks = F.zip_with(gaps, values, lambda gap, x: F.concat(gap, F.repeat(F.lit(" "), F.coalesce(F.length(x), F.lit(0)))))
+    return F.array_join(blanks, "")
+
+
+def _pieces(runs: Column, of: CharacterClass, harmless: tuple[str, ...]) -> Column:
+    """What is left of ``runs`` outside the spans in ``known`` and the harmless parts, where long enough."""
+
+    def left(run: Column) -> Column:
+        end = run["start"] + F.length(run["value"])
+        inside = F.filter("known", lambda k: (run["start"] < k["end"]) & (k["start"] < end))
+
+        def blank(value: Column, k: Column) -> Column:
+            first, last = F.greatest(k["start"], run["start"]), F.least(k["end"], end)
+            return F.overlay(value, F.repeat(F.lit(" "), last - first), first - run["start"] + 1)
+
+        value = F.aggregate(inside, run["value"], blank)
+        found = _found(_blanked(value, "|".join(harmless)) if harmless else value, of.pattern)
+        moved = F.transform(found, lambda x: F.struct((run["start"] + x["start"]).alias("start"), x["value"].alias("value")))
+        return F.coalesce(moved, F.array().cast("array<struct<start:int,value:string>>"))
+
+    return F.flatten(F.transform(runs, left))
+
+
 def most_entropy(value: Column, of: CharacterClass) -> Column:
     """The highest Shannon entropy, in bits a character, of any full window of ``value``.
 
@@ -137,6 +171,7 @@ def scan_secrets(
     docs: DataFrame,
     classes: tuple[CharacterClass, ...] = CLASSES,
     allowed: tuple[str, ...] = ALLOWED,
+    harmless: tuple[str, ...] = HARMLESS,
 ) -> DataFrame:
     """Find the secrets in ``docs`` (``doc_id, text``): returns ``doc_id, known, random``.
 
@@ -146,24 +181,17 @@ def scan_secrets(
     have no secrets; repeated rows are scanned each; other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    kinds = []
+    known = []
     for rank, (kind, pattern) in enumerate(KNOWN_FORMS):
         found = _found(text, pattern)
         if pattern == ASSIGNED:
             found = F.filter(found, lambda x: F.length(F.regexp_extract(x["value"], ASSIGNED, 1)) >= LEAST_ASSIGNED)
-        kinds.append(_spans(found, rank, kind))
+        known.append(_spans(found, rank, kind))
+    random = []
     for rank, of in enumerate(classes, len(KNOWN_FORMS)):
-        suspects = _found(text, of.pattern)
+        suspects = _pieces(_found(text, of.pattern), of, harmless)
         for pattern in allowed:
             suspects = F.filter(suspects, lambda x: ~x["value"].rlike(f"^(?:{pattern})$"))
-        kinds.append(_spans(F.filter(suspects, lambda x: most_entropy(x["value"], of) >= of.least_entropy), rank, of.kind))
-    n = len(KNOWN_FORMS)
-    found = docs.select(
-        "doc_id",
-        F.array_sort(F.concat(*kinds[:n])).alias("known"),
-        F.array_sort(F.concat(*kinds[n:])).alias("random"),
-    )
-    outside = F.filter(
-        "random", lambda x: ~F.exists("known", lambda k: (x["start"] < k["end"]) & (k["start"] < x["end"]))
-    )
-    return found.withColumn("random", outside)
+        random.append(_spans(F.filter(suspects, lambda x: most_entropy(x["value"], of) >= of.least_entropy), rank, of.kind))
+    found = docs.select("doc_id", "text", F.array_sort(F.concat(*known)).alias("known"))
+    return found.select("doc_id", "known", F.array_sort(F.concat(*random)).alias("random"))
