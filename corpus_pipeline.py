@@ -34,17 +34,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = class_id").select("doc_id").distinct()
+    """Keep the first document of each group of near-duplicates; those without an id come last."""
+    text_key = F.xxhash64("text")
+    # Documents without an id are told apart by their texts, so that the key is never null.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", text_key).alias("id"))
+    keyed = docs.select(key.alias("doc_id"), "text")
+    first = near_duplicate_groups(keyed).where("doc_id = class_id").select(F.col("doc_id").alias("_key")).distinct()
     # Rows that repeat both the id and the text are copies too.
-    kept = docs.join(first, "doc_id").withColumn("_text_key", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    kept = docs.withColumns({"_key": key, "_text_key": text_key}).join(first, "_key")
+    return kept.dropDuplicates(["_key", "_text_key"]).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents, some of them twice, so that each source has its target share of words."""
-    taken = mix_sources(docs).where("copies > 0").groupBy("doc_id", "text_key").agg(F.max("copies").alias("_copies"))
-    keyed = docs.withColumn("text_key", F.xxhash64("text")).join(taken, ["doc_id", "text_key"])
+    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key"))
+    keyed = docs.join(taken.agg(F.max("copies").alias("_copies")), same)
     return keyed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import mixed_sources, one_of_near_duplicates
 from tallyspark.llm.components import components
 from tallyspark.llm.line_runs import drop_repeated_runs
 from tallyspark.llm.near_duplicates import near_duplicate_groups
@@ -88,6 +89,19 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
         assert {r[0]: (r[1], r[2]) for r in near_duplicate_groups(docs).collect()} == expected
 
 
+def test_documents_without_an_id_are_kept_once(spark):
+    rng = random.Random(6)
+    texts = [words(rng, 60) for _ in range(4)]
+    rows = [(1, texts[0], "a"), (None, texts[0], "a"), (None, texts[1], "a"), (None, texts[1] + " new", "a")]
+    rows += [(None, texts[2], "a"), (2, texts[3], "a"), (2, texts[3], "a")]
+    schema = "doc_id long, text string, source string"
+    kept = [tuple(r) for r in one_of_near_duplicates(spark, spark.createDataFrame(rows, schema), "").collect()]
+    assert len(kept) == 4 and {(1, texts[0], "a"), (None, texts[2], "a"), (2, texts[3], "a")} < set(kept)
+    # The mix takes half as many words again as there are, so each document at least once.
+    mixed = [tuple(r) for r in mixed_sources(spark, spark.createDataFrame(kept, schema), "").collect()]
+    assert set(mixed) == set(kept) and len(mixed) > len(kept)
+
+
 def test_each_source_gets_its_target(spark):
     rng = random.Random(7)
     rows = [(i, words(rng, rng.randrange(1, 40)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
