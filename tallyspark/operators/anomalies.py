@@ -97,7 +97,9 @@ def trailing_baseline(
         cm = cm.withColumn("total_spent_exact", F.col("total_spent").cast("decimal(38,6)"))
     w = Window.partitionBy(*keys, "category").orderBy("month").rowsBetween(-n, -1)
     in_order = Window.partitionBy(*keys, "category").orderBy("month")
-    t = _units(F.col("total_spent_exact"))
+    # An exact sum leaves out amounts too large for it, each of many units. Doubles decide about such months.
+    whole = F.abs(F.col("total_spent") - F.col("total_spent_exact").cast("double")) < 1
+    t = F.when(whole, _units(F.col("total_spent_exact")))
     scored = cm.select(
         *keys,
         "month",

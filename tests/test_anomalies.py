@@ -138,3 +138,11 @@ def test_spikes_at_any_size(spark):
     last = anomalies.trailing_baseline(months, with_flag=True).where("month = '2024-04-01'").collect()
     assert {r["category"] for r in last if r["is_spike"]} == {f"c{b:g}" for b in bases}
     assert all(r["rolling_std"] > 0 and r["threshold"] > 0 for r in last)
+
+
+def test_months_that_mix_ordinary_and_huge_amounts(spark):
+    rows = monthly_category_rows("Travel", [100, 110, 90, 5]) + monthly_category_rows("Travel", [1e21], months=[4])
+    assert [(r.month, r.total_spent) for r in _spikes(spark, rows)] == [(dt.date(2024, 4, 1), 1e21)]
+    # In the baseline, the huge amount keeps an ordinary month from being a spike.
+    rows = monthly_category_rows("Travel", [10, 5, 12, 100]) + monthly_category_rows("Travel", [1e21], months=[2])
+    assert _spikes(spark, rows) == []
