@@ -42,7 +42,8 @@ TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF TH
 ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
-#: label, text. A label may have several texts: the full licence and the usual notices.
+#: label, text. A label may have several texts: the full licence, or passages that mark a long one, and the
+#: usual notices.
 TEMPLATES = (
     ("mit", """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -91,6 +92,49 @@ License, or (at your option) any later version.
     ("mpl", """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""),
+    ("apache", """
+Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual,
+worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare
+Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such
+Derivative Works in Source or Object form.
+"""),
+    ("gpl", """
+The act of running the Program is not restricted, and the output from the Program is covered only if its
+contents constitute a work based on the Program (independent of having been made by running the Program).
+"""),
+    ("gpl", """
+To "convey" a work means any kind of propagation that enables other parties to make or receive copies. Mere
+interaction with a user through a computer network, with no transfer of a copy, is not conveying.
+"""),
+    ("lgpl", """
+The act of running a program using the Library is not restricted, and output from such a program is covered
+only if its contents constitute a work based on the Library (independent of the use of the Library in a tool
+for writing it).
+"""),
+    ("lgpl", """
+This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of
+the GNU General Public License, supplemented by the additional permissions listed below.
+"""),
+    ("mpl", """
+Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: (a) under intellectual
+property rights (other than patent or trademark) Licensable by such Contributor to use, reproduce, make
+available, modify, display, perform, distribute, and otherwise exploit its Contributions, either on an
+unmodified basis, with Modifications, or as part of a Larger Work
+"""),
+    ("cc-by", """
+If You Share Adapted Material You produce, the Adapter's License You apply must not prevent recipients of the
+Adapted Material from complying with this Public License.
+"""),
+    ("cc-by-nc", """
+NonCommercial means not primarily intended for or directed towards commercial advantage or monetary
+compensation. For purposes of this Public License, the exchange of the Licensed Material for other material
+subject to Copyright and Similar Rights by digital file-sharing or similar means is NonCommercial provided
+there is no payment of monetary compensation in connection with the exchange.
+"""),
+    ("cc-by-sa", """
+The Adapter's License You apply must be a Creative Commons license with the same License Elements, this
+version or later, or a BY-SA Compatible License.
 """),
     ("unlicense", """
 This is free and unencumbered software released into the public domain. Anyone is free to copy,
