@@ -208,16 +208,39 @@ def chat_trees(conversations: DataFrame, ranks_file: str) -> tuple[DataFrame, Da
     return laid_out, paths
 
 
-def read_chats(nodes: DataFrame, paths: DataFrame) -> DataFrame:
+def _with_learned_text(nodes: DataFrame, ranks_file: str) -> DataFrame:
+    """``chain_id, at, formatted, loss_text``: what the tokens to learn say, null where there are none."""
+    with open(ranks_file, "rb") as f:
+        ranks = nodes.sparkSession.sparkContext.broadcast(f.read())
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TextEncoder(ranks.value)
+        for batch in batches:
+            masks = zip(batch.column("ids"), batch.column("loss_begin").to_pylist(), batch.column("loss_end").to_pylist())
+            texts = [None if begin is None else encoder.decode(ids.as_py()[4 * begin : 4 * end]) for ids, begin, end in masks]
+            kept = [batch.column(name) for name in ("chain_id", "at", "formatted")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.binary())], names=["chain_id", "at", "formatted", "loss_text"])
+
+    kind = nodes.schema["chain_id"].dataType.simpleString()
+    read = nodes.select("chain_id", "at", "formatted", "ids", "loss_begin", "loss_end")
+    return read.mapInArrow(decode, f"chain_id {kind}, at int, formatted string, loss_text binary")
+
+
+def read_chats(nodes: DataFrame, paths: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Read conversations back from their trees: ``conv_id, turns``.
 
     ``turns`` lists ``struct<at, role, text, learned, chars>`` in order; ``chars`` is the length of the turn as
-    formatted.
+    formatted. With ``ranks_file``, the vocabulary's rank file, the text of a learned turn is decoded from the
+    tokens under its loss mask.
     """
     role, text = read_turn(F.col("formatted"))
+    learned = F.col("loss_begin").isNotNull()
+    if ranks_file:
+        nodes, learned = _with_learned_text(nodes, ranks_file), F.col("loss_text").isNotNull()
+        text = F.when(learned, unescaped(F.col("loss_text").cast("string"))).otherwise(text)
     spoken = nodes.select(
         "chain_id", "at", role.alias("role"), text.alias("text"),
-        F.col("loss_begin").isNotNull().alias("learned"), F.length("formatted").alias("chars"),
+        learned.alias("learned"), F.length("formatted").alias("chars"),
     )
     # A conversation is its own chain, and what it shares of others.
     above = paths.select("conv_id", F.inline("path")).where("chain_id != conv_id")

@@ -137,7 +137,7 @@ def chat_report(conversations: DataFrame) -> DataFrame:
     nodes = written(nodes, "chat-trees")
     said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     learned = F.array_join(F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: t["text"]), "")
-    return read_chats(nodes, chats).select(
+    return read_chats(nodes, chats, ranks_file()).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),

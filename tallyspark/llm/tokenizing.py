@@ -50,6 +50,10 @@ class TextEncoder:
             known[word] = self._ids(" " + word)
         return self._ids(first) + b"".join(map(known.__getitem__, words))
 
+    def decode(self, ids: bytes) -> bytes:
+        """The UTF-8 text of packed ids."""
+        return self.encoding.decode_bytes(np.frombuffer(ids, dtype="<u4").tolist())
+
 
 def token_pieces(docs: DataFrame, ranks_file: str, most: int = 1024, end_id: int = END_ID) -> DataFrame:
     """Encode ``docs`` (``doc_id, text``) and cut them into pieces of at most ``most`` tokens.

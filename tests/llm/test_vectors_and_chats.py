@@ -84,6 +84,19 @@ def test_chats_share_beginnings_and_read_back(spark):
         assert (n["loss_begin"] is not None) == n["formatted"].startswith("<|turn|>assistant")
 
 
+def test_learned_texts_are_read_from_under_the_mask(spark):
+    # Made-up turns.
+    rows = [(1, 0, "user", "Say it"), (1, 1, "assistant", "é <|end|> \\ two  words"), (2, 0, "assistant", "")]
+    nodes, paths = chat_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), RANKS)
+
+    def texts(nodes):
+        return {r["conv_id"]: [t["text"] for t in r["turns"]] for r in read_chats(nodes, paths, RANKS).collect()}
+
+    assert texts(nodes) == {1: ["Say it", rows[1][3]], 2: [""]}
+    wrong = texts(nodes.withColumn("loss_end", F.col("loss_end") + 1))
+    assert wrong[1][0] == "Say it" and wrong[1][1] != rows[1][3] and wrong[2] != [""]
+
+
 def test_chat_trees_are_laid_out_depth_first(spark):
     # Made-up turns of two letters, so that many chats branch off each other.
     rng = np.random.default_rng(8)
