@@ -8,6 +8,7 @@ every shard with a beam of the nearest vectors found so far, and the best of all
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from tallyspark.llm.storage import written
 from tallyspark.llm.vectors import best_of_all, best_rows, products, usable_vectors
 
+#: Queries that walk a shard's graph in one task, about.
+BLOCK_QUERIES = 8192
+
 
 class VectorGraph:
     """Graph over the rows of ``points``; nearness is the inner product.
@@ -141,6 +145,13 @@ class VectorGraph:
             yield query, point, np.concatenate(score)
 
 
+def query_blocks(queries: DataFrame, shards: int) -> tuple[DataFrame, int]:
+    """Deal ``queries`` (``query_id, query``) into blocks, each of which goes to every shard; also the number of blocks."""
+    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    block = F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(blocks)).cast("int")
+    return queries.select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")), blocks
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, shard_rows: int = 8192) -> DataFrame:
     """The ``k`` vectors with the largest inner product found for each query.
 
@@ -151,18 +162,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, shard_row
     results if there are fewer candidates. The search is approximate: see the tests for its recall.
     """
     points = written(usable_vectors(vectors, zero=False), "vectors")
-    shards = -(-points.count() // shard_rows)
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(max(shards, 1)))
-    queries = points.where(is_query).select(
-        F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-        F.explode(F.sequence(F.lit(0), F.lit(max(shards, 1) - 1))).alias("shard"),
-    )
+    shards = max(1, -(-points.count() // shard_rows))
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
+    asking = points.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    queries, blocks = query_blocks(asking, shards)
+
+    def build(own: pd.DataFrame) -> pd.DataFrame:
+        graph = VectorGraph(np.stack(own["vector"]).astype(np.float64))
+        return pd.DataFrame({"shard": own["shard"].iloc[:1], "graph": [pickle.dumps((own["vec_id"].to_numpy(), graph))]})
+
+    # Each graph is built once, and read by the tasks of all blocks.
+    graphs = points.withColumn("shard", shard).groupBy("shard").applyInPandas(build, "shard int, graph binary")
+    copies = written(graphs, "vector-graphs").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(asked: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         parts = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(asked) and len(own):
-            ids, query_ids = own["vec_id"].to_numpy(), asked["query_id"].to_numpy()
-            graph = VectorGraph(np.stack(own["vector"]).astype(np.float64))
+            ids, graph = pickle.loads(own["graph"].iloc[0])
+            query_ids = asked["query_id"].to_numpy()
             for query, point, score in graph.search(np.stack(asked["query"]).astype(np.float64)):
                 other = query_ids[query] != ids[point]
                 query, point, score = query_ids[query[other]], ids[point[other]], score[other]
@@ -171,8 +188,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, shard_row
         return pd.concat(parts[1:] or parts)
 
     found = (
-        queries.groupBy("shard")
-        .cogroup(points.withColumn("shard", shard.cast("int")).groupBy("shard"))
+        queries.groupBy("shard", "block")
+        .cogroup(copies.groupBy("shard", "block"))
         .applyInPandas(search, "query_id long, vec_id long, score double")
     )
     return best_of_all(found, k)

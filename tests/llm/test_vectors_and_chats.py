@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.chat_tree import chat_trees, read_chats
 from tallyspark.llm.vector_cells import highest_products
-from tallyspark.llm.vector_graph import nearest_vectors
+from tallyspark.llm.vector_graph import nearest_vectors, query_blocks
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 SCHEMA = "vec_id long, vector array<double>"
@@ -48,6 +48,22 @@ def test_graph_search_finds_nearly_all_neighbours(spark):
     assert found["query_id"].nunique() == 150 and hits / 1500 >= 0.9
 
 
+def test_blocks_of_queries_are_bounded_and_find_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, p.tolist()) for i, p in enumerate(rng.normal(size=(1200, 8)))]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+
+    def found():
+        return sorted(map(tuple, nearest_vectors(vectors, F.col("vec_id") % 4 == 0, k=5, shard_rows=600).collect()))
+
+    whole = found()
+    monkeypatch.setattr("tallyspark.llm.vector_graph.BLOCK_QUERIES", 50)
+    assert found() == whole and len(whole) == 1500
+    queries = vectors.where("vec_id % 4 = 0").toDF("query_id", "query")
+    sizes = [r["count"] for r in query_blocks(queries, 2)[0].groupBy("shard", "block").count().collect()]
+    assert sum(sizes) == 600 and max(sizes) < 100
+
+
 def test_few_or_no_vectors(spark):
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], SCHEMA)
     for search in (nearest_vectors, highest_products):
