@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from tallyspark.llm.storage import written
 from tallyspark.llm.vectors import best_of_all, best_rows, usable_vectors
 
-#: Queries in a group, and vectors that are compared with them at once.
+#: Queries in a group or a slice of a large one, and vectors that are compared with them at once.
 GROUP_QUERIES, PART_ROWS = 1024, 10_000
 
+#: What is compared in one task: a slice of a group's queries with a part of its data.
+TASK = ["number", "slice", "part"]
+
 
 def _nearest_pivot(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     """Add each vector's ``cell``, its distance from the pivot and its length."""
@@ -76,6 +79,37 @@ def needed_cells(pivots: np.ndarray, cells: pd.DataFrame, group: np.ndarray, k:
     return found
 
 
+def dealt_out(
+    placed: DataFrame, cells: pd.DataFrame, group: np.ndarray, needed: dict[int, np.ndarray]
+) -> tuple[DataFrame, DataFrame]:
+    """The queries and the data of each task.
+
+    Each group's share of the data is dealt out in parts. Its queries go to all of them, in slices where
+    a cell full of near copies makes the group large.
+    """
+    routes, homes = [], []
+    for number, own in needed.items():
+        home = np.flatnonzero(group == number)
+        parts = int(-(-cells["n"].to_numpy()[own].sum() // PART_ROWS))
+        slices = max(1, int(-(-cells["queries"].to_numpy()[home].sum() // GROUP_QUERIES)))
+        routes += [(int(cell), number, parts, slices) for cell in own]
+        homes += [(int(cell), number, parts, slices) for cell in home]
+    spark, kinds = placed.sparkSession, "cell int, number int, parts int, slices int"
+
+    def one_of(count: str, seed: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.col(count)).cast("int")
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    data = placed.join(spark.createDataFrame(routes, kinds), "cell").withColumn("part", one_of("parts", 0))
+    asked = placed.where("asks").join(spark.createDataFrame(homes, kinds), "cell").withColumn("slice", one_of("slices", 1))
+    return (
+        asked.withColumn("part", each_of("parts")).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), *TASK),
+        data.withColumn("slice", each_of("slices")).select("vec_id", "vector", *TASK),
+    )
+
+
 def highest_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """The ``k`` vectors with the largest inner product with each query, exactly.
 
@@ -99,20 +133,7 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     group = query_groups(pivots, cells["queries"].to_numpy(), GROUP_QUERIES)
     needed = needed_cells(pivots, cells, group, k)
 
-    # Each group's share of the data is dealt out in parts, and its queries go to all of them.
-    routes, homes = [], []
-    for number, own in needed.items():
-        parts = int(-(-cells["n"].to_numpy()[own].sum() // PART_ROWS))
-        routes += [(int(cell), number, parts) for cell in own]
-        homes += [(int(cell), number, parts) for cell in np.flatnonzero(group == number)]
-    spark = vectors.sparkSession
-    kinds = "cell int, number int, parts int"
-    data = placed.join(spark.createDataFrame(routes, kinds), "cell").withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-    )
-    queries = placed.where("asks").join(spark.createDataFrame(homes, kinds), "cell").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    )
+    asked, data = dealt_out(placed, cells, group, needed)
 
     def solve(asked: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
@@ -132,10 +153,8 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 )
         return pd.concat(found[1:] or found)
 
-    key = ["number", "part"]
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), *key)
     found = (
-        asked.groupBy(*key).cogroup(data.select("vec_id", "vector", *key).groupBy(*key))
+        asked.groupBy(*TASK).cogroup(data.groupBy(*TASK))
         .applyInPandas(solve, "query_id long, vec_id long, score double")
     )
     return best_of_all(found, k)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyspark.llm.chat_tree import chat_trees, read_chats
-from tallyspark.llm.vector_cells import highest_products
+from tallyspark.llm.vector_cells import dealt_out, highest_products
 from tallyspark.llm.vector_graph import nearest_vectors, query_blocks
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -34,6 +34,25 @@ def test_exact_products_with_ties_and_copies(spark):
     assert by_query == {q: best(points, q, 4) for q in range(0, 601, 50)}
 
 
+def test_queries_of_a_large_cell_are_sliced(spark, monkeypatch):
+    monkeypatch.setattr("tallyspark.llm.vector_cells.GROUP_QUERIES", 20)
+    sizes = []
+
+    def watched(*args):
+        asked, data = dealt_out(*args)
+        sizes.extend(r["count"] for r in asked.groupBy("number", "slice", "part").count().collect())
+        return asked, data
+
+    monkeypatch.setattr("tallyspark.llm.vector_cells.dealt_out", watched)
+    points = {i: [3.0, 3.0, 3.0] if i < 400 else [float(i % 7), float(i % 11), 1.0] for i in range(600)}
+    found = highest_products(spark.createDataFrame(list(points.items()), SCHEMA), F.col("vec_id") % 2 == 0, k=3)
+    by_query = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        by_query.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert by_query == {q: best(points, q, 3) for q in range(0, 600, 2)}
+    assert sum(sizes) == 300 and max(sizes) < 50
+
+
 def test_graph_search_finds_nearly_all_neighbours(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(3000, 24))
