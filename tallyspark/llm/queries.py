@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.byte_tokens import decode_tokens, encode_texts
 from tallyspark.llm.chat_tree import chat_trees, read_chats
 from tallyspark.llm.language_id import learn_languages, tell_languages
 from tallyspark.llm.license_scan import scan_licences
@@ -131,6 +132,14 @@ def ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's tokens, and of the bytes that they decode to."""
+    encoded = encode_texts(read_table(spark, folder, "documents", ("doc_id", "text")), ranks_file())
+    return decode_tokens(encoded.select("doc_id", "n_tokens", "ids"), ranks_file()).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def chat_report(conversations: DataFrame) -> DataFrame:
     """Format conversations as trees, read them back, and give digests of what each one says."""
     nodes, chats = chat_trees(conversations, ranks_file())
