@@ -24,6 +24,7 @@ from tallyspark.llm.storage import written
 from tallyspark.llm.tokenizing import token_pieces
 from tallyspark.llm.vector_cells import highest_products
 from tallyspark.llm.vector_graph import nearest_vectors
+from tallyspark.llm.whitening import whiten_vectors
 from tallyspark.sources.tables import read_table
 
 
@@ -127,6 +128,18 @@ def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("score", F.col("score").cast("long"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 16 leading principal components, in steps of 1/64 per entry."""
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    white = whiten_vectors(_embeddings(spark, folder).where(finite).select("vec_id", steps.alias("x")), k=16)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return white.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "part.whitened", "part.explained", "identity_error",
+    )
+
+
 def ranks_file() -> str:
     """The rank file of the vocabulary that documents and conversations are encoded with."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
