@@ -19,6 +19,7 @@ from tallyspark.llm.line_runs import drop_repeated_runs
 from tallyspark.llm.near_duplicates import near_duplicate_groups
 from tallyspark.llm.packing import pack_pieces
 from tallyspark.llm.secret_scan import scan_secrets
+from tallyspark.llm.source_divergence import audit_sources
 from tallyspark.llm.source_mix import mix_sources
 from tallyspark.llm.storage import written
 from tallyspark.llm.tokenizing import token_pieces
@@ -55,6 +56,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the vocabulary of each source lies from other sources of its language, and which terms it favours."""
+    return audit_sources(read_table(spark, folder, "documents", ("lang", "source", "text")))
+
+
 def licence_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which licences each document names or holds, and where."""
     found = scan_licences(read_table(spark, folder, "documents", ("doc_id", "text")))
