@@ -22,9 +22,9 @@ from tokenizers import Tokenizer
 #: How the vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: No token reaches over these places, whatever stands around them: a single space between two words,
-#: and, within words too long to handle at once, a letter after a mark.
-WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
+#: No token reaches over these places, whatever stands around them: a single space between two words, a mark or
+#: line break after a letter, and, within words too long to handle at once, a letter after a mark.
+WORD_STARTS = re.compile(r"(?<=\S)(?= \S)|(?<=[^\W_])(?=[,.;:!?\n])")
 AFTER_MARKS = re.compile(r"(?<=[,.;:!?、。，！？])(?=[^\W\d_])")
 LONG_WORD = 10_000
 
@@ -91,7 +91,7 @@ def _words(text: str) -> list[str]:
 class WordEncoder:
     """Encodes texts word by word, and keeps the tokens of up to ``most`` words seen before."""
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, most: int = 300_000):
         self.tokenizer, self.most = tokenizer, most
         self._forget()
 
@@ -141,7 +141,7 @@ class WordEncoder:
         return np.split(found, before[text_words[1:-1]])
 
 
-def _batches_of_texts(batch: pa.RecordBatch, characters: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+def _batches_of_texts(batch: pa.RecordBatch, characters: int = 500_000) -> Iterator[tuple[int, list[str]]]:
     """The texts of a batch, null ones as empty, in runs of a bounded length (or one long text)."""
     texts, size, first = [], 0, 0
     for row, value in enumerate(batch.column("text")):
