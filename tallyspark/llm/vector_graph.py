@@ -55,6 +55,7 @@ class VectorGraph:
             batch = order[done : done + min(done, 512)]
             self._insert(batch)
             done += len(batch)
+        self._adopt_unreachable()
         self.members = np.argsort(self.owner, kind="stable")
         self.sizes = np.bincount(self.owner, minlength=n)
         self.begins = np.cumsum(self.sizes) - self.sizes
@@ -79,6 +80,21 @@ class VectorGraph:
         back[np.repeat(np.arange(len(nodes)), times)[near], place[near]] = source[near]
         self.edges[nodes] = self._pruned(nodes, np.column_stack([self.edges[nodes], back]))
 
+    def _adopt_unreachable(self) -> None:
+        """Hand vectors that no walk reaches, since pruning cut all edges to them, to the nearest one that it does reach."""
+        reached = np.zeros(len(self.points) + 1, dtype=bool)
+        reached[[self.entry, -1]] = True
+        step = np.array([self.entry])
+        while len(step):
+            step = np.unique(self.edges[step])
+            step = step[~reached[step]]
+            reached[step] = True
+        lost = np.flatnonzero(~reached[:-1] & (self.owner == np.arange(len(self.points))))
+        for start in range(0, len(lost), 128):
+            own = lost[start : start + 128]
+            self.owner[own] = self._walk(self.points[own])[0][:, 0]
+        self.owner = self.owner[self.owner]
+
     def _pruned(self, nodes: np.ndarray, found: np.ndarray) -> np.ndarray:
         """The neighbours to keep for each node, out of those ``found`` (-1: none)."""
         rows = np.arange(len(nodes))
@@ -109,13 +125,16 @@ class VectorGraph:
         beam[:, 0] = self.entry
         away[:, 0] = ((queries - self.points[self.entry]) ** 2).sum(axis=1)
         fresh = beam >= 0
+        place = np.arange(min(steps_at_once, self.beam) * self.degree)
+        last = np.zeros(seen.shape, dtype=np.int32)
         while fresh.any():
             # The beam is in order, so the first fresh places are the nearest ones.
             step = np.argsort(~fresh, axis=1, kind="stable")[:, :steps_at_once]
             going = fresh[rows, step]
             fresh[rows, step] = False
             near = np.where(going[:, :, None], self.edges[beam[rows, step]], -1).reshape(n, -1)
-            new = ~seen[rows, near]
+            last[rows, near] = place  # nodes that share a neighbour list it once
+            new = ~seen[rows, near] & (last[rows, near] == place)
             seen[rows, near] = True
             near = np.where(new, near, -1)
             gap = np.full(near.shape, np.inf, dtype=np.float32)

@@ -8,8 +8,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyspark.llm.chat_tree import chat_trees, read_chats
+from tallyspark.llm.queries import nearest_neighbours
 from tallyspark.llm.vector_cells import dealt_out, highest_products
-from tallyspark.llm.vector_graph import nearest_vectors, query_blocks
+from tallyspark.llm.vector_graph import VectorGraph, nearest_vectors, query_blocks
+from tests.conftest import table_folder
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 SCHEMA = "vec_id long, vector array<double>"
@@ -63,6 +65,7 @@ def test_graph_search_finds_nearly_all_neighbours(spark):
     np.fill_diagonal(scores, -np.inf)
     for query, own in found.groupby("query_id"):
         assert own["rank"].tolist() == list(range(1, 11)) and query not in set(own["vec_id"])
+        assert own["vec_id"].nunique() == 10
         hits += (own["score"] >= np.sort(scores[query])[-10] - 1e-9).sum()
     assert found["query_id"].nunique() == 150 and hits / 1500 >= 0.9
 
@@ -83,6 +86,28 @@ def test_blocks_of_queries_are_bounded_and_find_the_same(spark, monkeypatch):
     assert sum(sizes) == 600 and max(sizes) < 100
 
 
+def test_walks_reach_every_vector_once():
+    rng = np.random.default_rng(9)
+    for n in [*range(2, 21), 40, 60] * 5:
+        points = rng.integers(-3, 4, (n, int(rng.integers(1, 5)))).astype(float) * rng.choice([0.1, 1.0, 9.0], (n, 1))
+        for query, point, _ in VectorGraph(points).search(points):
+            assert sorted(zip(query.tolist(), point.tolist())) == [(q, p) for q in range(n) for p in range(n)]
+
+
+def test_embeddings_find_nearly_all_neighbours(spark):
+    folder = table_folder("sf0.1")
+    ids, vectors = zip(*spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect())
+    points, ids = np.array(vectors, float), np.array(ids)
+    found = nearest_neighbours(spark, folder).toPandas()
+    assert not found.duplicated(["query_id", "vec_id"]).any() and (found.groupby("query_id").size() == 20).all()
+    wanted = set()
+    for q in np.flatnonzero(ids % 20 == 0):
+        score = points @ points[q]
+        score[q] = -np.inf
+        wanted |= {(ids[q], i) for i in ids[np.argsort(-score)[:20]]}
+    assert len(wanted & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(wanted)
+
+
 def test_few_or_no_vectors(spark):
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5])], SCHEMA)
     for search in (nearest_vectors, highest_products):
