@@ -115,17 +115,18 @@ class VectorGraph:
             left[rows, best] = np.inf
         return kept
 
-    def _walk(self, queries: np.ndarray, steps_at_once: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    def _walk(self, queries: np.ndarray, width: int | None = None, steps_at_once: int = 4) -> tuple[np.ndarray, np.ndarray]:
         """Walk towards each query; returns the beams, nearest first, and their distances."""
+        width = width or self.beam
         n, rows = len(queries), np.arange(len(queries))[:, None]
         seen = np.zeros((n, len(self.points) + 1), dtype=bool)  # the last is for missing edges
         seen[:, [self.entry, -1]] = True
-        beam = np.full((n, self.beam), -1, dtype=np.int32)
-        away = np.full((n, self.beam), np.inf, dtype=np.float32)
+        beam = np.full((n, width), -1, dtype=np.int32)
+        away = np.full((n, width), np.inf, dtype=np.float32)
         beam[:, 0] = self.entry
         away[:, 0] = ((queries - self.points[self.entry]) ** 2).sum(axis=1)
         fresh = beam >= 0
-        place = np.arange(min(steps_at_once, self.beam) * self.degree)
+        place = np.arange(min(steps_at_once, width) * self.degree)
         last = np.zeros(seen.shape, dtype=np.int32)
         while fresh.any():
             # The beam is in order, so the first fresh places are the nearest ones.
@@ -141,16 +142,19 @@ class VectorGraph:
             owner, at = np.nonzero(new)
             gap[owner, at] = ((queries[owner] - self.points[near[owner, at]]) ** 2).sum(axis=1)
             both, far = np.column_stack([beam, near]), np.column_stack([away, gap])
-            best = np.argsort(far, axis=1, kind="stable")[:, : self.beam]
+            best = np.argsort(far, axis=1, kind="stable")[:, :width]
             fresh = np.column_stack([fresh, new])[rows, best]
             beam, away = both[rows, best], far[rows, best]
         return beam, away
 
     def search(self, queries: np.ndarray, at_once: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For blocks of queries: number of the query, point found, and their inner product."""
+        """For blocks of queries: number of the query, point found, and their inner product.
+
+        Queries keep twice as many vectors on their way as those that join the graph.
+        """
         padded = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
         for start in range(0, len(padded), at_once):
-            beam, _ = self._walk(padded[start : start + at_once])
+            beam, _ = self._walk(padded[start : start + at_once], width=2 * self.beam)
             query, place = np.nonzero(beam >= 0)
             found = beam[query, place]
             sizes = self.sizes[found]
