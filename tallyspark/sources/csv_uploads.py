@@ -42,52 +42,40 @@ def split_fields(line: Column | str) -> Column:
     return F.transform(raw, unquote)
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Lines cut into ``fields``; ``empty`` tells lines without any text."""
     return lines.select(
-        "file_id", "account_id", "file_name", "line_no", "line", split_fields("line").alias("fields")
+        "file_id", "account_id", "file_name", "line_no", (F.col("line") == "").alias("empty"), split_fields("line").alias("fields")
     )
 
 
-def _file_verdicts(split: DataFrame) -> DataFrame:
-    """One row per file: header positions of the required columns and the verdict."""
-    header = split.where(F.col("line_no") == 1).select(
-        "file_id",
-        F.size("fields").alias("n_header"),
-        *[(F.array_position("fields", name)).cast("int").alias(f"pos_{name}") for name in REQUIRED_COLUMNS],
-    )
+def file_verdicts(split: DataFrame) -> DataFrame:
+    """One row per file: where its header has the required columns, and why it cannot be loaded, if so.
+
+    One aggregation over numbers alone, so that it combines within tasks and no file is gathered.
+    """
+    size, header = F.size("fields"), F.col("line_no") == 1
+    places = [F.max(F.when(header, F.array_position("fields", n))).cast("int").alias(f"pos_{n}") for n in REQUIRED_COLUMNS]
     files = split.groupBy("file_id").agg(
-        F.min_by("account_id", "line_no").alias("account_id"),
-        F.min_by("file_name", "line_no").alias("file_name"),
-    )
-    with_header = files.join(header, "file_id", "left")
-    missing = F.coalesce(
-        *[F.when(F.coalesce(F.col(f"pos_{n}"), F.lit(0)) == 0, F.lit(n)) for n in REQUIRED_COLUMNS]
-    )
-    long_lines = (
-        split.where(F.col("line_no") > 1)
-        .join(header.select("file_id", "n_header"), "file_id", "inner")
-        .where(F.size("fields") > F.col("n_header"))
-        .groupBy("file_id")
-        .agg(F.min("line_no").alias("bad_line"))
+        F.max("account_id").alias("account_id"), *places, F.max(F.when(header, size)).alias("n_header"), F.max(F.when(F.col("line_no") > 1, size)).alias("widest")
     )
-    verdict = with_header.withColumn("missing_column", missing).join(long_lines, "file_id", "left")
+    missing = F.coalesce(*[F.when(F.coalesce(F.col(f"pos_{n}"), F.lit(0)) == 0, F.lit(n)) for n in REQUIRED_COLUMNS])
     reason = F.when(F.col("missing_column").isNotNull(), F.lit("missing_column")).when(
-        F.col("bad_line").isNotNull(), F.lit("too_many_fields")
+        F.col("widest") > F.col("n_header"), F.lit("too_many_fields")
     )
-    return verdict.withColumn("reason", reason)
+    return files.withColumn("missing_column", missing).withColumn("reason", reason)
 
 
 def csv_header_check(lines: DataFrame) -> DataFrame:
     """One row per rejected file with the reason (``missing_column`` or ``too_many_fields``)."""
-    verdicts = _file_verdicts(_with_fields(lines))
-    return verdicts.where(F.col("reason").isNotNull()).select(
-        "file_id",
-        "account_id",
-        "file_name",
-        "reason",
-        "missing_column",
-        F.when(F.col("missing_column").isNull(), F.col("bad_line")).cast("int").alias("bad_line"),
-    )
+    split = with_fields(lines)
+    rejected = file_verdicts(split).where(F.col("reason").isNotNull()).drop("account_id")
+    too_long = (F.col("reason") == "too_many_fields") & (F.col("line_no") > 1) & (F.size("fields") > F.col("n_header"))
+    return split.join(rejected, "file_id").groupBy("file_id", "reason", "missing_column").agg(
+        F.min_by("account_id", "line_no").alias("account_id"),
+        F.min_by("file_name", "line_no").alias("file_name"),
+        F.min(F.when(too_long, F.col("line_no"))).cast("int").alias("bad_line"),
+    ).select(*HEADER_CHECK_COLUMNS)
 
 
 def csv_ingest(lines: DataFrame) -> DataFrame:
@@ -96,11 +84,14 @@ def csv_ingest(lines: DataFrame) -> DataFrame:
     Completely empty lines are skipped; a short line gives nulls for its missing fields;
     missing-value tokens become null and all other text is kept exactly.
     """
-    split = _with_fields(lines)
-    accepted = _file_verdicts(split).where(F.col("reason").isNull()).select(
-        "file_id", *[f"pos_{n}" for n in REQUIRED_COLUMNS]
-    )
-    data = split.where((F.col("line_no") > 1) & (F.col("line") != "")).join(accepted, "file_id", "inner")
+    split = with_fields(lines)
+    return data_rows(split, file_verdicts(split))
+
+
+def data_rows(split: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``csv_ingest`` from lines that are cut into fields already, and the verdicts on their files."""
+    accepted = verdicts.where(F.col("reason").isNull()).select("file_id", *[f"pos_{n}" for n in REQUIRED_COLUMNS])
+    data = split.where((F.col("line_no") > 1) & ~F.col("empty")).join(accepted, "file_id", "inner")
     return data.select(
         "file_id",
         "account_id",

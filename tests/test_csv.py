@@ -92,3 +92,34 @@ def test_a_quote_inside_a_field_is_text(spark):
     assert found == [
         ["2024-1-1", "5", "Food", '6" pipe'], ["", 'a, "b"', "", ""], ['"open', "x"], [""], ['a"b', 'c"d'],
     ]
+
+
+def test_folder_is_loaded_with_a_report_per_file(spark, scratch, monkeypatch):
+    import os
+    import uuid
+
+    from tallyspark.plans.csv_ledger import load_csv_files
+    from tallyspark.sources.csv_files import csv_file_lines
+
+    folder = os.path.join(scratch, f"csv-{uuid.uuid4().hex[:8]}")
+    for file_id, account, lines in FILES:
+        os.makedirs(f"{folder}/account_id={account}", exist_ok=True)
+        with open(f"{folder}/account_id={account}/file_id={file_id}.csv", "w", newline="") as fh:
+            fh.write("\r\n".join(lines))
+    # Made up: a file of many splits whose lines say their own numbers, a blank one, and one with a header alone.
+    many = ["date,amount,category,merchant"] + [f"2024-1-1,{i},Food,{'x' * (i % 50)}" for i in range(2, 3001)]
+    for file_id, text in ((5, "\n".join(many) + "\n"), (6, "\n"), (7, "amount,date,merchant,category")):
+        with open(f"{folder}/file_id={file_id}.csv", "w") as fh:
+            fh.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        report = {r.file_id: tuple(r)[1:] for r in load_csv_files(spark, folder, "folder_ledger").collect()}
+        numbered = csv_file_lines(spark, folder).where("file_id = 5 and line_no > 1").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert report == {
+        1: (7, "loaded", 6, 2), 2: (7, "missing_column", 0, 0), 3: (8, "too_many_fields", 0, 0), 4: (8, "loaded", 1, 1),
+        5: (None, "loaded", 2999, 2999), 6: (None, "missing_column", 0, 0), 7: (None, "loaded", 0, 0),
+    }
+    assert len(numbered) == 2999 and all(r.line.split(",")[1] == str(r.line_no) for r in numbered)
+    assert spark.table("folder_ledger").where("file_id = 5 and amount = line_no").count() == 2999
