@@ -5,7 +5,7 @@ month is the ``window`` immediately preceding *observed* months: skipped calenda
 not zeros, so a frame may span gaps, and the current month is excluded. A month is a spike
 when its total is strictly above ``mean + sigmas * sample_std`` of the baseline.
 
-The decision is made in exact arithmetic. With the totals x1..xn of a frame and the current total
+The decision is exact: doubles decide the clear cases, whole numbers those near the threshold. With the totals x1..xn of a frame and the current total
 t as whole numbers of the smallest unit::
 
     d = n*t - (x1 + .. + xn)                 (n times the excess over the mean)
@@ -55,24 +55,38 @@ def _units(c: Column) -> Column:
     return (c * F.lit(10**MONEY_SCALE)).cast(_UNITS)
 
 
-def _parts(c: Column) -> tuple[Column, Column]:
-    low = F.pmod(c, F.lit(_PART)).cast(_UNITS)
-    return ((c - low) / F.lit(_PART)).cast(_UNITS), low
+def _weighted_squares_positive(terms: list[tuple[int, Column]]) -> Column:
+    """Whether the sum of ``weight * value^2`` is above zero, exactly; null if a value is too large.
+
+    One fold over an array: written out term by term, the code that Spark generates would be too long to compile.
+    """
+    part, zero = F.lit(_PART), F.lit(Decimal(0)).cast(_UNITS)
 
+    def cut(c: Column) -> tuple[Column, Column]:
+        low = F.pmod(c, part).cast(_UNITS)
+        return ((c - low) / part).cast(_UNITS), low
 
-def _weighted_squares_positive(terms: list[tuple[int, Column]]) -> Column:
-    """Whether the sum of ``weight * value^2`` is above zero, exactly; null if a value is too large."""
-    sums = [F.lit(Decimal(0)).cast(_UNITS)] * 3
-    for weight, value in terms:
-        high, low = _parts(F.when(F.abs(value) < F.lit(_LARGEST), value))
-        w = F.lit(Decimal(weight)).cast(_UNITS)
-        products = (high * high, F.lit(Decimal(2)) * high * low, low * low)
-        sums = [(total + (w * x).cast(_UNITS)).cast(_UNITS) for total, x in zip(sums, products)]
-    high, middle, low = sums
-    carry, low = _parts(low)
-    carry, middle = _parts((middle + carry).cast(_UNITS))
-    high = (high + carry).cast(_UNITS)
-    return (high > 0) | ((high == 0) & ((middle > 0) | (low > 0)))
+    def in_parts(term: Column) -> Column:
+        high, low = cut(term["value"])
+        return F.struct(term["weight"].alias("weight"), high.alias("high"), low.alias("low"))
+
+    def add(sums: Column, term: Column) -> Column:
+        high, low, weight = term["high"], term["low"], term["weight"]
+        products = {"high": high * high, "middle": F.lit(Decimal(2)) * high * low, "low": low * low}
+        return F.struct(*((sums[name] + (weight * x).cast(_UNITS)).cast(_UNITS).alias(name) for name, x in products.items()))
+
+    def positive(sums: Column) -> Column:
+        carry, low = cut(sums["low"])
+        carry, middle = cut((sums["middle"] + carry).cast(_UNITS))
+        high = (sums["high"] + carry).cast(_UNITS)
+        return (high > 0) | ((high == 0) & ((middle > 0) | (low > 0)))
+
+    values = F.array(*(
+        F.struct(F.lit(Decimal(w)).cast(_UNITS).alias("weight"), F.when(F.abs(v) < F.lit(_LARGEST), v).cast(_UNITS).alias("value"))
+        for w, v in terms
+    ))
+    nothing = F.struct(zero.alias("high"), zero.alias("middle"), zero.alias("low"))
+    return F.aggregate(F.transform(values, in_parts), nothing, add, positive)
 
 
 def trailing_baseline(
@@ -129,8 +143,13 @@ def trailing_baseline(
     pairs = [(-int(factor * places), a - b) for i, a in enumerate(units) for b in units[:i]]
     exact_spike = (excess > 0) & _weighted_squares_positive([((n - 1) * places, excess), *pairs])
     threshold = mean + F.lit(float(sigmas)) * std
-    is_spike = F.when(flat, F.col("total_spent") > lo).otherwise(
-        F.coalesce(exact_spike, F.col("total_spent") > threshold)
+    # Doubles are wrong by far less than this. Only totals within it of the threshold need exact arithmetic.
+    unsure = F.greatest(F.abs("total_spent"), F.abs("_lo"), F.abs("_hi")) * (1e-9 * (1 + float(sigmas)))
+    above_threshold = F.col("total_spent") > threshold
+    is_spike = (
+        F.when(flat, F.col("total_spent") > lo)
+        .when(F.abs(F.col("total_spent") - threshold) > unsure, above_threshold)
+        .otherwise(F.coalesce(exact_spike, above_threshold))
     )
     out = scored.select(
         *keys,
