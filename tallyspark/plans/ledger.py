@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import cleaning, uploads
+from tallyspark.operators import cleaning, currency, labels, uploads
 from tallyspark.operators.reports import row_count
 from tallyspark.plans.catalog import ensure_table, overwrite_partitions, refresh_table
 from tallyspark.sources import tables
@@ -129,3 +129,21 @@ def merge_uploads(spark: SparkSession, name: str, entries: DataFrame, files: Dat
     merged = overwrite_partitions(spark, name, survivors.unionByName(additions), buckets)
     return merged.select(*cleaning.TRANSACTION_COLUMNS)
 
+
+def single_currency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly spending per category over all accounts, in US dollars at each day's exchange rate."""
+    return currency.spending_in_dollars(transactions(spark, root), tables.accounts(spark, root), tables.exchange_rates(spark, root))
+
+
+def unify_labels(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Store the ledger with one spelling per category and merchant; return what each spelling became.
+
+    Both steps read the cleaned ledger from its own table, so that raw lines are cleaned once.
+    """
+    cleaned = table_name("ledger_labels", root)
+    load_ledger(spark, root, cleaned).collect()
+    found = table_name("unified_labels", root)
+    refresh_table(labels.unified_labels(spark.table(cleaned)), found).collect()
+    unified = labels.with_unified_labels(spark.table(cleaned), spark.table(found))
+    refresh_table(unified, name or table_name("ledger_unified", root)).collect()
+    return spark.table(found)

@@ -216,3 +216,32 @@ SELECT p.file_id, p.current_file_id, p.account_id, coalesce(r.n, 0) AS removed_c
        CAST(coalesce(c.s, 0) - coalesce(o.s, 0) AS DOUBLE) AS total_change
 FROM pairs p LEFT JOIN removed r ON r.pair = p.file_id LEFT JOIN added a ON a.pair = p.file_id
      LEFT JOIN old_sum o ON o.pair = p.file_id LEFT JOIN cur_sum c ON c.pair = p.file_id"""
+
+SINGLE_CURRENCY_REPORT_SQL = f"""
+    WITH rates AS (
+        SELECT currency, rate_date, arg_max(usd_rate, rate_id) AS usd_rate FROM exchange_rates
+        WHERE usd_rate > 0 AND isfinite(usd_rate) GROUP BY ALL
+    ),
+    tx AS (
+        SELECT t.date, t.category, t.amount, a.currency FROM ({CLEAN_LEDGER_SQL}) t LEFT JOIN accounts a USING (account_id)
+    ),
+    priced AS (
+        SELECT tx.*, CASE WHEN tx.currency = 'USD' THEN 1 ELSE r.usd_rate END AS rate
+        FROM tx ASOF LEFT JOIN rates r ON tx.currency = r.currency AND tx.date >= r.rate_date
+    )
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, category, SUM(amount * rate) AS total_usd,
+           COUNT(rate) AS transaction_count, COUNT(*) - COUNT(rate) AS unconverted_count
+    FROM priced GROUP BY ALL"""
+
+# nfc_normalize, lower and the white space class state the same key as the job's Python function.
+UNIFY_LABELS_SQL = f"""
+    WITH spelled AS (
+        SELECT kind, label, COUNT(*) AS transaction_count
+        FROM (SELECT 'category' AS kind, category AS label FROM ({CLEAN_LEDGER_SQL})
+              UNION ALL SELECT 'merchant', merchant FROM ({CLEAN_LEDGER_SQL}))
+        GROUP BY ALL
+    ),
+    keyed AS (SELECT *, regexp_replace(lower(nfc_normalize(label)), '{_WS}+', ' ', 'g') AS key FROM spelled)
+    SELECT kind, label, first_value(label) OVER (PARTITION BY kind, key ORDER BY transaction_count DESC, label) AS unified,
+           transaction_count
+    FROM keyed"""

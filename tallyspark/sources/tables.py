@@ -22,6 +22,7 @@ LEDGER_FILE_COLUMNS = ("file_id", "account_id", "file_name", "uploaded_at", "dat
 ACCOUNT_COLUMNS = ("account_id", "account_name", "kind", "currency", "opened_on", "closed_on", "status")
 CSV_LINE_COLUMNS = ("file_id", "account_id", "file_name", "line_no", "line")
 SERIES_POINT_COLUMNS = ("series_id", "month", "total_spent")
+EXCHANGE_RATE_COLUMNS = ("rate_id", "currency", "rate_date", "usd_rate")
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -48,3 +49,7 @@ def csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def series_points(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "series_points", SERIES_POINT_COLUMNS)
+
+
+def exchange_rates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "exchange_rates", EXCHANGE_RATE_COLUMNS)

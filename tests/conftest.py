@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("accounts", "ledger_files", "ledger_entries", "csv_lines", "series_points")
+TABLES = ("accounts", "ledger_files", "ledger_entries", "csv_lines", "series_points", "exchange_rates")
 
 
 @pytest.fixture(scope="session")
