@@ -18,10 +18,9 @@ total evaluated at a daily date, not daily spend.
 from __future__ import annotations
 
 import math
-import signal
+import multiprocessing
 import sys
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -179,30 +178,53 @@ YEAR_DAYS = 365.25
 LEAST_SEASONAL_POINTS = 3
 
 
-class FitOverrun(Exception):
-    """A fit used up its time."""
+class FitStopped(Exception):
+    """A fit ran out of time, or its process ended."""
 
 
-@contextmanager
-def _time_limit(seconds: float | None) -> Iterator[None]:
-    """Raise ``FitOverrun`` inside the block once it has used ``seconds`` of processor time.
+class FitProcess:
+    """Calls ``fit`` in a process of its own, which is ended when a call takes more than ``seconds``.
 
-    Processor time makes the outcome independent of what else the machine does.
+    The time is that of the clock, so a fit that waits, or stays inside native code, is stopped too. One
+    process serves many calls; the next call after a stop starts another.
     """
-    if seconds is None:
-        yield
-        return
 
-    def stop(*_):
-        raise FitOverrun
-
-    before = signal.signal(signal.SIGPROF, stop)
-    signal.setitimer(signal.ITIMER_PROF, seconds)
-    try:
-        yield
-    finally:
-        signal.setitimer(signal.ITIMER_PROF, 0)
-        signal.signal(signal.SIGPROF, before)
+    def __init__(self, fit: Callable, seconds: float):
+        self.fit, self.seconds, self.process = fit, seconds, None
+
+    def _serve(self, pipe) -> None:
+        while True:
+            args, kwargs = pipe.recv()
+            try:
+                pipe.send((self.fit(*args, **kwargs), None))
+            except Exception as error:  # raised again where the call was made
+                pipe.send((None, error))
+
+    def __call__(self, *args, **kwargs):
+        if self.process is None:
+            context = multiprocessing.get_context("fork")
+            self.pipe, theirs = context.Pipe()
+            self.process = context.Process(target=self._serve, args=(theirs,), daemon=True)
+            self.process.start()
+            theirs.close()
+        try:
+            self.pipe.send((args, kwargs))
+            if not self.pipe.poll(self.seconds):
+                raise FitStopped(f"no result after {self.seconds} s")
+            result, error = self.pipe.recv()
+        except (FitStopped, EOFError, BrokenPipeError) as stopped:
+            self.close()
+            raise FitStopped(str(stopped)) from None
+        if error is not None:
+            raise error
+        return result
+
+    def close(self) -> None:
+        if self.process is not None:
+            self.process.kill()
+            self.process.join()
+            self.pipe.close()
+            self.process = None
 
 
 def fit_seasonal(
@@ -225,9 +247,11 @@ def fit_seasonal(
     with a period of 365.25 days; ridge penalties shrink hinges and seasonality. The default
     penalties and two harmonics were chosen by hiding the last three months of a few hundred
     monthly ledgers: heavier seasonal shrinkage cut the median absolute percentage error
-    from 0.37 to 0.30, where a plain line scores 0.30 and drift 0.41. The interval
-    is ``yhat +- z * sigma`` from the residuals. ``targets`` (dates) replaces the default
-    ``periods`` days after the history. Returns None when the fit is not finite.
+    from 0.37 to 0.30, where a plain line scores 0.30 and drift 0.41. The interval is
+    ``yhat +- z * sigma``. It widens with the horizon: to the scatter of the history, sigma adds what that scatter
+    leaves open about the curve, and further changes of trend, as frequent and large as those fitted.
+    ``targets`` (dates) replaces the default ``periods`` days after the history. Returns None when the fit
+    is not finite.
     """
     order = np.argsort(ds)
     days = ds[order].astype("datetime64[D]").astype(np.int64).astype(float)
@@ -261,13 +285,19 @@ def fit_seasonal(
         [np.zeros(2), np.full(len(cps), changepoint_penalty), np.full(2 * harmonics, seasonality_penalty)]
     )
     target = values / scale
-    beta = np.linalg.solve(x.T @ x + np.diag(penalty), x.T @ target)
+    normal = x.T @ x + np.diag(penalty)
+    beta = np.linalg.solve(normal, x.T @ target)
     resid = target - x @ beta
-    hat = x @ np.linalg.solve(x.T @ x + np.diag(penalty), x.T)
-    dof = max(n - float(np.trace(hat)), 1.0)
-    sigma = math.sqrt(float(resid @ resid) / dof) * scale
-    yhat = design(future) @ beta * scale
-    if not (np.all(np.isfinite(yhat)) and math.isfinite(sigma)):
+    hat = x @ np.linalg.solve(normal, x.T)
+    scatter = float(resid @ resid) / max(n - float(np.trace(hat)), 1.0)
+    ahead = design(future)
+    curve = ((x @ np.linalg.solve(normal, ahead.T)) ** 2).sum(axis=0)
+    changes = beta[2 : 2 + len(cps)]
+    horizon = np.maximum((future - days[-1]) / span, 0.0)
+    trend = float(changes @ changes) / changepoint_range * horizon**3 / 3
+    sigma = np.sqrt(scatter * (1 + curve) + trend) * scale
+    yhat = ahead @ beta * scale
+    if not (np.all(np.isfinite(yhat)) and np.all(np.isfinite(sigma))):
         return None
     fut_dates = future.astype(np.int64).astype("datetime64[D]")
     return fut_dates, yhat, yhat - interval_z * sigma, yhat + interval_z * sigma
@@ -288,8 +318,9 @@ def seasonal_forecast(
     one element per observed month, so a row stays small), and ``mapInPandas`` fits the
     series of a whole Arrow batch in one Python call. Series shorter than ``min_points`` (three
     at least) and those with a non-finite or singular fit produce no rows, so a caller can fall
-    back per series. So do those whose fit is stopped after ``timeout_seconds`` of processor
-    time. ``fit`` is the model, called like ``fit_seasonal``.
+    back per series. So do those whose fit is stopped after ``timeout_seconds``, by the clock.
+    ``fit`` is the model, called like ``fit_seasonal``; it fails by returning None or raising an
+    ``ArithmeticError``, ``ValueError`` or ``LinAlgError``.
     """
     periods = _check_periods(periods)
     key_list = list(keys)
@@ -306,35 +337,42 @@ def seasonal_forecast(
     )
     need = max(int(min_points), LEAST_SEASONAL_POINTS)
 
+    def fit_batch(run, pdf):
+        out = {c: [] for c in key_list}
+        ds_out, yhat_out, lo_out, hi_out = [], [], [], []
+        for i in range(len(pdf)):
+            days = np.asarray(pdf["days"].iat[i], dtype=np.int64)
+            values = np.asarray(pdf["values"].iat[i], dtype=float)
+            if len(days) < need or periods == 0:
+                continue
+            try:
+                result = run(days.astype("datetime64[D]"), values, periods, harmonics=harmonics)
+            except (ArithmeticError, ValueError, np.linalg.LinAlgError, FitStopped):
+                continue
+            if result is None:
+                continue
+            fut, yhat, lo, hi = result
+            for c in key_list:
+                out[c].extend([pdf[c].iat[i]] * len(fut))
+            ds_out.extend(pd.to_datetime(fut).date)
+            yhat_out.extend(yhat)
+            lo_out.extend(lo)
+            hi_out.extend(hi)
+        frame = pd.DataFrame({c: pd.Series(out[c], dtype=pdf[c].dtype) for c in key_list})
+        frame["ds"] = pd.Series(ds_out, dtype="object")
+        frame["yhat"] = pd.Series(yhat_out, dtype="float64")
+        frame["yhat_lower"] = pd.Series(lo_out, dtype="float64")
+        frame["yhat_upper"] = pd.Series(hi_out, dtype="float64")
+        return frame
+
     def fit_batches(batches):
-        for pdf in batches:
-            out = {c: [] for c in key_list}
-            ds_out, yhat_out, lo_out, hi_out = [], [], [], []
-            for i in range(len(pdf)):
-                days = np.asarray(pdf["days"].iat[i], dtype=np.int64)
-                values = np.asarray(pdf["values"].iat[i], dtype=float)
-                if len(days) < need or periods == 0:
-                    continue
-                try:
-                    with _time_limit(timeout_seconds):
-                        result = fit(days.astype("datetime64[D]"), values, periods, harmonics=harmonics)
-                except (np.linalg.LinAlgError, FitOverrun):
-                    continue
-                if result is None:
-                    continue
-                fut, yhat, lo, hi = result
-                for c in key_list:
-                    out[c].extend([pdf[c].iat[i]] * len(fut))
-                ds_out.extend(pd.to_datetime(fut).date)
-                yhat_out.extend(yhat)
-                lo_out.extend(lo)
-                hi_out.extend(hi)
-            frame = pd.DataFrame({c: pd.Series(out[c], dtype=pdf[c].dtype) for c in key_list})
-            frame["ds"] = pd.Series(ds_out, dtype="object")
-            frame["yhat"] = pd.Series(yhat_out, dtype="float64")
-            frame["yhat_lower"] = pd.Series(lo_out, dtype="float64")
-            frame["yhat_upper"] = pd.Series(hi_out, dtype="float64")
-            yield frame
+        run = fit if timeout_seconds is None else FitProcess(fit, timeout_seconds)
+        try:
+            for pdf in batches:
+                yield fit_batch(run, pdf)
+        finally:
+            if timeout_seconds is not None:
+                run.close()
 
     return packed.mapInPandas(fit_batches, out_ddl)
 
@@ -408,7 +446,8 @@ def backtest(series: DataFrame, keys: Keys = ("account_id",), holdout: int = 3,
             F.struct(F.lit("linear").alias("method"), linear.alias("yhat")),
         )).alias("p"),
     ).select(*key_list, "ds", "y", "n_train", "p.method", "p.yhat")
-    seasonal = _seasonal_at(train.join(fit.select(*key_list), key_list, "left_semi"), hidden, key_list)
+    seasonal = seasonal_at(train.join(fit.select(*key_list), key_list, "left_semi"), hidden, key_list)
+    seasonal = seasonal.withColumn("method", F.lit("seasonal"))
     seasonal = seasonal.join(fit.select(*key_list, "n_train"), key_list, "inner")
     both = preds.unionByName(seasonal.select(*key_list, "ds", "y", "n_train", "method", "yhat"))
     err = F.abs(F.col("yhat") - F.col("y"))
@@ -420,8 +459,30 @@ def backtest(series: DataFrame, keys: Keys = ("account_id",), holdout: int = 3,
     )
 
 
-def _seasonal_at(train: DataFrame, hidden: DataFrame, key_list: list[str]) -> DataFrame:
-    """Seasonal-model predictions at the hidden dates of each series."""
+def interval_check(series: DataFrame, keys: Keys = ("account_id",), hidden: int = 3, min_points: int = 15) -> DataFrame:
+    """How often the seasonal forecast's 80% bounds hold months that it has not seen.
+
+    Hides the last ``hidden`` points of each series that has ``min_points``. Returns one row per ``horizon`` (1 for
+    the first hidden point): ``hidden_months``, the share of them inside the bounds (a failed fit counts
+    as outside), and the mean width of the bounds.
+    """
+    whole = Window.partitionBy(*keys)
+    ranked = series.select(*keys, "ds", "y").withColumns({
+        "points": F.count(F.lit(1)).over(whole), "back": F.row_number().over(whole.orderBy(F.desc("ds")))
+    }).where(F.col("points") >= min_points)
+    shown, unseen = ranked.where(F.col("back") > hidden), ranked.where(F.col("back") <= hidden)
+    found = seasonal_at(shown, unseen, list(keys)).drop("y")
+    judged = unseen.join(found, [*keys, "ds"], "left")
+    inside = F.coalesce(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper")), F.lit(False))
+    return judged.groupBy((F.lit(hidden + 1) - F.col("back")).cast("int").alias("horizon")).agg(
+        F.count(F.lit(1)).alias("hidden_months"),
+        F.avg(inside.cast("double")).alias("inside_share"),
+        F.avg(F.col("yhat_upper") - F.col("yhat_lower")).alias("mean_width"),
+    )
+
+
+def seasonal_at(train: DataFrame, hidden: DataFrame, key_list: list[str]) -> DataFrame:
+    """The seasonal forecast from ``train`` at the dates of ``hidden``, with its bounds and the hidden values."""
     def pack(df: DataFrame, name: str) -> DataFrame:
         points = F.struct(_epoch_days(F.col("ds")).cast("int").alias("d"), "y")
         return df.groupBy(*key_list).agg(F.sort_array(F.collect_list(points)).alias(name))
@@ -435,7 +496,8 @@ def _seasonal_at(train: DataFrame, hidden: DataFrame, key_list: list[str]) -> Da
     )
     key_fields = [f for f in train.schema.fields if f.name in key_list]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
-    out_ddl = key_ddl + ", ds date, y double, method string, yhat double"
+    columns = ["y", "yhat", "yhat_lower", "yhat_upper"]
+    out_ddl = key_ddl + ", ds date, " + ", ".join(f"{c} double" for c in columns)
 
     def predict(batches):
         for pdf in batches:
@@ -450,10 +512,8 @@ def _seasonal_at(train: DataFrame, hidden: DataFrame, key_list: list[str]) -> Da
                 if result is None:
                     continue
                 actual = np.asarray(pdf["target_values"].iat[i], dtype=float)
-                for d, a, yh in zip(pd.to_datetime(result[0]).date, actual, result[1]):
-                    rows.append([pdf[c].iat[i] for c in key_list] + [d, float(a), "seasonal", float(yh)])
-            yield pd.DataFrame(rows, columns=[*key_list, "ds", "y", "method", "yhat"]).astype(
-                {"y": "float64", "yhat": "float64"}
-            )
+                for day, *values in zip(pd.to_datetime(result[0]).date, actual, *result[1:]):
+                    rows.append([*(pdf[c].iat[i] for c in key_list), day, *values])
+            yield pd.DataFrame(rows, columns=[*key_list, "ds", *columns]).astype(dict.fromkeys(columns, "float64"))
 
     return joined.mapInPandas(predict, out_ddl)

@@ -3,6 +3,8 @@ incrementally maintained category-month rollup."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tallyspark.plans.ledger import (
     uploaded_since,
 )
 from tallyspark.plans.named_reports import run_named_report
+from tallyspark.session import fresh_folder
 from tallyspark.sources import tables
 
 ACCOUNT = ("account_id",)
@@ -198,3 +201,36 @@ def incremental_category_month_rollup(
     )
     overwrite_partitions(spark, name, merged, buckets)
     return spark.table(name).select(*key, as_double(F.col("spent_exact")).alias("total_spent"))
+
+
+def refresh_forecasts(
+    series: DataFrame, name: str, timeout_seconds: float = 45.0, periods: int = 30, fit: Callable = forecast.fit_seasonal
+) -> DataFrame:
+    """Forecast each account of ``series``, replace table ``name`` with the forecasts, and tell how each was made.
+
+    The table has ``account_id, ds, yhat, yhat_lower, yhat_upper``. An account whose ``fit`` fails, or runs longer than
+    ``timeout_seconds`` and is stopped, gets the drift forecast; the others keep theirs. Returns ``account_id,
+    n_points, forecast_days, method``; the method is ``none`` for accounts with a single month. Forecasts are
+    made once, since a second run could stop other fits than the first.
+    """
+    spark = series.sparkSession
+    seasonal = forecast.seasonal_forecast(series, ACCOUNT, periods, timeout_seconds=timeout_seconds, fit=fit)
+    folder = fresh_folder(spark, "forecasts")
+    forecast.forecast_with_fallback(series, ACCOUNT, periods, seasonal=seasonal).write.parquet(folder)
+    made = spark.read.parquet(folder)
+    refresh_table(made.drop("method"), name).collect()
+    days = made.groupBy("account_id").agg(F.count(F.lit(1)).alias("forecast_days"), F.min("method").alias("method"))
+    points = series.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_points"))
+    return points.join(days, "account_id", "left").fillna({"forecast_days": 0, "method": "none"})
+
+
+def forecast_refresh(spark: SparkSession, root: str, timeout_seconds: float = 45.0, name: str | None = None) -> DataFrame:
+    """Forecast and store every account's monthly spending, thirty days ahead; see ``refresh_forecasts``."""
+    monthly = reports.monthly_totals(transactions(spark, root), ACCOUNT)
+    return refresh_forecasts(forecast.monthly_series(monthly, ACCOUNT), name or table_name("forecasts", root), timeout_seconds)
+
+
+def forecast_interval_check(spark: SparkSession, root: str) -> DataFrame:
+    """How often the seasonal forecast's bounds hold each account's last three months, hidden from the fit."""
+    monthly = reports.monthly_totals(transactions(spark, root), ACCOUNT)
+    return forecast.interval_check(forecast.monthly_series(monthly, ACCOUNT))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tallyspark.operators import forecast, views
+from tallyspark.plans.jobs import refresh_forecasts
 
 SERIES_DDL = "k bigint, ds date, y double"
 
@@ -136,17 +137,45 @@ def test_fallback_per_series(spark):
     assert [r.yhat for r in out if r.k == 2] == drift_short
 
 
-def test_a_fit_that_overruns_falls_back_alone(spark):
-    def slow_for_small_values(ds, y, periods, harmonics):
+@pytest.mark.parametrize("way", ["busy", "asleep", "crashed", "failed"])
+def test_a_fit_that_is_stopped_or_fails_falls_back_alone(spark, way):
+    def hard_for_small_values(ds, y, periods, harmonics):
+        import os
+        import time
+
         while y[0] < 500:
-            pass
+            if way == "asleep":
+                time.sleep(1000)
+            elif way == "crashed":
+                os._exit(1)
+            elif way == "failed":
+                raise ValueError("made up")
         return forecast.fit_seasonal(ds, y, periods, harmonics)
 
-    slow = _series(spark, [("2024-01-01", 100), ("2024-02-01", 110), ("2024-03-01", 90)], key=2)
-    both = _planted(spark).unionByName(slow)
-    seasonal = forecast.seasonal_forecast(both, ("k",), timeout_seconds=0.5, fit=slow_for_small_values)
-    out = forecast.forecast_with_fallback(both, ("k",), seasonal=seasonal).collect()
-    assert {(r.k, r.method) for r in out} == {(1, "seasonal"), (2, "drift")}
+    hard = _series(spark, [("2024-01-01", 100), ("2024-02-01", 110), ("2024-03-01", 90)], key=2)
+    both = _planted(spark).unionByName(hard).unionByName(_series(spark, [("2024-01-01", 9)], key=3)).withColumnRenamed("k", "account_id")
+    made = refresh_forecasts(both, f"forecasts_{way}", timeout_seconds=2, fit=hard_for_small_values)
+    found = {r.account_id: (r.forecast_days, r.method) for r in made.collect()}
+    assert found == {1: (30, "seasonal"), 2: (30, "drift"), 3: (0, "none")}
+    stored = spark.table(f"forecasts_{way}")
+    assert stored.columns == ["account_id", "ds", "yhat", "yhat_lower", "yhat_upper"]
+    assert stored.where("yhat_lower <= yhat and yhat <= yhat_upper").count() == 60
+
+
+def test_bounds_widen_and_hold_most_hidden_months(spark):
+    # Made up: 60 series of a line, a yearly wave and noise.
+    rng = np.random.default_rng(7)
+    rows = []
+    for k in range(60):
+        level, slope = rng.uniform(500, 2000), rng.normal() * 10
+        for i in range(36):
+            noise = rng.normal() * 80
+            rows.append((k, dt.date(2021 + i // 12, i % 12 + 1, 1), float(level + slope * i + 100 * np.sin(i / 12 * 2 * np.pi) + noise)))
+    rows += [(99, dt.date(2024, i, 1), 5.0) for i in range(1, 13)]  # too short to be judged
+    found = forecast.interval_check(spark.createDataFrame(rows, "k long, ds date, y double"), ("k",)).orderBy("horizon").collect()
+    assert [(r.horizon, r.hidden_months) for r in found] == [(1, 60), (2, 60), (3, 60)]
+    assert 0.7 <= np.mean([r.inside_share for r in found]) <= 0.92
+    assert found[0].mean_width < found[1].mean_width < found[2].mean_width
 
 
 def test_two_points_get_the_bounds_of_the_drift_forecast(spark):
