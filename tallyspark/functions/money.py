@@ -29,14 +29,20 @@ def money_sum(amount: Column | str = "amount") -> Column:
     return F.sum(money(amount))
 
 
-def money_total(amount: str = "amount") -> Column:
-    """Sum of all amounts as a double, of any size and with any number of places.
+def money_rest(amount: str = "amount") -> Column:
+    """Sum, in doubles, of what ``money_sum`` leaves out: amounts too large for it, and places beyond its last."""
+    return F.sum(F.col(amount) - F.coalesce(money(amount).cast("double"), F.lit(0.0)))
 
-    What fits the fixed-point type is summed exactly; what it leaves of an amount (nothing, for
-    ordinary ones) is summed as doubles and added.
-    """
-    c, exact = F.col(amount), F.coalesce(money(amount).cast("double"), F.lit(0.0))
-    return F.coalesce(F.sum(money(amount)).cast("double"), F.lit(0.0)) + F.sum(c - exact)
+
+def whole_total(exact: Column | str, rest: Column | str) -> Column:
+    """The total as a double, from a ``money_sum`` and its ``money_rest``, which can be stored and added up apart."""
+    exact, rest = (F.col(c) if isinstance(c, str) else c for c in (exact, rest))
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + rest
+
+
+def money_total(amount: str = "amount") -> Column:
+    """Sum of all amounts as a double, of any size and with any number of places."""
+    return whole_total(money_sum(amount), money_rest(amount))
 
 
 def as_double(c: Column) -> Column:
@@ -49,5 +55,5 @@ def currency_label(value: Column | str) -> Column:
     Rounds half away from zero to cents; the minus sign follows the dollar sign.
     """
     c = F.col(value) if isinstance(value, str) else value
-    cents = F.round(money(c), 2)
-    return F.when(c.isNotNull(), F.concat(F.lit("$"), F.format_number(cents, 2)))
+    exact = F.format_number(F.round(money(c), 2), 2)
+    return F.concat(F.lit("$"), F.coalesce(exact, F.format_number(c.cast("double"), 2)))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import as_double, currency_label, money_sum
+from tallyspark.functions.money import MONEY, currency_label, money_rest, money_sum, whole_total
 
 Keys = Sequence[str]
 
@@ -67,18 +67,18 @@ def forecast_timeline(monthly: DataFrame, forecast: DataFrame, keys: Keys = ())
 def spending_labels(tx: DataFrame) -> DataFrame:
     """The category report with money as currency labels, plus the grand total label.
 
-    The grand total is the exact sum of the category totals, attached as a scalar subquery
-    (Spark evaluates it once and inlines the value), so no join is planned.
+    Labels show exact cents; totals that hold more than an exact sum can are shown to the precision of a
+    double. The grand total is attached as a scalar subquery (Spark evaluates it once
+    and inlines the value), so no join is planned.
     """
+
+    def label(exact: Column, rest: Column) -> Column:
+        exact = F.coalesce(exact, F.lit(0).cast(MONEY))
+        return F.when(rest == 0, currency_label(exact)).otherwise(currency_label(whole_total(exact, rest)))
+
     per = tx.groupBy("category").agg(
-        money_sum("amount").alias("spent_exact"), F.count(F.lit(1)).alias("transaction_count")
+        money_sum("amount").alias("exact"), money_rest("amount").alias("rest"), F.count(F.lit(1)).alias("transaction_count")
     )
-    total = per.agg(F.coalesce(F.sum("spent_exact"), F.lit(0).cast("decimal(38,6)")).alias("t")).scalar()
-    return per.select(
-        "category",
-        currency_label(F.col("spent_exact")).alias("spent_label"),
-        "transaction_count",
-        currency_label(total).alias("total_label"),
-        as_double(F.col("spent_exact")).alias("_spent"),
-    ).orderBy(F.desc("_spent"), F.asc("category")).drop("_spent")
-
+    total = per.agg(label(F.sum("exact"), F.coalesce(F.sum("rest"), F.lit(0.0))).alias("t")).scalar()
+    ordered = per.orderBy(F.desc(whole_total("exact", "rest")), F.asc("category"))
+    return ordered.select("category", label(F.col("exact"), F.col("rest")).alias("spent_label"), "transaction_count", total.alias("total_label"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_start
-from tallyspark.functions.money import MONEY, as_double, money
+from tallyspark.functions.money import MONEY, money_rest, money_sum, whole_total
 from tallyspark.operators import anomalies, cleaning, forecast, reports
 from tallyspark.plans.catalog import ensure_table, overwrite_partitions, refresh_table
 from tallyspark.plans.ledger import (
@@ -160,7 +160,8 @@ def dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def _rollup_delta(tx: DataFrame, sign: int) -> DataFrame:
     return tx.groupBy("account_id", month_start("date").alias("month"), "category").agg(
-        (F.sum(money("amount")) * F.lit(sign)).cast(MONEY).alias("spent_exact"),
+        (money_sum("amount") * F.lit(sign)).cast(MONEY).alias("spent_exact"),
+        (money_rest("amount") * F.lit(sign)).alias("spent_rest"),
         (F.count(F.lit(1)) * F.lit(sign)).alias("transaction_count"),
     )
 
@@ -195,12 +196,15 @@ def incremental_category_month_rollup(
     merged = (
         touched_part.unionByName(delta)
         .groupBy(*key)
-        .agg(F.sum("spent_exact").cast(MONEY).alias("spent_exact"), F.sum("transaction_count").alias("transaction_count"))
+        .agg(
+            F.sum("spent_exact").cast(MONEY).alias("spent_exact"), F.sum("spent_rest").alias("spent_rest"),
+            F.sum("transaction_count").alias("transaction_count"),
+        )
         .where(F.col("transaction_count") > 0)
         .withColumn("account_bucket", account_bucket())
     )
     overwrite_partitions(spark, name, merged, buckets)
-    return spark.table(name).select(*key, as_double(F.col("spent_exact")).alias("total_spent"))
+    return spark.table(name).select(*key, whole_total("spent_exact", "spent_rest").alias("total_spent"))
 
 
 def refresh_forecasts(

@@ -8,7 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SPEND = "CAST(SUM(CAST(amount AS DECIMAL(38,6))) AS DOUBLE)"
+from tallyspark.functions.money import LARGEST_EXACT, MONEY_SCALE
+
+# Exact sums as in the other reports; what is too large or too fine for a decimal is added as doubles.
+_EXACT = f"CASE WHEN ABS(amount) < {LARGEST_EXACT!r} THEN CAST(amount AS DECIMAL(38,{MONEY_SCALE})) END"
+_SPEND = f"COALESCE(CAST(SUM({_EXACT}) AS DOUBLE), 0D) + SUM(amount - COALESCE(CAST({_EXACT} AS DOUBLE), 0D))"
 
 # The four stored reports by name; top_merchants takes one parameter, the limit.
 NAMED_REPORTS = {

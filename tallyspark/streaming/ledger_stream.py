@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.dates import month_start
-from tallyspark.functions.money import MONEY, as_double, money
+from tallyspark.functions.money import MONEY, money_rest, money_sum, whole_total
 from tallyspark.operators import anomalies, cleaning
 from tallyspark.operators.uploads import STATEMENT_KEY, current_uploads
 
@@ -43,9 +43,9 @@ LINE_DDL = (
 )
 LEDGER_DDL = cleaning.TRANSACTION_DDL + f", {BUCKET} int"
 CATEGORY_MONTH_DDL = (
-    f"account_id bigint, month date, category string, spent_exact decimal(38,6), transaction_count bigint, {BUCKET} int"
+    f"account_id bigint, month date, category string, spent_exact decimal(38,6), spent_rest double, transaction_count bigint, {BUCKET} int"
 )
-MONTH_DDL = f"account_id bigint, month date, spent_exact decimal(38,6), transaction_count bigint, {BUCKET} int"
+MONTH_DDL = f"account_id bigint, month date, spent_exact decimal(38,6), spent_rest double, transaction_count bigint, {BUCKET} int"
 ALERT_DDL = (
     "account_id bigint, month date, category string, total_spent double, rolling_mean double, "
     f"rolling_std double, threshold double, amount_above_normal double, {BUCKET} int"
@@ -90,12 +90,12 @@ class LedgerStreamTables:
 
     def category_month(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "category_month").select(
-            "account_id", "month", "category", as_double(F.col("spent_exact")).alias("total_spent")
+            "account_id", "month", "category", whole_total("spent_exact", "spent_rest").alias("total_spent")
         )
 
     def monthly(self, spark: SparkSession) -> DataFrame:
         return self.read(spark, "month").select(
-            "account_id", "month", as_double(F.col("spent_exact")).alias("total_spent"), "transaction_count"
+            "account_id", "month", whole_total("spent_exact", "spent_rest").alias("total_spent"), "transaction_count"
         )
 
     def alerts(self, spark: SparkSession) -> DataFrame:
@@ -128,7 +128,8 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 def _delta(rows: DataFrame, keys: list[str], sign: int) -> DataFrame:
     return rows.groupBy(*keys).agg(
-        (F.sum(money("amount")) * F.lit(sign)).cast(MONEY).alias("spent_exact"),
+        (money_sum("amount") * F.lit(sign)).cast(MONEY).alias("spent_exact"),
+        (money_rest("amount") * F.lit(sign)).alias("spent_rest"),
         (F.count(F.lit(1)) * F.lit(sign)).alias("transaction_count"),
     )
 
@@ -198,7 +199,10 @@ class LedgerBatchWriter:
             new = (
                 old.unionByName(delta)
                 .groupBy(*key)
-                .agg(F.sum("spent_exact").cast(MONEY).alias("spent_exact"), F.sum("transaction_count").alias("transaction_count"))
+                .agg(
+                    F.sum("spent_exact").cast(MONEY).alias("spent_exact"), F.sum("spent_rest").alias("spent_rest"),
+                    F.sum("transaction_count").alias("transaction_count"),
+                )
                 .where(F.col("transaction_count") > 0)
                 .withColumn(BUCKET, self._bucket())
             )
@@ -211,7 +215,7 @@ class LedgerBatchWriter:
         )
         series = staged_cm.select(
             "account_id", "month", "category",
-            as_double(F.col("spent_exact")).alias("total_spent"), F.col("spent_exact").alias("total_spent_exact"),
+            whole_total("spent_exact", "spent_rest").alias("total_spent"), F.col("spent_exact").alias("total_spent_exact"),
         )
         alerts = anomalies.spending_anomalies(series, ("account_id",), self.window, self.sigmas).withColumn(
             BUCKET, self._bucket()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.operators import anomalies, reports
+from tallyspark.operators import anomalies, cleaning, reports
 from tests.builders import TX_DDL, transactions
 
 ROWS = [
@@ -146,3 +146,40 @@ def test_totals_of_very_large_and_very_small_amounts(spark):
     tx = spark.createDataFrame([(1, 4e-7)] * 10 + [(2, 1e40), (2, 1.0)] + [(3, 0.1)] * 3, "account_id long, amount double")
     found = {r[0]: r[1] for r in reports.total_spending(tx, ("account_id",)).collect()}
     assert abs(found[1] - 4e-6) < 1e-18 and found[2] == 1e40 and found[3] == 0.3
+
+
+def test_amounts_beyond_exact_sums_are_not_lost(spark, scratch):
+    import uuid
+
+    from tallyspark.operators.views import spending_labels
+    from tallyspark.plans.jobs import incremental_category_month_rollup
+    from tallyspark.plans.named_reports import run_named_report
+    from tallyspark.streaming.ledger_stream import LedgerBatchWriter, LedgerStreamTables
+    from tests.builders import entries, files
+
+    # Made-up amounts of any size that an upload may hold.
+    amounts = [("a", "1e21"), ("a", "5"), ("b", "1e40"), ("c", "4e-7"), ("c", "4e-7"), ("d", "12.34")]
+    totals = {"a": 1e21 + 5, "b": 1e40, "c": 8e-7, "d": 12.34}
+    uploads = files(spark, [(1, 1, "jan", "2024-02-01 00:00:00", None)])
+    lines = entries(spark, [(1, 1, i, "2024-1-5", a, c, c) for i, (c, a) in enumerate(amounts, 1)])
+    root = f"{scratch}/large-{uuid.uuid4().hex[:8]}"
+    uploads.write.parquet(f"{root}/ledger_files.parquet")
+    lines.write.parquet(f"{root}/ledger_entries.parquet")
+    tx = cleaning.clean_ledger(lines, uploads)
+
+    def found(rows, key="category"):
+        return {r[key]: r["total_spent"] for r in rows.collect()}
+
+    assert found(run_named_report(spark, tx, "spending_by_category")) == pytest.approx(totals)
+    assert found(run_named_report(spark, tx, "top_merchants", [9]), "merchant") == pytest.approx(totals)
+    assert run_named_report(spark, tx, "total_spending").first()[0] == pytest.approx(1e40)
+    assert found(incremental_category_month_rollup(spark, root)) == pytest.approx(totals)
+    tables = LedgerStreamTables(f"{root}/stream", buckets=2)
+    LedgerBatchWriter(uploads, tables)(lines, 0)
+    assert found(tables.category_month(spark)) == pytest.approx(totals)
+    assert tables.monthly(spark).first()["total_spent"] == pytest.approx(1e40)
+    labels = [(r.category, r.spent_label) for r in spending_labels(tx).collect()]
+    assert labels == [
+        ("b", "$10,000,000,000,000,000" + ",000" * 8 + ".00"), ("a", "$1,000,000,000,000,000,000,000.00"), ("d", "$12.34"), ("c", "$0.00"),
+    ]
+
