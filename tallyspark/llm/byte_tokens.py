@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -24,8 +24,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: No token reaches over these places, whatever stands around them: a single space between two words, a mark or
 #: line break after a letter, and, within words too long to handle at once, a letter after a mark.
-WORD_STARTS = re.compile(r"(?<=\S)(?= \S)|(?<=[^\W_])(?=[,.;:!?\n])")
+WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
+MARKS = re.compile(r"(?<=[^\W_])(?=[,.;:!?\n])")
 AFTER_MARKS = re.compile(r"(?<=[,.;:!?、。，！？])(?=[^\W\d_])")
+WIDE_SPACE = re.compile(r"\s\s")
 LONG_WORD = 10_000
 
 
@@ -82,63 +84,94 @@ def tokenizer_json(ranks: dict[bytes, int]) -> str:
 
 
 def _words(text: str) -> list[str]:
-    words = WORD_STARTS.split(text)
-    if max(map(len, words)) > LONG_WORD:
-        return [part for word in words for part in (AFTER_MARKS.split(word) if len(word) > LONG_WORD else [word])]
-    return words
+    if WIDE_SPACE.search(text):
+        return WORD_STARTS.split(text)
+    first, *others = text.split(" ")
+    return [first, *map(" ".__add__, others)]
 
 
-class WordEncoder:
-    """Encodes texts word by word, and keeps the tokens of up to ``most`` words seen before."""
+def _parts(word: str) -> list[str]:
+    parts = MARKS.split(word)
+    if len(word) > LONG_WORD:
+        return [piece for part in parts for piece in AFTER_MARKS.split(part)]
+    return parts
+
+
+#: Words, their tokens one below the other (id, first character, end), and how many each word has.
+Encoded = tuple[list[str], np.ndarray, np.ndarray]
+
+
+class PieceTable:
+    """Encodes texts piece by piece, and keeps the tokens of up to ``most`` pieces seen before.
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 300_000):
-        self.tokenizer, self.most = tokenizer, most
+    ``cut`` gives the pieces of a text, ``encode`` the tokens of pieces that are new, in any order.
+    """
+
+    def __init__(self, cut: Callable[[str], list[str]], encode: Callable[[list[str]], Encoded], most: int = 300_000):
+        self.cut, self.encode, self.most = cut, encode, most
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        #: Per word: its first token, number of tokens, and characters. Per token: id, begin and end within the word.
-        self.words = np.zeros((0, 3), np.int64)
+        #: Per piece: its first token, number of tokens, and characters.
+        self.pieces = np.zeros((0, 3), np.int64)
         self.tokens = np.zeros((0, 3), np.int64)
 
-    def _learn(self, words: set[str]) -> None:
-        new = list(words.difference(self.numbers))
+    def _learn(self, pieces: set[str]) -> None:
+        new = pieces.difference(self.numbers)
         if len(self.numbers) + len(new) > self.most:
             self._forget()
-            new = list(words)
-        # Line breaks between words are tokens of their own, unless white space stands next to them.
-        alone = [w for w in new if not w.strip() or w[-1].isspace() or w[:2].isspace() or (w[0] != " " and w[0].isspace())]
-        for own in ([w] for w in alone):
-            self._add(own)
-        if len(new) > len(alone):
-            self._add(list(set(new).difference(alone)))
-
-    def _add(self, words: list[str]) -> None:
-        found = self.tokenizer.encode("\n".join(words), add_special_tokens=False)
+            new = pieces
+        if new:
+            names, tokens, count = self.encode(list(new))
+            first = len(self.tokens) + np.cumsum(count) - count
+            chars = np.fromiter(map(len, names), np.int64, len(names))
+            self.numbers.update(zip(names, range(len(self.numbers), len(self.numbers) + len(names))))
+            self.pieces = np.concatenate([self.pieces, np.column_stack([first, count, chars])])
+            self.tokens = np.concatenate([self.tokens, tokens])
+
+    def __call__(self, texts: list[str]) -> Encoded:
+        cut = list(map(self.cut, texts))
+        pieces = list(chain.from_iterable(cut))
+        self._learn(set(pieces))
+        first, count, chars = self.pieces[np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))].T
+        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        begins = np.cumsum(chars) - chars - np.repeat(np.cumsum(lengths) - lengths, sizes)
+        before = np.cumsum(np.r_[0, count])
+        found = self.tokens[np.repeat(first - before[:-1], count) + np.arange(before[-1])]
+        found[:, 1:] += np.repeat(begins, count)[:, None]
+        return texts, found, np.diff(before[np.cumsum(np.r_[0, sizes])])
+
+
+class WordEncoder:
+    """Encodes texts by words, and words that are new by their parts, so that few are left to the tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.words = PieceTable(_words, PieceTable(_parts, self._tokenized))
+
+    def _tokenized(self, parts: list[str]) -> Encoded:
+        # Line breaks between parts are tokens of their own, unless white space stands next to them.
+        alone = {w for w in parts if not w.strip() or w[-1].isspace() or w[:2].isspace() or (w[0] != " " and w[0].isspace())}
+        groups = [[w] for w in alone] + [[w for w in parts if w not in alone]]
+        found = [self._joined(group) for group in groups if group]
+        return [w for group in groups for w in group], *(np.concatenate(x) for x in zip(*found))
+
+    def _joined(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode("\n".join(parts), add_special_tokens=False)
         tokens = np.column_stack([found.ids, np.array(found.offsets, np.int64).reshape(-1, 2)]).astype(np.int64)
-        chars = np.fromiter(map(len, words), np.int64, len(words))
+        chars = np.fromiter(map(len, parts), np.int64, len(parts))
         starts = np.cumsum(chars + 1) - chars - 1
-        word = np.searchsorted(starts, tokens[:, 1], side="right") - 1
-        tokens[:, 1:] -= starts[word, None]
-        inside = tokens[:, 1] < chars[word]
-        count = np.bincount(word[inside], minlength=len(words))
-        first = len(self.tokens) + np.cumsum(count) - count
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.words = np.concatenate([self.words, np.column_stack([first, count, chars])])
-        self.tokens = np.concatenate([self.tokens, tokens[inside]])
+        part = np.searchsorted(starts, tokens[:, 1], side="right") - 1
+        tokens[:, 1:] -= starts[part, None]
+        inside = tokens[:, 1] < chars[part]
+        return tokens[inside], np.bincount(part[inside], minlength=len(parts))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """For each text an array of its tokens: id, first character, and end (exclusive)."""
-        split = [_words(text) if text else [] for text in texts]
-        words = list(chain.from_iterable(split))
-        self._learn(set(words))
-        first, count, chars = self.words[np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))].T
-        text_words = np.cumsum([0, *map(len, split)])
-        word_begins = np.cumsum(chars) - chars - np.repeat(np.cumsum([0, *map(len, texts)])[:-1], np.diff(text_words))
-        before = np.cumsum(np.r_[0, count])
-        found = self.tokens[np.repeat(first - before[:-1], count) + np.arange(before[-1])]
-        found[:, 1:] += np.repeat(word_begins, count)[:, None]
-        return np.split(found, before[text_words[1:-1]])
+        _, tokens, count = self.words(texts)
+        return np.split(tokens, np.cumsum(count)[:-1])
 
 
 def _batches_of_texts(batch: pa.RecordBatch, characters: int = 500_000) -> Iterator[tuple[int, list[str]]]:
