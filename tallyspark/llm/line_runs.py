@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tallyspark.llm.storage import written
 
 
-#: Lines end before a line with text, so that blank lines stay with the one before them.
-LINE_END = r"\n(?!\s*(?:\n|$))"
+#: Lines end before a line with text, so that blank lines stay with the one before them. Looking no
+#: further than the next line keeps the time in proportion to the text.
+LINE_END = r"\n(?=[^\S\n]*\S)"
 
 DOC = ["doc_id", "text_key"]
 
@@ -65,8 +66,8 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
     Returns ``doc_id, text_key, removed`` for documents with such runs. ``removed`` lists the lines
     to drop as ``struct<first, end>``, counted from 0, without overlaps. Earlier means a smaller
-    document id, or a line further up in the same document. Only runs of at least ``least_words``
-    words count. Lines are compared without white space at their end.
+    document id, or a line further up in the same document; a run that overlaps its first copy stays.
+    Only runs of at least ``least_words`` words count. Lines are compared without white space at their end.
     """
     # Several rows with one id and one text are one document here.
     lines = _repeated_lines(docs).repartition(*DOC).dropDuplicates([*DOC, "at"])
@@ -105,25 +106,39 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     first = runs.groupBy(*interval).agg(F.min(F.struct(*DOC, "at")).alias("first"), F.count("*").alias("n"))
     # Written apart from the join, so that Spark can split the rows of a very frequent run.
     first = written(first.where("n > 1").drop("n"), "first-runs")
-    later = runs.join(first, interval).where(F.struct(*DOC, "at") > F.col("first"))
-    return later.groupBy(*DOC).agg(_merged(F.array_sort(F.collect_list(F.struct("at", "end")))).alias("removed"))
-
-
-def _merged(runs: Column) -> Column:
-    """Join runs that touch or overlap; ``runs`` are in order of their first lines."""
-    kind = "array<struct<first:int,end:int>>"
-
-    def step(done: Column, run: Column) -> Column:
-        last = F.element_at(done, -1)
-        here = F.array(F.struct(run["at"].cast("int").alias("first"), run["end"].cast("int").alias("end")))
-        longer = F.array(
-            F.struct(last["first"].alias("first"), F.greatest(last["end"], run["end"].cast("int")).alias("end"))
-        )
-        return F.when((F.size(done) == 0) | (run["at"] > last["end"]), F.concat(done, here)).otherwise(
-            F.concat(F.slice(done, 1, F.size(done) - 1), longer)
+    # A run that begins within the first copy would take lines of the very copy that is kept.
+    same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    begins_within = same_text & (F.col("at") < F.col("first.at") + F.col("size"))
+    later = runs.join(first, interval).where((F.struct(*DOC, "at") > F.col("first")) & ~begins_within)
+    return _merged(later.select(*DOC, "at", "end"))
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """Join the runs of a document that touch or overlap, and list them in order as ``removed``."""
+    in_doc = Window.partitionBy(*DOC).orderBy("at", "end")
+    reached = F.max("end").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    begins = runs.withColumn("begins", F.coalesce(F.col("at") > reached, F.lit(True)).cast("int"))
+    joined = begins.withColumn("piece", F.sum("begins").over(in_doc.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = joined.groupBy(*DOC, "piece").agg(F.min("at").cast("int").alias("first"), F.max("end").cast("int").alias("end"))
+    return pieces.groupBy(*DOC).agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("removed"))
+
+
+def _left(lines: Column, removed: Column) -> Column:
+    """The lines outside the runs in ``removed``: the slices between one run's end and the next one's start."""
+    ends = F.concat(F.array(F.lit(0)), removed["end"])
+    starts = F.concat(removed["first"], F.array(F.size(lines)))
+    between = F.zip_with(ends, starts, lambda begin, stop: F.struct(begin.alias("begin"), stop.alias("stop")))
+    # The array around the lines gives them a name inside the function, so that the text is split once.
+    return F.flatten(
+        F.flatten(
+            F.transform(
+                F.array(lines),
+                lambda all_lines: F.transform(
+                    between, lambda x: F.slice(all_lines, x["begin"] + 1, x["stop"] - x["begin"])
+                ),
+            )
         )
-
-    return F.aggregate(runs, F.array().cast(kind), step)
+    )
 
 
 def drop_repeated_runs(docs: DataFrame, least_words: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -137,9 +152,7 @@ def drop_repeated_runs(docs: DataFrame, least_words: int = 50, keep: tuple[str,
     """
     runs = repeated_runs(docs, least_words)
     lines = _lines(F.col("text"))
-    kept = F.filter(
-        lines, lambda _, i: ~F.exists("removed", lambda run: (i >= run["first"]) & (i < run["end"]))
-    )
+    kept = _left(lines, F.col("removed"))
     return (
         docs.select("doc_id", "text", *keep, F.xxhash64("text").alias("text_key"))
         .join(runs, DOC, "left")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from corpus_pipeline import mixed_sources, one_of_near_duplicates
+from corpus_pipeline import mixed_sources, one_of_near_duplicates, without_repeated_lines
 from tallyspark.llm.components import components
 from tallyspark.llm.line_runs import drop_repeated_runs
 from tallyspark.llm.near_duplicates import near_duplicate_groups
@@ -63,6 +65,43 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 160)}
 
 
+def test_a_refrain_keeps_its_first_run(spark):
+    line = "ten words make this line that stands many times over"
+    docs = spark.createDataFrame([(1, "\n".join([line] * 12)), (2, "\n".join(["own", *[line] * 6, "end"]))], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split("\n") for r in drop_repeated_runs(docs).collect()}
+    assert found == {1: [line] * 5, 2: ["own", "end"]}
+
+
+def test_removed_runs_leave_the_lines_between_them(spark):
+    rng = random.Random(9)
+    runs = [[words(rng, 6) for _ in range(3)] for _ in range(40)]
+    own = [[f"own {i} {words(rng, 3)}", "", " "] for i in range(41)]
+    mixed = [line for i, run in enumerate(runs) for line in own[i] + run] + own[40]
+    docs = spark.createDataFrame([(i, "\n".join(run)) for i, run in enumerate(runs)] + [(99, "\n".join(mixed))], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in drop_repeated_runs(docs, least_words=12).collect()}
+    assert found[99]["text"] == "\n".join(line for lines in own for line in lines)
+    assert len(found[99]["removed"]) == 40 and not any(found[i]["removed"] for i in range(40))
+
+
+def test_line_dedup_stage_keeps_other_columns_and_clean_documents(spark):
+    rng = random.Random(10)
+    run, own = (words(rng, 60).replace(" ", "\n") for _ in range(2))
+    rows = [(1, run, 8, "x"), (2, run, 9, "y"), (3, f"{own}\n{run}", 7, "z"), (4, "", 0, None), (5, None, None, "n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, removed string").withColumn("n_lines", F.lit(3))
+    stage = without_repeated_lines(spark, docs, "")
+    assert stage.columns == docs.columns
+    assert {tuple(r) for r in stage.collect()} == {
+        (1, run, 8, "x", 3), (3, own, len(own), "z", 3), (4, "", 0, None, 3), (5, None, None, "n", 3)
+    }
+
+
+def test_a_million_blank_lines_take_seconds(spark):
+    text = "first" + "\n" * 1_000_000 + "last"
+    started = time.monotonic()
+    row = drop_repeated_runs(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["text"] == text and row["n_lines"] == 2 and time.monotonic() - started < 60
+
+
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     rng = random.Random(5)
     texts = {i: words(rng, 60) for i in range(30)}
