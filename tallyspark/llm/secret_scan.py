@@ -64,22 +64,41 @@ ALLOWED = (
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
-def _found(text: Column, pattern: str) -> Column:
-    """All matches with their places: ``array<struct<start, value>>``, code points from 0."""
+#: Distances at which running sums are added up: after all below an array's size, each sum is complete.
+DOUBLINGS = tuple(1 << k for k in range(30))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """All matches, each with the text before it: ``array<struct<gap, value>>``; the last has no value."""
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-    start = F.struct(
-        F.lit(0).alias("at"), F.array().cast("array<struct<start:int,value:string>>").alias("found")
+    return F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+
+
+def _found(text: Column, pattern: str) -> Column:
+    """All matches with their places: ``array<struct<start, value>>``, code points from 0.
+
+    A match ends after all gaps and matches up to it. These running sums are made by doubling:
+    each adds the sum that stands 1, 2, 4 and so on places before it.
+    """
+    lengths = F.transform(
+        F.filter(_matches(text, pattern), lambda x: x["value"].isNotNull()),
+        lambda x: F.struct((F.length(x["gap"]) + F.length(x["value"])).alias("end"), x["value"].alias("value")),
     )
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        here = F.array(F.struct(begin.alias("start"), x["value"].alias("value")))
-        return F.when(x["value"].isNull(), state).otherwise(
-            F.struct((begin + F.length(x["value"])).alias("at"), F.concat(state["found"], here).alias("found"))
+    def double(sums: Column, distance: Column) -> Column:
+        def add(x: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(sums, i - distance)["end"], F.lit(0))
+            return F.struct((x["end"] + before).alias("end"), x["value"].alias("value"))
+
+        return F.when(distance < F.size(sums), F.transform(sums, add)).otherwise(sums)
+
+    def placed(sums: Column) -> Column:
+        return F.transform(
+            sums, lambda x: F.struct((x["end"] - F.length(x["value"])).alias("start"), x["value"].alias("value"))
         )
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda state: state["found"]))
+    distances = F.array(*map(F.lit, DOUBLINGS))
+    return F.when(text.rlike(pattern), F.aggregate(distances, lengths, double, placed))
 
 
 def _spans(found: Column, rank: int, kind: str) -> Column:
@@ -96,30 +115,31 @@ def _spans(found: Column, rank: int, kind: str) -> Column:
     return F.coalesce(spans, F.array()).cast(SPAN)
 
 
-def _blanked(value: Column, pattern: str) -> Column:
-    """``value`` with as many blanks in place of each match."""
-    gaps, values = F.split(value, pattern, -1), F.regexp_extract_all(value, F.lit(pattern), F.lit(0))
-    blanks = F.zip_with(gaps, values, lambda gap, x: F.concat(gap, F.repeat(F.lit(" "), F.coalesce(F.length(x), F.lit(0)))))
-    return F.array_join(blanks, "")
+def _counts(value: Column) -> Column:
+    """Whether a match of ``ASSIGNED`` has a value long enough to count."""
+    return F.length(F.regexp_extract(value, ASSIGNED, 1)) >= LEAST_ASSIGNED
 
 
-def _pieces(runs: Column, of: CharacterClass, harmless: tuple[str, ...]) -> Column:
-    """What is left of ``runs`` outside the spans in ``known`` and the harmless parts, where long enough."""
+def _blanked(text: Column, pattern: str) -> Column:
+    """``text`` with as many blanks in place of each match; assignments that don't count stay."""
 
-    def left(run: Column) -> Column:
-        end = run["start"] + F.length(run["value"])
-        inside = F.filter("known", lambda k: (run["start"] < k["end"]) & (k["start"] < end))
+    def blank(x: Column) -> Column:
+        blanks = F.repeat(F.lit(" "), F.length(x["value"]))
+        left = F.when(_counts(x["value"]), blanks).otherwise(x["value"]) if pattern == ASSIGNED else blanks
+        return F.concat(x["gap"], F.coalesce(left, F.lit("")))
 
-        def blank(value: Column, k: Column) -> Column:
-            first, last = F.greatest(k["start"], run["start"]), F.least(k["end"], end)
-            return F.overlay(value, F.repeat(F.lit(" "), last - first), first - run["start"] + 1)
+    return F.when(text.rlike(pattern), F.array_join(F.transform(_matches(text, pattern), blank), "")).otherwise(text)
 
-        value = F.aggregate(inside, run["value"], blank)
-        found = _found(_blanked(value, "|".join(harmless)) if harmless else value, of.pattern)
+
+def _pieces(runs: Column, of: CharacterClass, harmless: tuple[str, ...]) -> Column:
+    """What is left of ``runs`` outside their harmless parts, where long enough."""
+
+    def left(run: Column) -> Column:
+        found = _found(_blanked(run["value"], "|".join(harmless)), of.pattern)
         moved = F.transform(found, lambda x: F.struct((run["start"] + x["start"]).alias("start"), x["value"].alias("value")))
         return F.coalesce(moved, F.array().cast("array<struct<start:int,value:string>>"))
 
-    return F.flatten(F.transform(runs, left))
+    return F.flatten(F.transform(runs, left)) if harmless else runs
 
 
 def most_entropy(value: Column, of: CharacterClass) -> Column:
@@ -185,13 +205,15 @@ def scan_secrets(
     for rank, (kind, pattern) in enumerate(KNOWN_FORMS):
         found = _found(text, pattern)
         if pattern == ASSIGNED:
-            found = F.filter(found, lambda x: F.length(F.regexp_extract(x["value"], ASSIGNED, 1)) >= LEAST_ASSIGNED)
+            found = F.filter(found, lambda x: _counts(x["value"]))
         known.append(_spans(found, rank, kind))
+    docs = docs.select("doc_id", F.array_sort(F.concat(*known)).alias("known"), text.alias("rest"))
+    for _, pattern in KNOWN_FORMS:
+        docs = docs.withColumn("rest", F.when(F.size("known") > 0, _blanked(F.col("rest"), pattern)).otherwise(F.col("rest")))
     random = []
     for rank, of in enumerate(classes, len(KNOWN_FORMS)):
-        suspects = _pieces(_found(text, of.pattern), of, harmless)
+        suspects = _pieces(_found(F.col("rest"), of.pattern), of, harmless)
         for pattern in allowed:
             suspects = F.filter(suspects, lambda x: ~x["value"].rlike(f"^(?:{pattern})$"))
         random.append(_spans(F.filter(suspects, lambda x: most_entropy(x["value"], of) >= of.least_entropy), rank, of.kind))
-    found = docs.select("doc_id", "text", F.array_sort(F.concat(*known)).alias("known"))
-    return found.select("doc_id", "known", F.array_sort(F.concat(*random)).alias("random"))
+    return docs.select("doc_id", "known", F.array_sort(F.concat(*random)).alias("random"))
