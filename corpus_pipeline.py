@@ -25,12 +25,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop long runs of lines that an earlier document holds, and documents with nothing else."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    left = drop_repeated_runs(docs, keep=others).where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
-    if "n_chars" in others:
-        left = left.withColumn("n_chars", F.when(F.size("removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return left.select(*docs.columns)
+    """Drop long runs of lines that an earlier document holds, and documents with nothing else.
+
+    Null and empty texts stay, and so do the lines of documents without an id. ``n_chars`` follows the text.
+    """
+    # The other columns travel as one, so that no name can clash with a result of the dedup.
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
+    left = drop_repeated_runs(docs.select("doc_id", "text", rest), keep=("rest",))
+    left = left.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
+    columns = {c: F.col("rest")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.size("removed") == 0, columns["n_chars"]).otherwise(F.length("text"))
+    return left.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
