@@ -179,6 +179,11 @@ def coverage_profile(tx: DataFrame, keys: Keys = ()) -> DataFrame:
     return grouped.withColumn("span_days", F.datediff("last_date", "first_date"))
 
 
+def _label_sketch(label: str, sketch_bits: int) -> Column:
+    """Sketch of the distinct labels. Sketches leave out empty strings, which are labels here, so they take hashes."""
+    return F.hll_sketch_agg(F.when(F.col(label).isNotNull(), F.xxhash64(label)), sketch_bits)
+
+
 def approx_coverage_profile(tx: DataFrame, keys: Keys = ("account_id",), sketch_bits: int = 12) -> DataFrame:
     """Coverage profile with HyperLogLog distinct counts, in one aggregation round.
 
@@ -188,9 +193,7 @@ def approx_coverage_profile(tx: DataFrame, keys: Keys = ("account_id",), sketch_
     """
 
     def distinct(label: str) -> Column:
-        # Sketches leave out empty strings, which are labels here, so they take hashes.
-        hashed = F.when(F.col(label).isNotNull(), F.xxhash64(label))
-        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, sketch_bits)), F.lit(0))
+        return F.coalesce(F.hll_sketch_estimate(_label_sketch(label, sketch_bits)), F.lit(0))
 
     agg = tx.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -208,3 +211,40 @@ def approx_coverage_profile(tx: DataFrame, keys: Keys = ("account_id",), sketch_
         "last_date",
         F.datediff("last_date", "first_date").alias("span_days"),
     )
+
+
+def monthly_coverage(tx: DataFrame, keys: Keys = ("account_id",), sketch_bits: int = 12) -> DataFrame:
+    """Summaries of each month that can be merged into the coverage of any range of months.
+
+    ``*keys, month, row_count, categories, merchants, first_date, last_date``. The labels are
+    HyperLogLog sketches, since a label seen in several months must count once.
+    """
+    return tx.groupBy(*keys, month_start("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        _label_sketch("category", sketch_bits).alias("categories"),
+        _label_sketch("merchant", sketch_bits).alias("merchants"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    )
+
+
+def period_coverage(monthly: DataFrame, first_month: str, last_month: str, keys: Keys = ("account_id",)) -> DataFrame:
+    """Coverage profile of the months ``first_month`` to ``last_month``, both included, from ``monthly_coverage``.
+
+    Months are given by any of their days, such as ``2022-04-01``. Row counts and dates are exact; the label counts are
+    estimates, practically exact up to a few hundred labels and within about 2% (standard error) beyond. Keys
+    without rows in the range are left out.
+    """
+    first, last = (F.trunc(F.lit(day).cast("date"), "month") for day in (first_month, last_month))
+
+    def distinct(sketches: str) -> Column:
+        return F.least(F.hll_sketch_estimate(F.hll_union_agg(sketches)), F.sum("row_count"))
+
+    merged = monthly.where(F.col("month").between(first, last)).groupBy(*keys).agg(
+        F.sum("row_count").alias("row_count"),
+        distinct("categories").alias("category_count"),
+        distinct("merchants").alias("merchant_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+    return merged.withColumn("span_days", F.datediff("last_date", "first_date"))

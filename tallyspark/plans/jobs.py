@@ -238,3 +238,17 @@ def forecast_interval_check(spark: SparkSession, root: str) -> DataFrame:
     """How often the seasonal forecast's bounds hold each account's last three months, hidden from the fit."""
     monthly = reports.monthly_totals(transactions(spark, root), ACCOUNT)
     return forecast.interval_check(forecast.monthly_series(monthly, ACCOUNT))
+
+
+def period_coverage(
+    spark: SparkSession, root: str, first_month: str = "2022-04-01", last_month: str = "2023-03-01", name: str | None = None
+) -> DataFrame:
+    """Store one coverage summary per account and month, then profile a range of months from these alone.
+
+    Other ranges can be answered from the stored table ``name`` with ``reports.period_coverage``. Its rows lie in order
+    of month within each file, so that a range skips the rest.
+    """
+    name = name or table_name("monthly_coverage", root)
+    summaries = reports.monthly_coverage(transactions(spark, root), ACCOUNT)
+    refresh_table(summaries.sortWithinPartitions("month"), name).collect()
+    return reports.period_coverage(spark.table(name), first_month, last_month, ACCOUNT)

@@ -182,6 +182,21 @@ SELECT account_id, count(*) AS row_count, count(DISTINCT category) AS category_c
        CAST(max(date) - min(date) AS INTEGER) AS span_days
 FROM tx GROUP BY account_id"""
 
+# Coverage of April 2022 to March 2023; its label counts are exact.
+PERIOD_COVERAGE_SQL = f"""{COVERAGE_PROFILE_PER_ACCOUNT_SQL.removesuffix("GROUP BY account_id")}
+WHERE date >= DATE '2022-04-01' AND date < DATE '2023-04-01' GROUP BY account_id"""
+
+_EARLY_LEDGER_SQL = CLEAN_LEDGER_SQL.replace(
+    "FROM ledger_files", "FROM (SELECT * FROM ledger_files WHERE uploaded_at < TIMESTAMPTZ '2024-01-01 00:00:00+00') f"
+)
+
+PUBLISH_LEDGER_SQL = f"""
+SELECT version, count(amount) AS row_count, CAST(coalesce(sum(CAST(amount AS DECIMAL(38,6))), 0) AS DOUBLE) AS total_spending,
+       version = 2 AS is_current
+FROM (VALUES (1), (2)) v(version)
+LEFT JOIN (SELECT 1 AS version, amount FROM ({_EARLY_LEDGER_SQL}) UNION ALL SELECT 2, amount FROM ({CLEAN_LEDGER_SQL})) t
+USING (version) GROUP BY version"""
+
 LOAD_LEDGER_SQL = f"SELECT count(*) AS rows_loaded FROM ({CLEAN_LEDGER_SQL}) t"
 
 RECURRING_PAYMENTS_SQL = f"""{_TX},

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tallyspark.plans import analytics_sql as A
-from tallyspark.plans import csv_ledger, csv_sql, jobs, ledger, reports
+from tallyspark.plans import csv_ledger, csv_sql, jobs, ledger, publishing, reports
 from tallyspark.plans import ledger_sql as S
 from tests.conftest import data_dir, duck_for
 from tests.frames import assert_same_rows
@@ -68,6 +68,7 @@ CASES = [
     ("linear_trend_forecast", reports.linear_trend_forecast, A.LINEAR_TREND_FORECAST_SQL),
     ("forecast_timeline", reports.forecast_timeline, A.FORECAST_TIMELINE_SQL),
     ("forecast_timeline_per_account", reports.forecast_timeline_per_account, A.FORECAST_TIMELINE_PER_ACCOUNT_SQL),
+    ("publish_ledger", publishing.publish_ledger, S.PUBLISH_LEDGER_SQL),
     ("incremental_category_month_rollup", jobs.incremental_category_month_rollup, S.CATEGORY_MONTH_SPEND_PER_ACCOUNT_SQL),
 ]
 
@@ -81,3 +82,13 @@ def test_job_matches_independent_sql(spark, folder, name, job, sql):
     actual = job(spark, root).toPandas()
     expected = duck_for(root).execute(sql).fetchdf()
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_period_coverage_is_exact_but_for_label_counts(spark, folder):
+    root = os.path.join(data_dir(), folder)
+    actual = jobs.period_coverage(spark, root).toPandas()
+    expected = duck_for(root).execute(S.PERIOD_COVERAGE_SQL).fetchdf()
+    estimates = ["category_count", "merchant_count"]
+    assert_same_rows(actual.drop(columns=estimates), expected.drop(columns=estimates), key=["account_id"])
+    assert_same_rows(actual[["account_id", *estimates]], expected[["account_id", *estimates]], key=["account_id"], rtol=0.05)

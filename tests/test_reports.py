@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +186,22 @@ def test_amounts_beyond_exact_sums_are_not_lost(spark, scratch):
         ("b", "$10,000,000,000,000,000" + ",000" * 8 + ".00"), ("a", "$1,000,000,000,000,000,000,000.00"), ("d", "$12.34"), ("c", "$0.00"),
     ]
 
+
+def test_any_range_of_months_is_covered_from_the_summaries(spark):
+    rng = random.Random(3)
+    days = [dt.date(2023, 1, 1) + dt.timedelta(d) for d in range(365)]
+    rows = [(rng.choice(days), rng.randrange(5), f"c{rng.randrange(9)}", f"m{rng.randrange(3000)}") for _ in range(30_000)]
+    rows += [(dt.date(2023, 3, 31), 9, "", "m"), (dt.date(2023, 4, 1), 9, " ", "m")]
+    tx = spark.createDataFrame(rows, "date date, account_id long, category string, merchant string")
+    monthly = reports.monthly_coverage(tx).persist()
+    for first, last in (("2023-03-01", "2023-03-01"), ("2023-02-01", "2023-05-17"), ("2020-01-01", "2030-01-01"), ("2024-01-01", "2024-02-01")):
+        inside = [r for r in rows if first[:7] <= r[0].isoformat()[:7] <= last[:7]]
+        found = {r["account_id"]: r for r in reports.period_coverage(monthly, first, last).collect()}
+        assert set(found) == {r[1] for r in inside}
+        for account, got in found.items():
+            own = [r for r in inside if r[1] == account]
+            dates = [r[0] for r in own]
+            assert (got.row_count, got.first_date, got.last_date) == (len(own), min(dates), max(dates))
+            assert got.span_days == (max(dates) - min(dates)).days
+            assert got.category_count == len({r[2] for r in own})
+            assert got.merchant_count == pytest.approx(len({r[3] for r in own}), rel=0.05)
