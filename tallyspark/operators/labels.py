@@ -6,7 +6,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -51,3 +51,38 @@ def with_unified_labels(tx: DataFrame, labels: DataFrame) -> DataFrame:
         changed = changed.select(F.col("label").alias(kind), F.col("unified").alias(f"_{kind}"))
         out = out.join(changed, kind, "left").withColumn(kind, F.coalesce(f"_{kind}", kind)).drop(f"_{kind}")
     return out.select(*tx.columns)
+
+
+def lacks_category() -> Column:
+    """Whether a transaction has no category: an empty one, or the default for missing ones in any case."""
+    return F.lower("category").isin("", "uncategorized")
+
+
+def found_categories(tx: DataFrame) -> DataFrame:
+    """The transactions of ``tx`` that lack a category, with the one that their merchant usually has.
+
+    Returns their columns with ``found_category`` and ``source``. The merchant's most frequent category within the account
+    comes first (``account``), then that over all accounts (``all``); ties go to the smallest by code points. Merchants
+    that are unnamed or never have a category give null (``none``). Evidence is counted before it is joined,
+    so a merchant with very many transactions is one row on that side.
+    """
+    counted = tx.where(~lacks_category() & ~F.lower("merchant").isin("", "unknown"))
+    counted = counted.groupBy("account_id", "merchant", "category").agg(F.count(F.lit(1)).alias("n"))
+
+    def usual(counts: DataFrame, by: list[str], name: str) -> DataFrame:
+        return counts.groupBy(*by).agg(F.min(F.struct(-F.col("n"), "category"))["category"].alias(name))
+
+    everywhere = counted.groupBy("merchant", "category").agg(F.sum("n").alias("n"))
+    found = (
+        tx.where(lacks_category())
+        .join(usual(counted, ["account_id", "merchant"], "_own"), ["account_id", "merchant"], "left")
+        .join(usual(everywhere, ["merchant"], "_all"), "merchant", "left")
+    )
+    source = F.when(F.col("_own").isNotNull(), "account").when(F.col("_all").isNotNull(), "all").otherwise("none")
+    return found.select(*tx.columns, F.coalesce("_own", "_all").alias("found_category"), source.alias("source"))
+
+
+def with_found_categories(tx: DataFrame, found: DataFrame) -> DataFrame:
+    """``tx`` with the categories in ``found`` (from ``found_categories``) in place of the missing ones."""
+    filled = found.withColumn("category", F.coalesce("found_category", "category")).select(*tx.columns)
+    return tx.where(~lacks_category()).unionByName(filled)

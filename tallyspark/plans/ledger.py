@@ -147,3 +147,14 @@ def unify_labels(spark: SparkSession, root: str, name: str | None = None) -> Dat
     unified = labels.with_unified_labels(spark.table(cleaned), spark.table(found))
     refresh_table(unified, name or table_name("ledger_unified", root)).collect()
     return spark.table(found)
+
+
+def fill_categories(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Store the unified ledger with missing categories filled in; return what each such transaction got."""
+    unified = table_name("ledger_unified", root)
+    unify_labels(spark, root, unified)
+    found = table_name("found_categories", root)
+    refresh_table(labels.found_categories(spark.table(unified)), found).collect()
+    completed = labels.with_found_categories(spark.table(unified), spark.table(found))
+    refresh_table(completed, name or table_name("ledger_completed", root)).collect()
+    return spark.table(found).select("file_id", "line_no", "account_id", "merchant", "found_category", "source")

@@ -260,3 +260,28 @@ UNIFY_LABELS_SQL = f"""
     SELECT kind, label, first_value(label) OVER (PARTITION BY kind, key ORDER BY transaction_count DESC, label) AS unified,
            transaction_count
     FROM keyed"""
+
+# Ranks every merchant's categories within the account and over all accounts, and takes the first of each.
+FILL_CATEGORIES_SQL = f"""
+    WITH labels AS MATERIALIZED ({UNIFY_LABELS_SQL}),
+    tx AS MATERIALIZED (
+        SELECT t.file_id, t.line_no, t.account_id, m.unified AS merchant, c.unified AS category,
+               lower(c.unified) IN ('', 'uncategorized') AS lacking, lower(m.unified) IN ('', 'unknown') AS unnamed
+        FROM ({CLEAN_LEDGER_SQL}) t
+        JOIN labels c ON c.kind = 'category' AND c.label = t.category
+        JOIN labels m ON m.kind = 'merchant' AND m.label = t.merchant
+    ),
+    own AS (
+        SELECT account_id, merchant, category FROM tx WHERE NOT lacking GROUP BY account_id, merchant, category
+        QUALIFY row_number() OVER (PARTITION BY account_id, merchant ORDER BY count(*) DESC, category) = 1
+    ),
+    everywhere AS (
+        SELECT merchant, category FROM tx WHERE NOT lacking GROUP BY merchant, category
+        QUALIFY row_number() OVER (PARTITION BY merchant ORDER BY count(*) DESC, category) = 1
+    )
+    SELECT tx.file_id, tx.line_no, tx.account_id, tx.merchant,
+           CASE WHEN NOT unnamed THEN coalesce(own.category, everywhere.category) END AS found_category,
+           CASE WHEN unnamed THEN 'none' WHEN own.category IS NOT NULL THEN 'account'
+                WHEN everywhere.category IS NOT NULL THEN 'all' ELSE 'none' END AS source
+    FROM tx LEFT JOIN own USING (account_id, merchant) LEFT JOIN everywhere ON everywhere.merchant = tx.merchant
+    WHERE lacking"""

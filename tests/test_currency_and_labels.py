@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tallyspark.operators.currency import spending_in_dollars
-from tallyspark.operators.labels import label_key, unified_labels, with_unified_labels
+from tallyspark.operators.labels import found_categories, label_key, unified_labels, with_found_categories, with_unified_labels
 from tests.builders import transactions
 
 
@@ -52,3 +52,23 @@ def test_most_frequent_spelling_stands_for_a_label(spark):
     assert changed.columns == tx.columns
     wanted = [(i, found["category", c][0], found["merchant", m][0]) for _, i, c, m in rows]
     assert sorted((int(r.amount), r.category, r.merchant) for r in changed.collect()) == wanted
+
+
+def test_missing_categories_come_from_the_merchant(spark):
+    def ledger(account, *rows):
+        return transactions(spark, [("2024-01-01", i, c, m) for i, (c, m) in enumerate(rows)], account)
+
+    tx = ledger(
+        1, ("Food", "Shop"), ("Fun", "Shop"), ("", "Shop"), ("UNCATEGORIZED", "Kiosk"), ("", "New"), ("", "unknown"), ("Fees", "unknown"), ("", "")
+    ).unionByName(ledger(2, ("Fun", "Shop"), ("Fun", "Shop"), ("Uncategorized", "Shop"), ("Press", "Kiosk")))
+    tx = tx.unionByName(ledger(3, ("", "Shop")))
+    found = found_categories(tx)
+    assert {(r.account_id, r.line_no): (r.found_category, r.source) for r in found.collect()} == {
+        (1, 3): ("Food", "account"), (1, 4): ("Press", "all"), (1, 5): (None, "none"), (1, 6): (None, "none"), (1, 8): (None, "none"),
+        (2, 3): ("Fun", "account"), (3, 1): ("Fun", "all"),
+    }
+    completed = with_found_categories(tx, found)
+    assert completed.columns == tx.columns and completed.count() == tx.count()
+    changed = {(r.account_id, r.line_no): r.category for r in completed.exceptAll(tx).collect()}
+    assert changed == {(1, 3): "Food", (1, 4): "Press", (2, 3): "Fun", (3, 1): "Fun"}
+    assert found_categories(tx.limit(0)).count() == 0

@@ -25,6 +25,7 @@ CASES = [
     ("unknown_account_lines", ledger.unknown_account_lines, S.UNKNOWN_ACCOUNT_LINES_SQL),
     ("single_currency_report", ledger.single_currency_report, S.SINGLE_CURRENCY_REPORT_SQL),
     ("unify_labels", ledger.unify_labels, S.UNIFY_LABELS_SQL),
+    ("fill_categories", ledger.fill_categories, S.FILL_CATEGORIES_SQL),
     ("merge_late_uploads", ledger.merge_late_uploads, S.CLEAN_LEDGER_SQL),
     ("csv_ingest", csv_ledger.csv_ingest, csv_sql.CSV_INGEST_SQL),
     ("csv_header_check", csv_ledger.csv_header_check, csv_sql.CSV_HEADER_CHECK_SQL),
