@@ -90,18 +90,29 @@ def date_pattern_info(fmt: Column | str | None) -> Column:
     )
 
 
-def parse_date(text: Column | str, fmt: Column | str | None = None, info: Column | str | None = None) -> Column:
+def date_digits(text: Column | str) -> Column:
+    """The runs of digits in a date's text."""
+    return F.regexp_extract_all(_as_col(text), F.lit("[0-9]+"), 0)
+
+
+def parse_date(
+    text: Column | str,
+    fmt: Column | str | None = None,
+    info: Column | str | None = None,
+    digits: Column | str | None = None,
+) -> Column:
     """Parse ``text`` with a per-row pattern; null unless it is a whole, real calendar day.
 
     The text must have the pattern's shape: the same separators with digit runs where the
     pattern has letter runs (``#-#-#``), and each run as wide as its letters allow. The day
     must exist (no 30 February) and a time must be valid (no 25:00); time of day is then
     dropped. Pass ``info`` (``date_pattern_info``, computed once per upload) to avoid
-    deriving it per line. Only constant regexes are used, so nothing is compiled per row.
+    deriving it per line, and ``digits`` (``date_digits``, as a column of its own) to extract the
+    runs once and not at each use. Only constant regexes are used, so nothing is compiled per row.
     """
     text = _as_col(text)
     meta = date_pattern_info(fmt) if info is None else _as_col(info)
-    digits = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+    digits = date_digits(text) if digits is None else _as_col(digits)
     fits = F.forall(
         F.zip_with(digits, meta["widths"], lambda d, w: ((w == 0) & F.length(d).between(1, 2)) | (F.length(d) == w)),
         lambda ok: F.coalesce(ok, F.lit(False)),
@@ -119,8 +130,9 @@ def parse_date(text: Column | str, fmt: Column | str | None = None, info: Column
         return (meta[field] == 0) | (run(field).cast("int") <= top)
 
     clock_ok = within("hour", 23) & within("minute", 59) & within("second", 59)
-    rebuilt = F.concat_ws("-", run("year"), run("month"), run("day"))
-    fast = F.when(clock_ok, F.to_date(F.try_to_timestamp(rebuilt, F.lit("yyyy-M-d"))))
+    # A cast reads a date much faster than a pattern does, but knows a year 0.
+    rebuilt = F.concat_ws("-", run("year"), run("month").try_cast("int"), run("day").try_cast("int"))
+    fast = F.when(clock_ok & (run("year") != "0000"), rebuilt.try_cast("date"))
     general = F.to_date(F.try_to_timestamp(text, meta["pattern"]))
     return F.when(shaped, F.when(meta["canonical"], fast).otherwise(general))
 

@@ -5,11 +5,9 @@ same line delivered twice is one line; different lines with equal content are re
 purchases and all stay). A line is kept when its date parses with the upload's declared
 pattern and its amount is a finite number; otherwise it is quarantined with a reason.
 
-Plan shape: the lines are deduplicated in one shuffle, joined to the current uploads on
-``file_id``, then parsed.
-The uploads side is tiny next to the lines; Spark broadcasts it when its estimated size is
-under the broadcast threshold and otherwise shuffles both sides, where adaptive execution
-splits a hot file's partition.
+Plan shape: the lines are dealt out by ``file_id`` in one shuffle, deduplicated there, joined to
+the current uploads where they lie, then parsed. So each line moves once, whether the uploads
+are few enough for Spark to broadcast or not.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import money
-from tallyspark.functions.parsing import clean_label, date_pattern_info, null_tokens, parse_amount, parse_date
+from tallyspark.functions.parsing import clean_label, date_digits, date_pattern_info, null_tokens, parse_amount, parse_date
 from tallyspark.operators.uploads import current_uploads, superseded_uploads
 
 TRANSACTION_COLUMNS = ("account_id", "file_id", "line_no", "date", "amount", "category", "merchant")
@@ -36,22 +34,24 @@ LINE_KEY = ("file_id", "line_no")
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each delivered ``(file_id, line_no)`` once; redelivered copies are identical rows.
 
-    The plan is the same at every input size: copies collapse before the shuffle, so that a line
-    delivered very often is no burden, and again after it.
+    The lines are dealt out by ``file_id``, which puts copies together and serves a join on
+    ``file_id`` as well. A distinct alone would deal them out by all fields, and the join would
+    have to move every line again.
     """
-    return lines.select(*LINE_FIELDS).distinct()
+    return lines.select(*LINE_FIELDS).repartition("file_id").distinct()
 
 
-def typed_fields(date_info: str | None = None) -> list:
+def typed_fields(date_info: str | None = None, digits: str | None = None) -> list:
     """Raw and parsed versions of the four statement fields, as select expressions.
 
     Produces raw_date, raw_amount, date, amount, category and merchant. Missing-value
-    tokens are nulled before anything else; labels are defaulted, then stripped.
+    tokens are nulled before anything else; labels are defaulted, then stripped. ``date_info`` and
+    ``digits`` name columns that ``parse_date`` would otherwise derive for each line.
     """
     return [
         F.col("date").alias("raw_date"),
         F.col("amount").alias("raw_amount"),
-        parse_date(null_tokens("date"), info=date_info).alias("date"),
+        parse_date(null_tokens("date"), info=date_info, digits=digits).alias("date"),
         parse_amount(null_tokens("amount")).alias("amount"),
         clean_label(null_tokens("category"), "Uncategorized").alias("category"),
         clean_label(null_tokens("merchant"), "Unknown").alias("merchant"),
@@ -82,7 +82,9 @@ def upload_lines(entries: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     patterns = uploads.select("file_id", "account_id", date_pattern_info("date_format").alias("date_info"))
     lines = distinct_lines(entries).join(patterns, "file_id", "inner")
-    return lines.select("account_id", "file_id", "line_no", parsed_once(typed_fields("date_info")))
+    digits = date_digits(null_tokens("date")).alias("date_digits")
+    lines = lines.select("*", digits)
+    return lines.select("account_id", "file_id", "line_no", parsed_once(typed_fields("date_info", "date_digits")))
 
 
 def typed_csv_rows(rows: DataFrame) -> DataFrame:

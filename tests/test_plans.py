@@ -39,3 +39,14 @@ def test_forecasts_do_not_sort_their_months(spark, small_root, capsys):
 def test_reports_aggregate_partially(spark, small_root, capsys):
     plan = _plan(reports.spending_by_category(spark, small_root), capsys)
     assert "partial_sum" in plan
+
+
+def test_cleaning_moves_each_line_once_when_uploads_are_too_many_to_broadcast(spark, small_root, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ledger.clean_ledger(spark, small_root), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # one for the lines, two for the uploads: by statement name and by upload
+    assert len(re.findall(r"\bExchange \(", plan)) == 3
