@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import MONEY, currency_label, money_rest, money_sum, whole_total
@@ -68,8 +68,8 @@ def spending_labels(tx: DataFrame) -> DataFrame:
     """The category report with money as currency labels, plus the grand total label.
 
     Labels show exact cents; totals that hold more than an exact sum can are shown to the precision of a
-    double. The grand total is attached as a scalar subquery (Spark evaluates it once
-    and inlines the value), so no join is planned.
+    double. The grand total is a window over the finished report, which has one row per label, so
+    that the transactions are read once.
     """
 
     def label(exact: Column, rest: Column) -> Column:
@@ -79,6 +79,7 @@ def spending_labels(tx: DataFrame) -> DataFrame:
     per = tx.groupBy("category").agg(
         money_sum("amount").alias("exact"), money_rest("amount").alias("rest"), F.count(F.lit(1)).alias("transaction_count")
     )
-    total = per.agg(label(F.sum("exact"), F.coalesce(F.sum("rest"), F.lit(0.0))).alias("t")).scalar()
-    ordered = per.orderBy(F.desc(whole_total("exact", "rest")), F.asc("category"))
-    return ordered.select("category", label(F.col("exact"), F.col("rest")).alias("spent_label"), "transaction_count", total.alias("total_label"))
+    whole = Window.partitionBy()
+    total = label(F.sum("exact").over(whole), F.coalesce(F.sum("rest").over(whole), F.lit(0.0)))
+    ordered = per.withColumn("total_label", total).orderBy(F.desc(whole_total("exact", "rest")), F.asc("category"))
+    return ordered.select("category", label(F.col("exact"), F.col("rest")).alias("spent_label"), "transaction_count", "total_label")

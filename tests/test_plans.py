@@ -50,3 +50,7 @@ def test_cleaning_moves_each_line_once_when_uploads_are_too_many_to_broadcast(sp
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # one for the lines, two for the uploads: by statement name and by upload
     assert len(re.findall(r"\bExchange \(", plan)) == 3
+
+
+def test_money_labels_clean_the_ledger_once(spark, small_root, capsys):
+    assert "Subquery" not in _plan(reports.spending_labels(spark, small_root), capsys)
