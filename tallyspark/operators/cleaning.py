@@ -12,6 +12,8 @@ are few enough for Spark to broadcast or not.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,18 +75,18 @@ def parsed_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
     return upload_lines(entries, current_uploads(files))
 
 
-def upload_lines(entries: DataFrame, uploads: DataFrame) -> DataFrame:
+def upload_lines(entries: DataFrame, uploads: DataFrame, *keep: str) -> DataFrame:
     """Lines of the given uploads with raw and parsed fields side by side.
 
     Columns: account_id, file_id, line_no, raw_date, raw_amount, date, amount, category,
-    merchant. The date pattern is resolved once per upload, on the small side of the join,
+    merchant, and those of ``uploads`` named in ``keep``. The date pattern is resolved once per upload, on the small side of the join,
     not once per line.
     """
-    patterns = uploads.select("file_id", "account_id", date_pattern_info("date_format").alias("date_info"))
+    patterns = uploads.select("file_id", "account_id", *keep, date_pattern_info("date_format").alias("date_info"))
     lines = distinct_lines(entries).join(patterns, "file_id", "inner")
     digits = date_digits(null_tokens("date")).alias("date_digits")
     lines = lines.select("*", digits)
-    return lines.select("account_id", "file_id", "line_no", parsed_once(typed_fields("date_info", "date_digits")))
+    return lines.select("account_id", "file_id", "line_no", *keep, parsed_once(typed_fields("date_info", "date_digits")))
 
 
 def typed_csv_rows(rows: DataFrame) -> DataFrame:
@@ -117,9 +119,20 @@ def clean_ledger(entries: DataFrame, files: DataFrame) -> DataFrame:
     return valid_transactions(parsed_lines(entries, files))
 
 
-def valid_transactions(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that have a valid date and amount."""
-    return parsed.where(F.col("date").isNotNull() & F.col("amount").isNotNull()).select(*TRANSACTION_COLUMNS)
+def clean_ledger_versions(entries: DataFrame, versions: list[DataFrame]) -> DataFrame:
+    """The transactions of several states of the uploads table, cleaned in one pass.
+
+    Adds ``versions``: the positions in ``versions`` of the states that a transaction belongs to.
+    """
+    current = [current_uploads(files).withColumn("version", F.lit(i)) for i, files in enumerate(versions)]
+    uploads = reduce(DataFrame.unionByName, current)
+    uploads = uploads.groupBy("file_id", "account_id", "file_name", "date_format").agg(F.collect_set("version").alias("versions"))
+    return valid_transactions(upload_lines(entries, uploads, "versions"), "versions")
+
+
+def valid_transactions(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The parsed lines that have a valid date and amount, with the columns named in ``keep``."""
+    return parsed.where(F.col("date").isNotNull() & F.col("amount").isNotNull()).select(*TRANSACTION_COLUMNS, *keep)
 
 
 def statement_corrections(entries: DataFrame, files: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.money import money_total
 from tallyspark.operators import cleaning
 from tallyspark.plans.ledger import DEFAULT_CUTOFF, table_name, utc_timestamp
+from tallyspark.session import fresh_folder
 from tallyspark.sources import tables
 
 
@@ -68,12 +69,18 @@ def publish_ledger(
 ) -> DataFrame:
     """Publish the ledger as of ``cutoff``, then refresh it with all uploads while readers go on.
 
+    Both versions are cleaned in one pass, since they have most lines in common.
     Returns ``version, row_count, total_spending, is_current`` for both versions.
     """
     entries, files = tables.ledger_entries(spark, root), tables.ledger_files(spark, root)
     published = PublishedTable(spark, name or table_name("published_ledger", root), retention)
     early = files.where(F.col("uploaded_at") < utc_timestamp(cutoff))
-    versions = [published.publish(cleaning.clean_ledger(entries, uploads)) for uploads in (early, files)]
+    folder = fresh_folder(spark, "ledger-versions")
+    cleaning.clean_ledger_versions(entries, [early, files]).write.parquet(folder)
+    cleaned = spark.read.parquet(folder)
+    versions = [
+        published.publish(cleaned.where(F.array_contains("versions", i)).select(*cleaning.TRANSACTION_COLUMNS)) for i in range(2)
+    ]
     first, second = (
         spark.table(version).agg(
             F.lit(number).alias("version"),

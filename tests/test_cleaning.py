@@ -114,3 +114,12 @@ def test_corrections_pair_equal_transactions_one_to_one(spark):
     ])
     found = {tuple(r) for r in cleaning.statement_corrections(lines, uploads).collect()}
     assert found == {(1, 2, 7, 1, 1, 1.9), (3, 4, 7, 0, 0, 0.0)}
+
+
+def test_versions_cleaned_in_one_pass_equal_those_cleaned_apart(spark):
+    e, f = entries(spark, ENTRIES), files(spark, FILES)
+    states = [f.where("uploaded_at < '2024-02-15'"), f]
+    together = cleaning.clean_ledger_versions(e, states)
+    for i, state in enumerate(states):
+        one = together.where(F.array_contains("versions", i)).select(*cleaning.TRANSACTION_COLUMNS)
+        assert sorted(map(tuple, one.collect())) == sorted(map(tuple, cleaning.clean_ledger(e, state).collect()))
