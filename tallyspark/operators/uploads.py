@@ -53,3 +53,23 @@ def duplicate_deliveries(entries: DataFrame) -> DataFrame:
         .agg(F.first("account_id").alias("account_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def may_be_among(rows: DataFrame, uploads: DataFrame, name: str, slots: int = 1 << 18) -> DataFrame:
+    """``rows`` with a boolean column ``name``: false only where ``file_id`` is surely not in ``uploads``.
+
+    The uploads are summed up in 64 bits for each of ``slots`` hash values, a few megabytes however many
+    they are. So the rows of a few uploads can be picked out of a large table before it is shuffled;
+    an exact join then drops the strays.
+    """
+    number = F.xxhash64("file_id")
+    slot = F.pmod(number, F.lit(slots)).cast("int")
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftrightunsigned(xxhash64(file_id), 40), 64) as int))")
+    bits = uploads.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    found = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return rows.withColumn("_slot", slot).join(F.broadcast(bits), "_slot", "left").withColumn(name, found).drop("_slot", "_bits")
+
+
+def lines_among(entries: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The lines of ``uploads``, and a few strays; see ``may_be_among``."""
+    return may_be_among(entries, uploads, "_among").where("_among").drop("_among")

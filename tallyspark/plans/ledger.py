@@ -120,12 +120,15 @@ def merge_uploads(spark: SparkSession, name: str, entries: DataFrame, files: Dat
     """Upsert the statements touched by the ``late`` uploads into ledger table ``name``."""
     names = late.select("account_id", "file_name").distinct()
     touched_files = files.join(names, ["account_id", "file_name"], "left_semi")
-    additions = cleaning.clean_ledger(entries, touched_files).withColumn("account_bucket", account_bucket())
+    lines = uploads.lines_among(entries, touched_files)
+    additions = cleaning.clean_ledger(lines, touched_files).withColumn("account_bucket", account_bucket())
     buckets = names.select(account_bucket().alias("account_bucket")).distinct()
-    current = spark.table(name)
-    survivors = current.join(buckets, "account_bucket", "left_semi").join(
-        touched_files.select("file_id"), "file_id", "left_anti"
-    )
+    current = spark.table(name).join(F.broadcast(buckets), "account_bucket", "left_semi")
+    # Only rows that may be of touched uploads are shuffled to be compared with these.
+    current = uploads.may_be_among(current, touched_files, "_touched")
+    survivors = current.where("NOT _touched").unionByName(
+        current.where("_touched").join(touched_files.select("file_id"), "file_id", "left_anti")
+    ).drop("_touched")
     merged = overwrite_partitions(spark, name, survivors.unionByName(additions), buckets)
     return merged.select(*cleaning.TRANSACTION_COLUMNS)
 

@@ -116,6 +116,13 @@ def test_corrections_pair_equal_transactions_one_to_one(spark):
     assert found == {(1, 2, 7, 1, 1, 1.9), (3, 4, 7, 0, 0, 0.0)}
 
 
+def test_rows_of_a_few_uploads_are_picked_out_without_a_loss(spark):
+    rows = spark.range(20000).withColumnRenamed("id", "file_id")
+    marked = uploads.may_be_among(rows, rows.where("file_id % 100 = 0"), "wanted")
+    assert marked.count() == 20000 and marked.where("file_id % 100 = 0 AND NOT wanted").count() == 0
+    assert marked.where("file_id % 100 != 0 AND wanted").count() < 100
+
+
 def test_versions_cleaned_in_one_pass_equal_those_cleaned_apart(spark):
     e, f = entries(spark, ENTRIES), files(spark, FILES)
     states = [f.where("uploaded_at < '2024-02-15'"), f]
