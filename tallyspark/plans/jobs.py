@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.dates import month_start
 from tallyspark.functions.money import MONEY, money_rest, money_sum, whole_total
 from tallyspark.operators import anomalies, cleaning, forecast, reports
+from tallyspark.operators.uploads import lines_among
 from tallyspark.plans.catalog import ensure_table, overwrite_partitions, refresh_table
 from tallyspark.plans.ledger import (
     DEFAULT_CUTOFF,
@@ -186,8 +187,10 @@ def incremental_category_month_rollup(
     refresh_table(initial, name, partition_by=("account_bucket",)).collect()
 
     names = late.select("account_id", "file_name").distinct()
-    before = cleaning.clean_ledger(entries, early_files.join(names, ["account_id", "file_name"], "left_semi"))
-    after = cleaning.clean_ledger(entries, files.join(names, ["account_id", "file_name"], "left_semi"))
+    touched_files = files.join(names, ["account_id", "file_name"], "left_semi")
+    lines = lines_among(entries, touched_files)
+    before = cleaning.clean_ledger(lines, early_files.join(names, ["account_id", "file_name"], "left_semi"))
+    after = cleaning.clean_ledger(lines, touched_files)
     delta = _rollup_delta(after, 1).unionByName(_rollup_delta(before, -1))
     key = ["account_id", "month", "category"]
     current = spark.table(name)
