@@ -221,6 +221,10 @@ def refresh_forecasts(
     made once, since a second run could stop other fits than the first.
     """
     spark = series.sparkSession
+    # Stored first: the two models and the counts would each clean the ledger for it again.
+    stored = fresh_folder(spark, "series")
+    series.write.parquet(stored)
+    series = spark.read.parquet(stored)
     seasonal = forecast.seasonal_forecast(series, ACCOUNT, periods, timeout_seconds=timeout_seconds, fit=fit)
     folder = fresh_folder(spark, "forecasts")
     forecast.forecast_with_fallback(series, ACCOUNT, periods, seasonal=seasonal).write.parquet(folder)

@@ -124,3 +124,16 @@ def test_upsert_clears_a_partition_that_loses_all_rows(spark):
     touched = spark.createDataFrame([(0,), (1,)], "part int")
     catalog.overwrite_partitions(spark, "upserted", spark.createDataFrame([(9, 1)], "x long, part int"), touched)
     assert sorted(tuple(r) for r in spark.table("upserted").collect()) == [(3, 2), (9, 1)]
+
+
+def test_forecast_refresh_computes_its_series_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(y):
+        seen.add(1)
+        return y
+
+    points = spark.sql("SELECT 1L AS account_id, add_months(DATE'2024-01-01', id) AS ds, id * 10D AS y FROM range(0, 3, 1, 1)")
+    series = points.withColumn("y", F.udf(count, "double")("y"))
+    assert jobs.refresh_forecasts(series, _name("counted")).first()["n_points"] == 3
+    assert seen.value == 3
