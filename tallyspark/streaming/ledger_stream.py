@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspark.functions.dates import month_start
 from tallyspark.functions.money import MONEY, money_rest, money_sum, whole_total
 from tallyspark.operators import anomalies, cleaning
-from tallyspark.operators.uploads import STATEMENT_KEY, current_uploads
+from tallyspark.operators.uploads import STATEMENT_KEY, current_uploads, may_be_among
 
 BUCKET = "account_bucket"
 LINE_DDL = (
@@ -182,14 +182,17 @@ class LedgerBatchWriter:
         stale_ids = touched_files.select("file_id").join(current_ids, "file_id", "left_anti")
         touched = names.select(self._bucket().alias(BUCKET)).union(added.select(BUCKET)).distinct().persist()
 
-        old_ledger = t.read(spark, "ledger").join(touched, BUCKET, "left_semi")
+        # Rows that cannot be of the batch's statements go on as they are, without a shuffle.
+        old_rows = t.read(spark, "ledger").join(F.broadcast(touched), BUCKET, "left_semi")
+        old_rows = may_be_among(old_rows, touched_files, "_touched")
+        untouched, old_ledger = old_rows.where("NOT _touched").drop("_touched"), old_rows.where("_touched").drop("_touched")
         removed = old_ledger.join(stale_ids, "file_id", "left_semi").unionByName(
             old_ledger.join(added.select("file_id", "line_no"), ["file_id", "line_no"], "left_semi")
         ).persist()
         survivors = old_ledger.join(stale_ids, "file_id", "left_anti").join(
             added.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti"
         )
-        new_ledger = survivors.unionByName(added).unionByName(self._placeholders(spark, touched, "ledger"))
+        new_ledger = untouched.unionByName(survivors).unionByName(added).unionByName(self._placeholders(spark, touched, "ledger"))
         new_ledger.write.mode("overwrite").parquet(f"{epoch}/ledger")
 
         cm_key = ["account_id", "month", "category"]
