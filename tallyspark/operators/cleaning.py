@@ -5,9 +5,9 @@ same line delivered twice is one line; different lines with equal content are re
 purchases and all stay). A line is kept when its date parses with the upload's declared
 pattern and its amount is a finite number; otherwise it is quarantined with a reason.
 
-Plan shape: the lines are dealt out by ``file_id`` in one shuffle, deduplicated there, joined to
-the current uploads where they lie, then parsed. So each line moves once, whether the uploads
-are few enough for Spark to broadcast or not.
+Plan shape: the lines are dealt out and sorted by ``file_id`` and ``line_no`` once. That order puts
+copies next to each other and serves the join with the current uploads, so each line moves once, and only with
+the fields that the result needs.
 """
 
 from __future__ import annotations
@@ -37,35 +37,38 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each delivered ``(file_id, line_no)`` once; redelivered copies are identical rows.
 
     The lines are dealt out by ``file_id``, which puts copies together and serves a join on
-    ``file_id`` as well. A distinct alone would deal them out by all fields, and the join would
-    have to move every line again.
+    ``file_id`` as well. Copies are told by their key alone: comparing whole lines would keep every field in the
+    shuffle and in memory, also those that nobody reads later.
     """
-    return lines.select(*LINE_FIELDS).repartition("file_id").distinct()
+    return lines.select(*LINE_FIELDS).repartition("file_id").dropDuplicates(list(LINE_KEY))
 
 
 def typed_fields(date_info: str | None = None, digits: str | None = None) -> list:
     """Raw and parsed versions of the four statement fields, as select expressions.
 
-    Produces raw_date, raw_amount, date, amount, category and merchant. Missing-value
+    Produces category, merchant, raw_date, raw_amount, date and amount. Missing-value
     tokens are nulled before anything else; labels are defaulted, then stripped. ``date_info`` and
     ``digits`` name columns that ``parse_date`` would otherwise derive for each line.
     """
     return [
-        F.col("date").alias("raw_date"),
-        F.col("amount").alias("raw_amount"),
-        parse_date(null_tokens("date"), info=date_info, digits=digits).alias("date"),
-        parse_amount(null_tokens("amount")).alias("amount"),
         clean_label(null_tokens("category"), "Uncategorized").alias("category"),
         clean_label(null_tokens("merchant"), "Unknown").alias("merchant"),
+        parsed_once([
+            F.col("date").alias("raw_date"),
+            F.col("amount").alias("raw_amount"),
+            parse_date(null_tokens("date"), info=date_info, digits=digits).alias("date"),
+            parse_amount(null_tokens("amount")).alias("amount"),
+        ]),
     ]
 
 
 def parsed_once(fields: list) -> F.Column:
-    """The typed fields as columns produced by a generator of one row per line.
+    """The given fields as columns produced by a generator of one row per line.
 
     A filter on a plain projection is pushed below it with the parse expressions copied in
     (here into the join condition), so every line would be parsed twice; a filter cannot
-    move below a generator's output, so each line is parsed exactly once.
+    move below a generator's output, so each line is parsed exactly once. The generator needs all its
+    inputs, so fields that no filter looks at stay outside, where Spark can leave them out.
     """
     return F.inline(F.array(F.struct(*fields)))
 
@@ -86,7 +89,7 @@ def upload_lines(entries: DataFrame, uploads: DataFrame, *keep: str) -> DataFram
     lines = distinct_lines(entries).join(patterns, "file_id", "inner")
     digits = date_digits(null_tokens("date")).alias("date_digits")
     lines = lines.select("*", digits)
-    return lines.select("account_id", "file_id", "line_no", *keep, parsed_once(typed_fields("date_info", "date_digits")))
+    return lines.select("account_id", "file_id", "line_no", *keep, *typed_fields("date_info", "date_digits"))
 
 
 def typed_csv_rows(rows: DataFrame) -> DataFrame:
@@ -97,7 +100,7 @@ def typed_csv_rows(rows: DataFrame) -> DataFrame:
     blank = F.col("date").isNull() & F.col("amount").isNull() & F.col("category").isNull() & F.col(
         "merchant"
     ).isNull()
-    return rows.select("account_id", "file_id", "line_no", blank.alias("blank"), parsed_once(typed_fields()))
+    return rows.select("account_id", "file_id", "line_no", blank.alias("blank"), *typed_fields())
 
 
 def clean_csv_rows(rows: DataFrame) -> DataFrame:

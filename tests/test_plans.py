@@ -52,5 +52,10 @@ def test_cleaning_moves_each_line_once_when_uploads_are_too_many_to_broadcast(sp
     assert len(re.findall(r"\bExchange \(", plan)) == 3
 
 
+def test_only_fields_of_the_result_are_shuffled(spark, small_root, capsys):
+    plan = _plan(reports.total_spending(spark, small_root), capsys)
+    assert "line_no" in plan and "merchant" not in plan and "category" not in plan
+
+
 def test_money_labels_clean_the_ledger_once(spark, small_root, capsys):
     assert "Subquery" not in _plan(reports.spending_labels(spark, small_root), capsys)
