@@ -134,10 +134,13 @@ def recurring_payments(tx: DataFrame, keys: Keys = ("account_id",), least_months
 
     One row per unbroken run: ``*keys, merchant, amount, first_month, last_month, months``. Each month
     counts once, before the window sees it, so a merchant's charges of one amount are never more
-    rows than there are months.
+    rows than there are months. Charges are dealt out by merchant and amount once, for all three steps.
     """
     charge = [*keys, "merchant", "amount"]
-    months = tx.where("amount > 0").select(*charge, month_start("date").alias("month")).distinct()
+    # As text: Spark changes doubles before it groups them, and would deal the charges out anew for every step.
+    months = tx.where("amount > 0").withColumn("amount", F.col("amount").cast("string"))
+    months = months.select(*charge, month_start("date").alias("month"))
+    months = months.repartition(*charge).distinct()
     # Months in a row differ from their position by the same number.
     number = F.year("month") * 12 + F.month("month")
     position = F.row_number().over(Window.partitionBy(*charge).orderBy("month"))
@@ -151,6 +154,7 @@ def recurring_payments(tx: DataFrame, keys: Keys = ("account_id",), least_months
         )
         .where(F.col("months") >= least_months)
         .drop("run")
+        .withColumn("amount", F.col("amount").cast(tx.schema["amount"].dataType))
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from tallyspark.operators import reports as report_operators
 from tallyspark.plans import ledger, reports
 
 
@@ -57,5 +58,10 @@ def test_only_fields_of_the_result_are_shuffled(spark, small_root, capsys):
     assert "line_no" in plan and "merchant" not in plan and "category" not in plan
 
 
+def test_recurring_payments_move_each_charge_once(spark, capsys):
+    tx = spark.range(10).selectExpr("id account_id", "string(id) merchant", "double(id) amount", "date_from_unix_date(int(id)) date")
+    assert len(re.findall(r"\bExchange \(", _plan(report_operators.recurring_payments(tx), capsys))) == 1
+
+
 def test_money_labels_clean_the_ledger_once(spark, small_root, capsys):
     assert "Subquery" not in _plan(reports.spending_labels(spark, small_root), capsys)
