@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyspark.operators.uploads import may_be_among
+
 KINDS = ("category", "merchant")
 
 #: Runs of Unicode white space.
@@ -64,19 +66,22 @@ def found_categories(tx: DataFrame) -> DataFrame:
     Returns their columns with ``found_category`` and ``source``. The merchant's most frequent category within the account
     comes first (``account``), then that over all accounts (``all``); ties go to the smallest by code points. Merchants
     that are unnamed or never have a category give null (``none``). Evidence is counted before it is joined,
-    so a merchant with very many transactions is one row on that side.
+    so a merchant with very many transactions is one row on that side. Within accounts, only
+    merchants that a transaction asks for are counted.
     """
-    counted = tx.where(~lacks_category() & ~F.lower("merchant").isin("", "unknown"))
-    counted = counted.groupBy("account_id", "merchant", "category").agg(F.count(F.lit(1)).alias("n"))
+    lacking, own = tx.where(lacks_category()), ("account_id", "merchant")
+    evidence = tx.where(~lacks_category() & ~F.lower("merchant").isin("", "unknown"))
+
+    def counted(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*by, "category").agg(F.count(F.lit(1)).alias("n"))
 
     def usual(counts: DataFrame, by: list[str], name: str) -> DataFrame:
         return counts.groupBy(*by).agg(F.min(F.struct(-F.col("n"), "category"))["category"].alias(name))
 
-    everywhere = counted.groupBy("merchant", "category").agg(F.sum("n").alias("n"))
+    asked = may_be_among(evidence, lacking, "_asked", key=own).where("_asked")
     found = (
-        tx.where(lacks_category())
-        .join(usual(counted, ["account_id", "merchant"], "_own"), ["account_id", "merchant"], "left")
-        .join(usual(everywhere, ["merchant"], "_all"), "merchant", "left")
+        lacking.join(usual(counted(asked, *own), [*own], "_own"), [*own], "left")
+        .join(usual(counted(evidence, "merchant"), ["merchant"], "_all"), "merchant", "left")
     )
     source = F.when(F.col("_own").isNotNull(), "account").when(F.col("_all").isNotNull(), "all").otherwise("none")
     return found.select(*tx.columns, F.coalesce("_own", "_all").alias("found_category"), source.alias("source"))

@@ -8,6 +8,8 @@ collapses each name's uploads before the shuffle, so no group is ever gathered w
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +57,19 @@ def duplicate_deliveries(entries: DataFrame) -> DataFrame:
     )
 
 
-def may_be_among(rows: DataFrame, uploads: DataFrame, name: str, slots: int = 1 << 18) -> DataFrame:
-    """``rows`` with a boolean column ``name``: false only where ``file_id`` is surely not in ``uploads``.
+def may_be_among(
+    rows: DataFrame, wanted: DataFrame, name: str, slots: int = 1 << 18, key: Sequence[str] = ("file_id",)
+) -> DataFrame:
+    """``rows`` with a boolean column ``name``: false only where the columns ``key`` are surely not in ``wanted``.
 
-    The uploads are summed up in 64 bits for each of ``slots`` hash values, a few megabytes however many
+    The wanted keys are summed up in 64 bits for each of ``slots`` hash values, a few megabytes however many
     they are. So the rows of a few uploads can be picked out of a large table before it is shuffled;
     an exact join then drops the strays.
     """
-    number = F.xxhash64("file_id")
+    number = F.xxhash64(*key)
     slot = F.pmod(number, F.lit(slots)).cast("int")
-    bit = F.expr("shiftleft(1L, cast(pmod(shiftrightunsigned(xxhash64(file_id), 40), 64) as int))")
-    bits = uploads.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(shiftrightunsigned(xxhash64({', '.join(key)}), 40), 64) as int))")
+    bits = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"))
     found = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
     return rows.withColumn("_slot", slot).join(F.broadcast(bits), "_slot", "left").withColumn(name, found).drop("_slot", "_bits")
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from tallyspark.operators.currency import spending_in_dollars
 from tallyspark.operators.labels import found_categories, label_key, unified_labels, with_found_categories, with_unified_labels
+from tallyspark.operators.uploads import may_be_among
 from tests.builders import transactions
 
 
@@ -72,3 +73,10 @@ def test_missing_categories_come_from_the_merchant(spark):
     changed = {(r.account_id, r.line_no): r.category for r in completed.exceptAll(tx).collect()}
     assert changed == {(1, 3): "Food", (1, 4): "Press", (2, 3): "Fun", (3, 1): "Fun"}
     assert found_categories(tx.limit(0)).count() == 0
+
+
+def test_only_merchants_that_are_asked_for_are_picked_out(spark):
+    rows = spark.range(2000).selectExpr("id % 20 account_id", "string(id) merchant")
+    wanted = rows.where("merchant % 100 = 7")
+    picked = may_be_among(rows, wanted, "asked", key=("account_id", "merchant")).where("asked").drop("asked")
+    assert wanted.exceptAll(picked).count() == 0 and picked.count() < 30
