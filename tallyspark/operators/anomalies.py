@@ -174,15 +174,19 @@ def trailing_baseline(
 
 
 def spending_anomalies(
+def spikes(category_months: DataFrame, keys: Keys = (), window: int = 3, sigmas: float = 2.0) -> DataFrame:
+    """Category-months strictly above their baseline threshold, in no order.
+
+    For tables that are stored: to put rows in order, Spark computes them twice, first to see how they spread.
+    """
+    return trailing_baseline(category_months, keys, window, sigmas, with_flag=True).where("is_spike").drop("is_spike")
+
+
     category_months: DataFrame, keys: Keys = (), window: int = 3, sigmas: float = 2.0
 ) -> DataFrame:
-    """Category-months strictly above their baseline threshold, newest month first."""
-    scored = trailing_baseline(category_months, keys, window, sigmas, with_flag=True)
-    return (
-        scored.where(F.col("is_spike"))
-        .drop("is_spike")
-        .orderBy(*keys, F.desc("month"), F.desc("amount_above_normal"), F.asc("category"))
-    )
+    """``spikes``, newest month first, for display."""
+    found = spikes(category_months, keys, window, sigmas)
+    return found.orderBy(*keys, F.desc("month"), F.desc("amount_above_normal"), F.asc("category"))
 
 
 def spike_drivers(tx: DataFrame, category_months: DataFrame, keys: Keys = ("account_id",), window: int = 3) -> DataFrame:

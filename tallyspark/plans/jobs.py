@@ -42,7 +42,7 @@ PER_ACCOUNT_REPORTS = (
     ("top_merchants_per_account", lambda tx: reports.top_merchants(tx, 10, ACCOUNT)),
     (
         "spending_anomalies_per_account",
-        lambda tx: anomalies.spending_anomalies(reports.category_month_spend(tx, ACCOUNT), ACCOUNT),
+        lambda tx: anomalies.spikes(reports.category_month_spend(tx, ACCOUNT), ACCOUNT),
     ),
 )
 

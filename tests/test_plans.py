@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from tallyspark.operators import reports as report_operators
-from tallyspark.plans import ledger, reports
+from tallyspark.plans import jobs, ledger, reports
 
 
 def _plan(df, capsys) -> str:
@@ -65,3 +65,9 @@ def test_recurring_payments_move_each_charge_once(spark, capsys):
 
 def test_money_labels_clean_the_ledger_once(spark, small_root, capsys):
     assert "Subquery" not in _plan(reports.spending_labels(spark, small_root), capsys)
+
+
+def test_stored_spikes_are_not_sorted(spark, capsys):
+    tx = spark.range(10).selectExpr("id account_id", "string(id) category", "double(id) amount", "date_from_unix_date(int(id)) date")
+    spikes = dict(jobs.PER_ACCOUNT_REPORTS)["spending_anomalies_per_account"](tx)
+    assert "rangepartitioning" not in _plan(spikes, capsys)
