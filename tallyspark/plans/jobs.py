@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_start
-from tallyspark.functions.money import MONEY, money_rest, money_sum, whole_total
+from tallyspark.functions.money import MONEY, money_rest, money_sum, money_total, whole_total
 from tallyspark.operators import anomalies, cleaning, forecast, reports
 from tallyspark.operators.uploads import lines_among
 from tallyspark.plans.catalog import ensure_table, overwrite_partitions, refresh_table
@@ -67,6 +67,12 @@ def monthly_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+SUMMARY_COLUMNS = (
+    "total_spending", "row_count", "category_count", "merchant_count", "month_count", "top_merchant", "top_merchant_spent",
+    "spike_count", "forecast_at_horizon", "forecast_method",
+)
+
+
 def dashboard_summary(tx: DataFrame, keys=(), periods: int = 30) -> DataFrame:
     """The dashboard's figures in one row per key: total, coverage, month count, top
     merchant, spike count and the forecast at the end of the horizon (seasonal model with
@@ -75,23 +81,32 @@ def dashboard_summary(tx: DataFrame, keys=(), periods: int = 30) -> DataFrame:
     k = list(keys) or ["_ledger"]
     if not keys:
         tx = tx.withColumn("_ledger", F.lit(0))
-    total = reports.total_spending(tx, k)
-    cover = reports.coverage_profile(tx, k).select(*k, "row_count", "category_count", "merchant_count")
+    # Labels are summed up once, for the counts of labels as well as for the totals.
+    categories = tx.groupBy(*k, "category").agg(
+        money_sum("amount").alias("exact"), money_rest("amount").alias("rest"), F.count(F.lit(1)).alias("n")
+    )
+    total = categories.groupBy(*k).agg(
+        whole_total(F.sum("exact"), F.sum("rest")).alias("total_spending"),
+        F.sum("n").alias("row_count"),
+        F.count("category").alias("category_count"),
+    )
+    merchants = tx.groupBy(*k, "merchant").agg(money_total("amount").alias("total_spent"))
+    top = F.min(F.struct(-F.col("total_spent"), "merchant", "total_spent"))
+    merchants = merchants.groupBy(*k).agg(F.count("merchant").alias("merchant_count"), top.alias("top")).select(
+        *k, "merchant_count", F.col("top.merchant").alias("top_merchant"), F.col("top.total_spent").alias("top_merchant_spent")
+    )
     monthly = reports.monthly_totals(tx, k)
     months = monthly.groupBy(*k).agg(F.count(F.lit(1)).alias("month_count"))
-    top = reports.top_merchants(tx, 1, k).select(
-        *k, F.col("merchant").alias("top_merchant"), F.col("total_spent").alias("top_merchant_spent")
-    )
-    spikes = anomalies.spending_anomalies(reports.category_month_spend(tx, k), k)
+    spikes = anomalies.spikes(reports.category_month_spend(tx, k), k)
     spike_n = spikes.groupBy(*k).agg(F.count(F.lit(1)).alias("spike_count"))
     fc = forecast.forecast_with_fallback(forecast.monthly_series(monthly, k), k, periods)
     horizon = fc.groupBy(*k).agg(
         F.max_by("yhat", "ds").alias("forecast_at_horizon"), F.max_by("method", "ds").alias("forecast_method")
     )
     out = total
-    for part in (cover, months, top, spike_n, horizon):
+    for part in (merchants, months, spike_n, horizon):
         out = out.join(part, k, "left")
-    out = out.fillna(0, subset=["spike_count"]).orderBy(*k)
+    out = out.fillna(0, subset=["spike_count"]).select(*k, *SUMMARY_COLUMNS).orderBy(*k)
     return out if keys else out.drop("_ledger")
 
 

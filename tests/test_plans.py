@@ -6,6 +6,7 @@ import re
 
 from tallyspark.operators import reports as report_operators
 from tallyspark.plans import jobs, ledger, reports
+from tests.builders import transactions
 
 
 def _plan(df, capsys) -> str:
@@ -71,3 +72,9 @@ def test_stored_spikes_are_not_sorted(spark, capsys):
     tx = spark.range(10).selectExpr("id account_id", "string(id) category", "double(id) amount", "date_from_unix_date(int(id)) date")
     spikes = dict(jobs.PER_ACCOUNT_REPORTS)["spending_anomalies_per_account"](tx)
     assert "rangepartitioning" not in _plan(spikes, capsys)
+
+
+def test_dashboard_summary_shuffles_merchants_once(spark, capsys):
+    tx = transactions(spark, [("2024-01-03", 50.0, "Food", "Shop")])
+    plan = _plan(jobs.dashboard_summary(tx, ("account_id",)), capsys)
+    assert len(re.findall(r"hashpartitioning\([^)]*merchant", plan)) == 1
