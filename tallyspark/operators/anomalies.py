@@ -30,6 +30,7 @@ from pyspark.sql.types import DecimalType
 
 from tallyspark.functions.dates import month_start
 from tallyspark.functions.money import MONEY_SCALE, money_sum, money_total
+from tallyspark.operators.uploads import may_be_among
 
 Keys = Sequence[str]
 
@@ -173,7 +174,6 @@ def trailing_baseline(
     return out if with_flag else out.drop("is_spike")
 
 
-def spending_anomalies(
 def spikes(category_months: DataFrame, keys: Keys = (), window: int = 3, sigmas: float = 2.0) -> DataFrame:
     """Category-months strictly above their baseline threshold, in no order.
 
@@ -182,6 +182,7 @@ def spikes(category_months: DataFrame, keys: Keys = (), window: int = 3, sigmas:
     return trailing_baseline(category_months, keys, window, sigmas, with_flag=True).where("is_spike").drop("is_spike")
 
 
+def spending_anomalies(
     category_months: DataFrame, keys: Keys = (), window: int = 3, sigmas: float = 2.0
 ) -> DataFrame:
     """``spikes``, newest month first, for display."""
@@ -194,17 +195,21 @@ def spike_drivers(tx: DataFrame, category_months: DataFrame, keys: Keys = ("acco
 
     One row per spike and merchant with transactions in the spike's month or the months of its
     baseline. ``increase`` is ``month_spent`` less ``usual_spent``, the mean over the baseline's months;
-    the increases of a spike add up to its ``amount_above_normal``.
+    the increases of a spike add up to its ``amount_above_normal``. Only transactions that may be of a spike's
+    months are shuffled.
     """
     in_order = Window.partitionBy(*keys, "category").orderBy("month")
     months = F.array("month", *(F.lag("month", i).over(in_order) for i in range(1, window + 1)))
     spikes = (
         trailing_baseline(category_months, keys, window, with_flag=True)
         .withColumn("months", months)
-        .where("is_spike")
+        # The join drops null keys anyway. Said here, it lets Spark use the same spikes for the join and for the choice of transactions.
+        .where(" AND ".join(["is_spike", *(f"`{c}` IS NOT NULL" for c in (*keys, "category"))]))
         .select(*keys, "month", "category", F.explode("months").alias("paid_in"))
     )
-    paid = tx.groupBy(*keys, "category", "merchant", month_start("date").alias("paid_in")).agg(
+    of = (*keys, "category", "paid_in")
+    paid = may_be_among(tx.withColumn("paid_in", month_start("date")), spikes, "_spiked", slots=1 << 20, key=of).where("_spiked")
+    paid = paid.groupBy(*of, "merchant").agg(
         money_sum("amount").alias("exact"), money_total("amount").alias("total")
     )
     # What a total holds beyond its exact sum is 0 for ordinary amounts.
@@ -215,7 +220,7 @@ def spike_drivers(tx: DataFrame, category_months: DataFrame, keys: Keys = ("acco
         return F.coalesce(F.sum(F.when(when, F.col(amount))), F.lit(0))
 
     sums = (
-        paid.join(spikes, [*keys, "category", "paid_in"])
+        paid.join(spikes, [*of])
         .groupBy(*keys, "month", "category", "merchant")
         .agg(
             summed("exact", now).alias("now"), summed("exact", ~now).alias("before"),

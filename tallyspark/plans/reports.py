@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import anomalies, forecast, reports, views
 from tallyspark.plans.ledger import transactions
+from tallyspark.session import fresh_folder
 from tallyspark.sources import tables
 
 ACCOUNT = ("account_id",)
@@ -151,7 +152,10 @@ def anomaly_report_per_account(spark: SparkSession, root: str) -> DataFrame:
 
 def spike_drivers(spark: SparkSession, root: str) -> DataFrame:
     """How much each merchant adds to each of an account's spending spikes."""
-    tx = transactions(spark, root)
+    # Stored first: the spikes and what was paid for them would each clean the ledger.
+    stored = fresh_folder(spark, "transactions")
+    transactions(spark, root).select("account_id", "date", "amount", "category", "merchant").write.parquet(stored)
+    tx = spark.read.parquet(stored)
     return anomalies.spike_drivers(tx, reports.category_month_spend(tx, ACCOUNT), ACCOUNT)
 
 

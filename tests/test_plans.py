@@ -78,3 +78,8 @@ def test_dashboard_summary_shuffles_merchants_once(spark, capsys):
     tx = transactions(spark, [("2024-01-03", 50.0, "Food", "Shop")])
     plan = _plan(jobs.dashboard_summary(tx, ("account_id",)), capsys)
     assert len(re.findall(r"hashpartitioning\([^)]*merchant", plan)) == 1
+
+
+def test_spike_drivers_clean_the_ledger_once(spark, small_root, capsys):
+    plan = _plan(reports.spike_drivers(spark, small_root), capsys)
+    assert "merchant" in plan and "ledger_entries" not in plan
