@@ -220,7 +220,7 @@ class LedgerBatchWriter:
             "account_id", "month", "category",
             whole_total("spent_exact", "spent_rest").alias("total_spent"), F.col("spent_exact").alias("total_spent_exact"),
         )
-        alerts = anomalies.spending_anomalies(series, ("account_id",), self.window, self.sigmas).withColumn(
+        alerts = anomalies.spikes(series, ("account_id",), self.window, self.sigmas).withColumn(
             BUCKET, self._bucket()
         )
         alerts.unionByName(self._placeholders(spark, touched, "alerts")).write.mode("overwrite").parquet(
