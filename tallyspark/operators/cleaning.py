@@ -43,6 +43,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_FIELDS).repartition("file_id").dropDuplicates(list(LINE_KEY))
 
 
+def new_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """``distinct_lines`` without those whose ``(file_id, line_no)`` is among ``stored``.
+
+    Lines and stored keys are dealt out by ``file_id`` together. The number of partitions is fixed, so that
+    later joins and sums by ``file_id`` can use them as they are.
+    """
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arrived = lines.select(*LINE_FIELDS, F.lit(False).alias("stored"))
+    known = stored.select(*LINE_KEY, F.lit(True).alias("stored"))
+    both = arrived.unionByName(known, allowMissingColumns=True).repartition(partitions, "file_id")
+    fields = [F.first(c).alias(c) for c in LINE_FIELDS if c not in LINE_KEY]
+    return both.groupBy(*LINE_KEY).agg(*fields, F.max("stored").alias("stored")).where("NOT stored").drop("stored")
+
+
 def typed_fields(date_info: str | None = None, digits: str | None = None) -> list:
     """Raw and parsed versions of the four statement fields, as select expressions.
 
@@ -85,8 +99,13 @@ def upload_lines(entries: DataFrame, uploads: DataFrame, *keep: str) -> DataFram
     merchant, and those of ``uploads`` named in ``keep``. The date pattern is resolved once per upload, on the small side of the join,
     not once per line.
     """
+    return typed_lines(distinct_lines(entries), uploads, *keep)
+
+
+def typed_lines(lines: DataFrame, uploads: DataFrame, *keep: str) -> DataFrame:
+    """``upload_lines`` for lines that are distinct already."""
     patterns = uploads.select("file_id", "account_id", *keep, date_pattern_info("date_format").alias("date_info"))
-    lines = distinct_lines(entries).join(patterns, "file_id", "inner")
+    lines = lines.join(patterns, "file_id", "inner")
     digits = date_digits(null_tokens("date")).alias("date_digits")
     lines = lines.select("*", digits)
     return lines.select("account_id", "file_id", "line_no", *keep, *typed_fields("date_info", "date_digits"))

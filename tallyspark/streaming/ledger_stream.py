@@ -4,27 +4,31 @@ Lines arrive as Parquet files in a landing folder, in any order, and are read wi
 Streaming's file source. Each micro-batch goes through ``foreachBatch``:
 
 1. The uploads known at that moment (``ledger_files``) decide which upload of each statement name is
-   current. Lines of current uploads are cleaned and added; rows of uploads that a newer upload
-   replaced are retracted, also when the newer one has no lines; a redelivered line replaces its
-   earlier copy. Lines whose upload is not known yet wait, and are tried again with the next batch.
-2. The added and retracted rows give exact decimal deltas for the per-account
+   current. Lines of current uploads are cleaned and added, unless an earlier batch has them; rows of uploads
+   that a newer upload replaced are retracted, also when the newer one has no lines. Lines whose upload is not
+   known yet wait, and are tried again with the next batch.
+2. The added and retracted rows give exact decimal changes for the per-account
    category-month and month rollups; keys left without transactions are removed.
-3. Spike alerts are recomputed for the touched account buckets from the new category-month
-   rollup, so alerts that no longer hold are withdrawn.
-
-All tables are Parquet folders partitioned by an account hash bucket, and a batch rewrites
-only the buckets it touches. The batch first stages every new bucket's contents under the
-checkpoint folder (reading only the state before the batch), marks the stage complete, then
-swaps the buckets in. A batch replayed after a failure reuses a complete stage, so the swap
-is idempotent, and the stream's own checkpoint makes a restart resume without losing or
-repeating lines. An emptied bucket keeps one placeholder row (null ``account_id``) so that
-the dynamic partition overwrite clears it; readers drop placeholders.
+3. Spike alerts are computed from the new category-month rollup, so alerts that no longer hold are
+   withdrawn.
+
+A batch writes only what it changes, so the data moved grows with the lines that arrive and not with
+those already there. The ledger and the rollups are partitioned by batch (``epoch``): a batch writes its own
+partition, and readers leave out the rows of replaced uploads and add up the changes of a rollup's key. The rollups are
+bucketed by account, so adding up needs no shuffle. Once a rollup has changes of ``merge_after`` batches, the next
+batch writes its whole contents, and readers start from there.
+
+Readers see a batch's partitions only after its entry in ``progress``. A batch replayed after a failure
+reuses or overwrites its own partitions, and the stream's own checkpoint makes a restart resume without losing or
+repeating lines.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,40 +38,30 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspark.functions.dates import month_start
 from tallyspark.functions.money import MONEY, money_rest, money_sum, whole_total
 from tallyspark.operators import anomalies, cleaning
-from tallyspark.operators.uploads import STATEMENT_KEY, current_uploads, may_be_among
+from tallyspark.operators.uploads import current_uploads, may_be_among
 
-BUCKET = "account_bucket"
 LINE_DDL = (
     "account_id bigint, file_id bigint, line_no int, date string, amount string, "
     "category string, merchant string, received_at timestamp"
 )
-LEDGER_DDL = cleaning.TRANSACTION_DDL + f", {BUCKET} int"
-CATEGORY_MONTH_DDL = (
-    f"account_id bigint, month date, category string, spent_exact decimal(38,6), spent_rest double, transaction_count bigint, {BUCKET} int"
-)
-MONTH_DDL = f"account_id bigint, month date, spent_exact decimal(38,6), spent_rest double, transaction_count bigint, {BUCKET} int"
+WAITING_DDL = "file_id bigint, line_no int, date string, amount string, category string, merchant string"
+LEDGER_DDL = cleaning.TRANSACTION_DDL + ", epoch bigint"
 ALERT_DDL = (
     "account_id bigint, month date, category string, total_spent double, rolling_mean double, "
-    f"rolling_std double, threshold double, amount_above_normal double, {BUCKET} int"
+    "rolling_std double, threshold double, amount_above_normal double"
 )
-TABLE_DDL = {
-    "ledger": LEDGER_DDL,
-    "category_month": CATEGORY_MONTH_DDL,
-    "month": MONTH_DDL,
-    "alerts": ALERT_DDL,
-}
-
-
-def bucket_of(col: str = "account_id", buckets: int = 64) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+ROLLUP_KEYS = {"category_month": ("account_id", "month", "category"), "month": ("account_id", "month")}
+KEY_TYPES = {"account_id": "bigint", "month": "date", "category": "string"}
+SUMS_DDL = "spent_exact decimal(38,6), spent_rest double, transaction_count bigint"
 
 
 @dataclass
 class LedgerStreamTables:
-    """Where a ledger stream keeps its tables and its per-batch staging."""
+    """Where a ledger stream keeps its tables and what each batch notes for the next."""
 
     root: str
     buckets: int = 64
+    merge_after: int = 32
 
     def path(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
@@ -75,31 +69,68 @@ class LedgerStreamTables:
     def epoch_path(self, epoch_id: int) -> str:
         return f"{self.root}/epochs/{epoch_id}"
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Current rows of ``table`` (placeholders dropped); empty before the first batch."""
-        try:
-            df = spark.read.schema(TABLE_DDL[table]).parquet(self.path(table))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            df = spark.createDataFrame([], TABLE_DDL[table])
-        return df.where(F.col("account_id").isNotNull())
+    def progress(self, spark: SparkSession) -> tuple[int, int] | None:
+        """The last finished batch, and the one that the rollups are added up from; none before the first."""
+        if not _exists(spark, f"{self.root}/progress"):
+            return None
+        return tuple(spark.read.parquet(f"{self.root}/progress").agg(F.max(F.struct("epoch", "since"))).first()[0])
+
+    def stored_lines(self, spark: SparkSession) -> DataFrame:
+        """Every transaction that finished batches added, those of replaced uploads included."""
+        done = self.progress(spark)
+        if not done:
+            return spark.createDataFrame([], LEDGER_DDL)
+        return spark.read.schema(LEDGER_DDL).parquet(self.path("ledger")).where(F.col("epoch") <= done[0])
+
+    def replaced(self, spark: SparkSession) -> DataFrame:
+        """The uploads whose rows are retracted."""
+        done = self.progress(spark)
+        if not done:
+            return spark.createDataFrame([], "file_id bigint")
+        return spark.read.schema("file_id bigint").parquet(f"{self.epoch_path(done[0])}/replaced")
+
+    def rollup_table(self, spark: SparkSession, table: str) -> str:
+        """The catalog's name for a rollup's changes; a new catalog learns of the partitions already there."""
+        name = f"ledger_stream_{table}_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        if not spark.catalog.tableExists(name):
+            key = ", ".join(f"{c} {KEY_TYPES[c]}" for c in ROLLUP_KEYS[table])
+            spark.sql(
+                f"CREATE TABLE {name} ({key}, {SUMS_DDL}, epoch bigint) USING parquet PARTITIONED BY (epoch) "
+                f"CLUSTERED BY (account_id) INTO {self.buckets} BUCKETS LOCATION '{self.path(table)}'"
+            )
+            if self.progress(spark):
+                spark.sql(f"MSCK REPAIR TABLE {name}")
+        return name
+
+    def rollup(self, spark: SparkSession, table: str, done: tuple[int, int] | None = None) -> DataFrame:
+        """A rollup's rows after the last finished batch, or as of ``done``."""
+        done = done or self.progress(spark)
+        changes = spark.table(self.rollup_table(spark, table))
+        changes = changes.where(F.col("epoch").between(done[1], done[0]) if done else F.lit(False))
+        return _added_up(changes, ROLLUP_KEYS[table]).where("transaction_count > 0")
 
     def ledger(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "ledger").select(*cleaning.TRANSACTION_COLUMNS)
+        # Only rows that may be of replaced uploads are shuffled to be compared with these.
+        replaced = self.replaced(spark)
+        rows = may_be_among(self.stored_lines(spark), replaced, "_replaced")
+        kept = rows.where("NOT _replaced").unionByName(rows.where("_replaced").join(replaced, "file_id", "left_anti"))
+        return kept.select(*cleaning.TRANSACTION_COLUMNS)
 
     def category_month(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "category_month").select(
+        return self.rollup(spark, "category_month").select(
             "account_id", "month", "category", whole_total("spent_exact", "spent_rest").alias("total_spent")
         )
 
     def monthly(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "month").select(
+        return self.rollup(spark, "month").select(
             "account_id", "month", whole_total("spent_exact", "spent_rest").alias("total_spent"), "transaction_count"
         )
 
     def alerts(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, "alerts").drop(BUCKET)
+        done = self.progress(spark)
+        if not done:
+            return spark.createDataFrame([], ALERT_DDL)
+        return spark.read.schema(ALERT_DDL).parquet(f"{self.epoch_path(done[0])}/alerts")
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -122,16 +153,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month", month_start("date"))
-
-
-def _delta(rows: DataFrame, keys: list[str], sign: int) -> DataFrame:
-    return rows.groupBy(*keys).agg(
+def _change(rows: DataFrame, sign: int) -> DataFrame:
+    """What ``rows`` add to the category-month rollup, summed up within each upload."""
+    key = ROLLUP_KEYS["category_month"]
+    sums = rows.withColumn("month", month_start("date")).groupBy("file_id", *key).agg(
         (money_sum("amount") * F.lit(sign)).cast(MONEY).alias("spent_exact"),
         (money_rest("amount") * F.lit(sign)).alias("spent_rest"),
         (F.count(F.lit(1)) * F.lit(sign)).alias("transaction_count"),
     )
+    return sums.drop("file_id")
+
+
+def _added_up(changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return changes.groupBy(*key).agg(
+        F.sum("spent_exact").cast(MONEY).alias("spent_exact"), F.sum("spent_rest").alias("spent_rest"),
+        F.sum("transaction_count").alias("transaction_count"),
+    )
 
 
 class LedgerBatchWriter:
@@ -146,116 +183,71 @@ class LedgerBatchWriter:
         self.window = window
         self.sigmas = sigmas
 
-    def _bucket(self, col: str = "account_id") -> F.Column:
-        return bucket_of(col, self.tables.buckets)
-
-    def _placeholders(self, spark: SparkSession, touched: DataFrame, table: str) -> DataFrame:
-        cols = [F.col(BUCKET) if f.name == BUCKET else F.lit(None).cast(f.dataType).alias(f.name)
-                for f in spark.createDataFrame([], TABLE_DDL[table]).schema.fields]
-        return touched.select(*cols)
-
     def stage(self, batch: DataFrame, epoch_id: int) -> None:
-        """Compute and write the new contents of every touched bucket of every table."""
+        """Compute and write the batch's partition of every table."""
         spark = batch.sparkSession
         t = self.tables
         epoch = t.epoch_path(epoch_id)
         files = self.files() if callable(self.files) else self.files
-        lines, known = batch.select(*LINE_DDL_COLUMNS), files.select("file_id", *STATEMENT_KEY)
-        arrived = known.limit(0)
-        if _exists(spark, f"{t.root}/progress"):
-            before = t.epoch_path(spark.read.parquet(f"{t.root}/progress").agg(F.max("epoch")).first()[0])
-            lines = lines.unionByName(spark.read.schema(LINE_DDL).parquet(f"{before}/waiting"))
-            arrived = known.join(spark.read.schema("file_id long").parquet(f"{before}/uploads"), "file_id", "left_anti")
-        lines = lines.persist()
-        known.select("file_id").write.mode("overwrite").parquet(f"{epoch}/uploads")
-        lines.join(known, "file_id", "left_anti").select(*LINE_DDL_COLUMNS).write.mode("overwrite").parquet(f"{epoch}/waiting")
-        names = (
-            lines.select("file_id").distinct().join(known, "file_id")
-            .select(*STATEMENT_KEY)
-            .union(arrived.select(*STATEMENT_KEY))
-            .distinct()
-        )
-        touched_files = files.join(names, list(STATEMENT_KEY), "left_semi")
-        added = cleaning.clean_ledger(lines, touched_files).withColumn(BUCKET, self._bucket())
-        added = added.persist()
-        current_ids = current_uploads(touched_files).select("file_id")
-        stale_ids = touched_files.select("file_id").join(current_ids, "file_id", "left_anti")
-        touched = names.select(self._bucket().alias(BUCKET)).union(added.select(BUCKET)).distinct().persist()
-
-        # Rows that cannot be of the batch's statements go on as they are, without a shuffle.
-        old_rows = t.read(spark, "ledger").join(F.broadcast(touched), BUCKET, "left_semi")
-        old_rows = may_be_among(old_rows, touched_files, "_touched")
-        untouched, old_ledger = old_rows.where("NOT _touched").drop("_touched"), old_rows.where("_touched").drop("_touched")
-        removed = old_ledger.join(stale_ids, "file_id", "left_semi").unionByName(
-            old_ledger.join(added.select("file_id", "line_no"), ["file_id", "line_no"], "left_semi")
-        ).persist()
-        survivors = old_ledger.join(stale_ids, "file_id", "left_anti").join(
-            added.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti"
-        )
-        new_ledger = untouched.unionByName(survivors).unionByName(added).unionByName(self._placeholders(spark, touched, "ledger"))
-        new_ledger.write.mode("overwrite").parquet(f"{epoch}/ledger")
-
-        cm_key = ["account_id", "month", "category"]
-        for table, key in (("category_month", cm_key), ("month", ["account_id", "month"])):
-            delta = _delta(_dated(added), key, 1).unionByName(_delta(_dated(removed), key, -1))
-            old = t.read(spark, table).join(touched, BUCKET, "left_semi").drop(BUCKET)
-            new = (
-                old.unionByName(delta)
-                .groupBy(*key)
-                .agg(
-                    F.sum("spent_exact").cast(MONEY).alias("spent_exact"), F.sum("spent_rest").alias("spent_rest"),
-                    F.sum("transaction_count").alias("transaction_count"),
-                )
-                .where(F.col("transaction_count") > 0)
-                .withColumn(BUCKET, self._bucket())
-            )
-            new.unionByName(self._placeholders(spark, touched, table)).write.mode("overwrite").parquet(
-                f"{epoch}/{table}"
-            )
-
-        staged_cm = spark.read.schema(CATEGORY_MONTH_DDL).parquet(f"{epoch}/category_month").where(
-            F.col("account_id").isNotNull()
-        )
-        series = staged_cm.select(
+        done = t.progress(spark)
+        stored, replaced_before = t.stored_lines(spark), t.replaced(spark)
+        lines = batch.select(*cleaning.LINE_FIELDS)
+        if done:
+            lines = lines.unionByName(spark.read.schema(WAITING_DDL).parquet(f"{t.epoch_path(done[0])}/waiting"))
+
+        # The one shuffle of whole lines. What follows finds them dealt out by upload.
+        again = may_be_among(stored.select(*cleaning.LINE_KEY), lines, "_again").where("_again")
+        lines = cleaning.new_lines(lines, again).persist()
+        lines.join(files.select("file_id"), "file_id", "left_anti").write.mode("overwrite").parquet(f"{epoch}/waiting")
+        current = current_uploads(files).persist()
+        added = cleaning.valid_transactions(cleaning.typed_lines(lines, current)).persist()
+        added.write.mode("overwrite").parquet(f"{t.path('ledger')}/epoch={epoch_id}")
+
+        replaced = files.select("file_id").join(current.select("file_id"), "file_id", "left_anti")
+        replaced.write.mode("overwrite").parquet(f"{epoch}/replaced")
+        newly = spark.read.schema("file_id bigint").parquet(f"{epoch}/replaced").join(replaced_before, "file_id", "left_anti")
+        removed = may_be_among(stored, newly, "_removed").where("_removed").join(newly, "file_id", "left_semi")
+
+        changes = [_change(added, 1), _change(removed, -1)]
+        since = done[1] if done else epoch_id
+        if epoch_id - since >= t.merge_after:
+            # A table can't be overwritten while it is being read, not even another partition.
+            t.rollup(spark, "category_month").write.mode("overwrite").parquet(f"{epoch}/merged")
+            changes.append(spark.read.parquet(f"{epoch}/merged"))
+            since = epoch_id
+        changes = reduce(DataFrame.unionByName, changes).repartition(t.buckets, "account_id")
+        self._write(_added_up(changes, ROLLUP_KEYS["category_month"]), "category_month", epoch_id)
+        changes = spark.table(t.rollup_table(spark, "category_month")).where(F.col("epoch") == epoch_id)
+        self._write(_added_up(changes, ROLLUP_KEYS["month"]), "month", epoch_id)
+
+        series = t.rollup(spark, "category_month", (epoch_id, since)).select(
             "account_id", "month", "category",
             whole_total("spent_exact", "spent_rest").alias("total_spent"), F.col("spent_exact").alias("total_spent_exact"),
         )
-        alerts = anomalies.spikes(series, ("account_id",), self.window, self.sigmas).withColumn(
-            BUCKET, self._bucket()
-        )
-        alerts.unionByName(self._placeholders(spark, touched, "alerts")).write.mode("overwrite").parquet(
-            f"{epoch}/alerts"
-        )
-        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(f"{epoch}/_staged")
-        for df in (lines, added, touched, removed):
+        alerts = anomalies.spikes(series, ("account_id",), self.window, self.sigmas)
+        alerts.write.mode("overwrite").parquet(f"{epoch}/alerts")
+        spark.createDataFrame([(epoch_id, since)], "epoch long, since long").write.mode("overwrite").parquet(f"{epoch}/_staged")
+        for df in (lines, current, added):
             df.unpersist()
 
+    def _write(self, changes: DataFrame, table: str, epoch_id: int) -> None:
+        spark = changes.sparkSession
+        name = self.tables.rollup_table(spark, table)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (epoch = {epoch_id}) SELECT * FROM {{changes}}", changes=changes)
+
     def swap(self, spark: SparkSession, epoch_id: int) -> None:
-        """Swap the staged buckets into the tables (repeatable)."""
-        t = self.tables
-        epoch = t.epoch_path(epoch_id)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            for table, ddl in TABLE_DDL.items():
-                staged = spark.read.schema(ddl).parquet(f"{epoch}/{table}")
-                staged.write.mode("overwrite").partitionBy(BUCKET).parquet(t.path(table))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("append").parquet(f"{t.root}/progress")
+        """Let readers see the batch's partitions (repeatable)."""
+        staged = spark.read.parquet(f"{self.tables.epoch_path(epoch_id)}/_staged")
+        staged.write.mode("append").parquet(f"{self.tables.root}/progress")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        epoch = self.tables.epoch_path(epoch_id)
-        if _exists(spark, f"{epoch}/_swapped"):
+        done = self.tables.progress(spark)
+        if done and epoch_id <= done[0]:
             return
-        if not _exists(spark, f"{epoch}/_staged"):
+        if not _exists(spark, f"{self.tables.epoch_path(epoch_id)}/_staged"):
             self.stage(batch, epoch_id)
         self.swap(spark, epoch_id)
-        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(f"{epoch}/_swapped")
-
-
-LINE_DDL_COLUMNS = [part.strip().split(" ")[0] for part in LINE_DDL.split(",")]
 
 
 def start_ledger_stream(

@@ -60,9 +60,9 @@ def test_stream_equals_batch_after_restart(spark, scratch):
     assert tables.alerts(spark).count() == spikes.count()
 
 
-def streamed(spark, scratch, batches, lookup):
+def streamed(spark, scratch, batches, lookup, **settings):
     """Apply each of ``batches`` as one micro-batch; ``lookup(n)`` gives the uploads known by the n-th."""
-    tables = LedgerStreamTables(os.path.join(scratch, f"stream-{uuid.uuid4().hex[:8]}"), buckets=4)
+    tables = LedgerStreamTables(os.path.join(scratch, f"stream-{uuid.uuid4().hex[:8]}"), **{"buckets": 4, **settings})
     for n, batch in enumerate(batches):
         LedgerBatchWriter(lambda n=n: lookup(n), tables)(entries(spark, batch), n)
     return tables
@@ -101,3 +101,21 @@ def test_batch_stopped_before_its_swap_is_finished_once(spark, scratch):
         LedgerBatchWriter(files(spark, FILES), tables)(entries(spark, BATCHES[1]), 0)
     assert lines_of(tables, spark) == [(20, 1)]
     assert [(r.total_spent, r.transaction_count) for r in tables.monthly(spark).collect()] == [(30.0, 1)]
+
+
+def stored_files(tables, table):
+    return {os.path.join(d, f) for d, _, names in os.walk(tables.path(table)) for f in names if f.endswith(".parquet")}
+
+
+def test_batch_writes_only_the_rows_that_it_changes(spark, scratch):
+    lookup = files(spark, FILES[:2])
+    first = [(1, 10, i, "2024-01-05", "1.00", f"c{i}", "Shop", "2024-02-02 00:00:01") for i in range(1, 41)]
+    tables = streamed(spark, scratch, [first], lambda n: lookup, buckets=1)
+    before = {t: stored_files(tables, t) for t in ("ledger", "category_month", "month")}
+    LedgerBatchWriter(lookup, tables)(entries(spark, BATCHES[1][:1]), 1)
+    for table, old in before.items():
+        assert old <= stored_files(tables, table)
+        assert spark.read.parquet(*(stored_files(tables, table) - old)).count() == 1
+    assert sorted((str(r.month), r.total_spent, r.transaction_count) for r in tables.monthly(spark).collect()) == [
+        ("2024-01-01", 40.0, 40), ("2024-02-01", 30.0, 1),
+    ]
