@@ -119,3 +119,14 @@ def test_batch_writes_only_the_rows_that_it_changes(spark, scratch):
     assert sorted((str(r.month), r.total_spent, r.transaction_count) for r in tables.monthly(spark).collect()) == [
         ("2024-01-01", 40.0, 40), ("2024-02-01", 30.0, 1),
     ]
+
+
+def test_category_totals_are_merged_and_read_without_a_shuffle(spark, scratch):
+    tables = streamed(spark, scratch, BATCHES, lambda n: files(spark, FILES), merge_after=1)
+    expected = [(1, "2024-01-01", "Food", 11.0), (1, "2024-02-01", "Food", 30.0), (2, "2024-01-01", "Rent", 11.0)]
+    for _ in range(2):
+        totals = tables.category_month(spark)
+        assert sorted((r.account_id, str(r.month), r.category, r.total_spent) for r in totals.collect()) == expected
+        assert "Exchange" not in totals._jdf.queryExecution().executedPlan().toString()
+        # A new session's catalog doesn't know the table, only its folder is there.
+        spark.sql(f"DROP TABLE {tables.rollup_table(spark, 'category_month')}")
